@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlift.jobs import messages as M
+from ledgerlift.jobs.state import SyncState
 from ledgerlift.operators.conform import conform_schema
 from ledgerlift.operators.dedupe import dedupe_by_key
 from ledgerlift.plans.extracts import EXTRACTS
@@ -73,11 +74,12 @@ class SyncConfig:
 
 
 def conformed_extract(
-    tables: SourceTables, table: str, dbs, as_of: dt.datetime, days_back: int | None
+    tables: SourceTables, table: str, dbs, as_of: dt.datetime, days_back: int | None,
+    since: dt.date | None = None,
 ) -> DataFrame:
     """The extract's rows for the given databases, conformed, with ``db`` kept as a tag."""
     spec = EXTRACTS[table]
-    rows = spec.build(tables, dbs, as_of, days_back if spec.windowed else None)
+    rows = spec.build(tables, dbs, as_of, days_back if spec.windowed else None, since)
     return conform_schema(rows, keep=("db",))
 
 
@@ -119,15 +121,30 @@ def sync_table(
     mode: str | None = None,
     key: str | None = None,
     tenant: str = "default",
+    state: SyncState | None = None,
+    from_mark: bool = False,
 ) -> int:
-    """Normal run of one table: extract, conform, stage, publish.  Returns the staged row count."""
+    """Normal run of one table: extract, conform, stage, publish.  Returns the staged row count.
+
+    With ``state``, the table's state row is upserted after publishing.
+    With ``from_mark`` as well, a stored watermark replaces the look-back
+    window: documents dated on or after the mark are read.
+    """
     mode, key = TableJob(table, mode, key).resolved()
     validate_mode(mode, key)
+    mark = state.mark(table) if (state is not None and from_mark) else None
     log.info(M.ATTEMPT.format(tenant=tenant, db=db, table=table, mode=mode, backfill=False, days_back=days_back))
-    rows = conformed_extract(tables, table, db, as_of, days_back)
-    with store.staging(table, rows) as staged:
+    if mark is None:
+        rows = conformed_extract(tables, table, db, as_of, days_back)
+    else:
+        rows = conformed_extract(tables, table, db, as_of, None, since=mark)
+    metrics = {"max_datum": F.max("Datum")} if "Datum" in rows.columns else {}
+    with store.staging(table, rows, metrics=metrics) as staged:
         log.info(M.LOADED.format(tenant=tenant, db=db, table=table, rows=staged.rows, mode=mode))
         _publish_staged(store, table, staged.frame, mode, key, [db])
+        if state is not None:
+            newest = staged.metrics.get("max_datum")
+            state.record(table, as_of, newest.date() if newest is not None else None, staged.rows, mode)
         return staged.rows
 
 

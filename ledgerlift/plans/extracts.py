@@ -28,7 +28,7 @@ from ledgerlift.functions.expressions import (
     prefixed_key,
     truncate_to_date,
 )
-from ledgerlift.operators.filters import filter_live_lots, filter_visible, lookback_predicate
+from ledgerlift.operators.filters import filter_live_lots, filter_visible, lookback_predicate, since_mark_predicate
 from ledgerlift.operators.joins import join_header_lines, join_lookup, join_partners
 from ledgerlift.settings import CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF
 from ledgerlift.sources.tables import SourceTables
@@ -85,18 +85,22 @@ def document_lines(
     dbs: Databases = CURRENT_DB,
     as_of: dt.datetime | None = DEFAULT_AS_OF,
     days_back: int | None = DAYS_BACK,
+    since: dt.date | None = None,
 ) -> DataFrame:
     """One row per document line (plus ``db``) for one family.
 
-    ``days_back=None`` disables the look-back window.  Invoices keep headers
-    without lines; the other families keep coded lines only (an empty code
-    is kept) and so drop headers without such lines.
+    ``days_back=None`` disables the look-back window.  ``since`` keeps only
+    documents dated on or after that day (a stored watermark).  Invoices
+    keep headers without lines; the other families keep coded lines only
+    (an empty code is kept) and so drop headers without such lines.
     """
     heads = tables.scoped(family.heads, dbs)
     if family.direction is not None:
         heads = heads.where(F.col("Direction") == family.direction)
     if days_back is not None:
         heads = heads.where(lookback_predicate(as_of, days_back))
+    if since is not None:
+        heads = heads.where(since_mark_predicate(since))
 
     # Header-grain lookups.
     h = join_partners(heads, tables.table("partners"))
@@ -248,7 +252,7 @@ def stock_lots_frame(tables: SourceTables, dbs: Databases = CURRENT_DB) -> DataF
 class ExtractSpec:
     """How one extract is built and published.
 
-    ``build(tables, dbs, as_of, days_back)`` returns the rows plus ``db``.
+    ``build(tables, dbs, as_of, days_back, since)`` returns the rows plus ``db``.
     ``windowed`` extracts take the look-back window; ``mode`` is the default
     publish mode (``incremental`` upserts by ``key``, ``full`` replaces).
     """
@@ -262,14 +266,14 @@ class ExtractSpec:
 
 
 def _doc_builder(family: DocumentFamily) -> Callable[..., DataFrame]:
-    def build(tables, dbs=CURRENT_DB, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK):
-        return document_lines(tables, family, dbs, as_of, days_back)
+    def build(tables, dbs=CURRENT_DB, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK, since=None):
+        return document_lines(tables, family, dbs, as_of, days_back, since)
 
     return build
 
 
 def _stock_builder(fn: Callable[[SourceTables, Databases], DataFrame]) -> Callable[..., DataFrame]:
-    def build(tables, dbs=CURRENT_DB, as_of=None, days_back=None):
+    def build(tables, dbs=CURRENT_DB, as_of=None, days_back=None, since=None):
         return fn(tables, dbs)
 
     return build

@@ -24,12 +24,27 @@ from ledgerlift.operators.dedupe import dedupe_by_key as _dedupe_by_key
 from ledgerlift.operators.joins import join_header_lines as _join_header_lines
 from ledgerlift.operators.joins import join_lookup as _join_lookup
 from ledgerlift.operators.joins import join_partners
-from ledgerlift.plans.extracts import ATTRIBUTE_ROLES, extract
-from ledgerlift.settings import CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF, apply_session_conf
+from ledgerlift.jobs.state import SyncState
+from ledgerlift.jobs.sync import SyncConfig, backfill_table, conformed_extract, sync_table
+from ledgerlift.jobs.sync import sync_dataset as _sync_dataset
+from ledgerlift.operators.merge import upsert_stats as _upsert_stats
+from ledgerlift.plans.extracts import ATTRIBUTE_ROLES, DOCUMENT_FAMILIES, EXTRACTS, extract
+from ledgerlift.plans import reports as _reports
+from ledgerlift.plans import runlog as _runlog
+from ledgerlift.plans.reports import load_row_counts as _load_row_counts
+from ledgerlift.settings import BACKFILL_DAYS_BACK, CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF, apply_session_conf, run_folder
+from ledgerlift.sinks.publish import sink_append as _sink_append
+from ledgerlift.sinks.publish import sink_bootstrap as _sink_bootstrap
+from ledgerlift.sinks.publish import sink_replace as _sink_replace
+from ledgerlift.sinks.publish import sink_upsert as _sink_upsert
+from ledgerlift.sinks.store import TableStore
 from ledgerlift.sources.tables import SourceTables
 from ledgerlift.sources.tables import namespace_scan as _namespace_scan
 
 
+DOCUMENT_TABLES = tuple(f.name for f in DOCUMENT_FAMILIES)
+
+
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
     apply_session_conf(spark)
     return SourceTables.from_parquet(spark, source_dir)
@@ -263,3 +278,280 @@ def dedupe_by_key(spark, source_dir, db=CURRENT_DB) -> DataFrame:
     """One lot per lot number in one database, the largest balance first."""
     lots = _tables(spark, source_dir).scoped("card_lots", db)
     return _dedupe_by_key(lots, "VCislo", order=[("StavVC", "desc")])
+
+
+# ------------------------------------------------------------ sync jobs --
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, run_folder(spark, label))
+
+
+def _sync_one(spark, source_dir, table, db=CURRENT_DB, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK) -> DataFrame:
+    store = _store(spark, f"sync_{table}")
+    sync_table(store, _tables(spark, source_dir), table, db, X.as_timestamp_literal(as_of), days_back)
+    return store.read(table)
+
+
+def sync_invoice_lines(spark, source_dir, **kw) -> DataFrame:
+    """Normal incremental run of the invoice target (upsert by line ID); the target as read back."""
+    return _sync_one(spark, source_dir, "invoice_lines", **kw)
+
+
+def sync_till_sale_lines(spark, source_dir, **kw) -> DataFrame:
+    """Normal incremental run of the till sale target; the target as read back."""
+    return _sync_one(spark, source_dir, "till_sale_lines", **kw)
+
+
+def sync_goods_receipt_lines(spark, source_dir, **kw) -> DataFrame:
+    """Normal incremental run of the stock receipt target; the target as read back."""
+    return _sync_one(spark, source_dir, "goods_receipt_lines", **kw)
+
+
+def sync_goods_issue_lines(spark, source_dir, **kw) -> DataFrame:
+    """Normal incremental run of the stock issue target; the target as read back."""
+    return _sync_one(spark, source_dir, "goods_issue_lines", **kw)
+
+
+def sync_stock_levels(spark, source_dir, db=CURRENT_DB) -> DataFrame:
+    """Full run replacing the stock level target; the target as read back."""
+    return _sync_one(spark, source_dir, "stock_levels", db)
+
+
+def sync_stock_prices(spark, source_dir, db=CURRENT_DB) -> DataFrame:
+    """Full run replacing the stock price target; the target as read back."""
+    return _sync_one(spark, source_dir, "stock_prices", db)
+
+
+def sync_stock_attributes(spark, source_dir, db=CURRENT_DB) -> DataFrame:
+    """Full run replacing the stock attribute target; the target as read back."""
+    return _sync_one(spark, source_dir, "stock_attributes", db)
+
+
+def sync_stock_lots(spark, source_dir, db=CURRENT_DB) -> DataFrame:
+    """Full run replacing the stock lot target; the target as read back."""
+    return _sync_one(spark, source_dir, "stock_lots", db)
+
+
+def sync_dataset(spark, source_dir, backfill=False, database=None, only=None, as_of=DEFAULT_AS_OF,
+                 config: SyncConfig = SyncConfig()) -> DataFrame:
+    """One tenant's run over the chosen tables and databases; one outcome row per pair."""
+    store = _store(spark, "sync_dataset")
+    report = _sync_dataset(spark, store, _tables(spark, source_dir), config, backfill, database, only,
+                           X.as_timestamp_literal(as_of))
+    return report
+
+
+def _backfill(spark, source_dir, table, mode=None, database=None, as_of=DEFAULT_AS_OF,
+              days_back=BACKFILL_DAYS_BACK) -> DataFrame:
+    dbs = SyncConfig().databases(True, database)
+    store = _store(spark, f"backfill_{table}")
+    backfill_table(store, _tables(spark, source_dir), table, dbs, X.as_timestamp_literal(as_of), days_back, mode)
+    return store.read(table)
+
+
+def backfill_invoice_lines(spark, source_dir, **kw) -> DataFrame:
+    """Invoice target backfilled from every database, the latest database winning each key."""
+    return _backfill(spark, source_dir, "invoice_lines", **kw)
+
+
+def backfill_till_sale_lines(spark, source_dir, **kw) -> DataFrame:
+    """Till sale target backfilled from every database, the latest database winning each key."""
+    return _backfill(spark, source_dir, "till_sale_lines", **kw)
+
+
+def backfill_stock_levels(spark, source_dir, **kw) -> DataFrame:
+    """Stock level target backfilled by appending every database's rows."""
+    return _backfill(spark, source_dir, "stock_levels", **kw)
+
+
+def backfill_append(spark, source_dir, **kw) -> DataFrame:
+    """Invoice lines backfilled in full mode: every database's rows appended."""
+    return _backfill(spark, source_dir, "invoice_lines", mode="full", **kw)
+
+
+def backfill_last_wins(spark, source_dir, **kw) -> DataFrame:
+    """Stock receipt lines backfilled by key, the latest database winning."""
+    return _backfill(spark, source_dir, "goods_receipt_lines", mode="incremental", **kw)
+
+
+# ---------------------------------------------------------------- sinks --
+
+def _conformed(spark, source_dir, table, db, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK) -> DataFrame:
+    return conformed_extract(_tables(spark, source_dir), table, db, X.as_timestamp_literal(as_of), days_back).drop("db")
+
+
+def sink_replace(spark, source_dir, old_db="ledger_2025", new_db=CURRENT_DB) -> DataFrame:
+    """A stock level target of one database replaced by another database's rows."""
+    store = _store(spark, "sink_replace")
+    store.publish("stock_levels", _conformed(spark, source_dir, "stock_levels", old_db))
+    with store.staging("stock_levels", _conformed(spark, source_dir, "stock_levels", new_db)) as staged:
+        _sink_replace(store, "stock_levels", staged.frame)
+    return store.read("stock_levels")
+
+
+def sink_append(spark, source_dir, old_db="ledger_2025", new_db=CURRENT_DB) -> DataFrame:
+    """A stock level target of one database with another database's rows appended."""
+    store = _store(spark, "sink_append")
+    store.publish("stock_levels", _conformed(spark, source_dir, "stock_levels", old_db))
+    with store.staging("stock_levels", _conformed(spark, source_dir, "stock_levels", new_db)) as staged:
+        _sink_append(store, "stock_levels", staged.frame)
+    return store.read("stock_levels")
+
+
+def sink_upsert(spark, source_dir, old_db="ledger_2025", new_db=CURRENT_DB, as_of=DEFAULT_AS_OF,
+                days_back=400) -> DataFrame:
+    """A till sale target of one database upserted by line ID with another database's rows."""
+    store = _store(spark, "sink_upsert")
+    store.publish("till_sale_lines", _conformed(spark, source_dir, "till_sale_lines", old_db, as_of, days_back))
+    new = _conformed(spark, source_dir, "till_sale_lines", new_db, as_of, days_back)
+    with store.staging("till_sale_lines", new) as staged:
+        _sink_upsert(store, "till_sale_lines", staged.frame, "ID")
+    return store.read("till_sale_lines")
+
+
+def sink_bootstrap(spark, source_dir, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK) -> DataFrame:
+    """Schema of a target created from a staging table of invoice lines: one row per column."""
+    store = _store(spark, "sink_bootstrap")
+    with store.staging("invoice_lines", _conformed(spark, source_dir, "invoice_lines", CURRENT_DB, as_of,
+                                                    days_back)) as staged:
+        _sink_bootstrap(store, "reporting.invoice_lines", staged.frame)
+    schema = store.schema("reporting.invoice_lines")
+    rows = [(i + 1, f.name, f.dataType.simpleString(), True) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
+
+
+def staged_load(spark, source_dir) -> DataFrame:
+    """Till sale lines conformed and written to a staging table, as read back before it is dropped."""
+    store = _store(spark, "staged_load")
+    rows = _conform_schema(_tables(spark, source_dir).table("ph_rows"))
+    with store.staging("ph_rows", rows) as staged:
+        return staged.frame.checkpoint(eager=True)
+
+
+def load_row_counts(spark, source_dir, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK) -> DataFrame:
+    """Rows each extract returns per database, before any dedup."""
+    return _load_row_counts(_tables(spark, source_dir), SyncConfig().databases(True),
+                            X.as_timestamp_literal(as_of), days_back)
+
+
+# ---------------------------------------------------------------- state --
+
+def _stateful_store(spark, label):
+    store = _store(spark, label)
+    return store, SyncState(spark, store)
+
+
+def sync_watermarks(spark, source_dir, db=CURRENT_DB, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK) -> DataFrame:
+    """State table after the four document syncs: one row per target with its watermark."""
+    store, state = _stateful_store(spark, "sync_watermarks")
+    tables = _tables(spark, source_dir)
+    for table in DOCUMENT_TABLES:
+        sync_table(store, tables, table, db, X.as_timestamp_literal(as_of), days_back, state=state)
+    return state.read()
+
+
+def sync_status(spark, source_dir, **kw) -> DataFrame:
+    """State rows listed most recently updated first, after the four document syncs."""
+    store, state = _stateful_store(spark, "sync_status")
+    tables = _tables(spark, source_dir)
+    db, as_of, days_back = kw.get("db", CURRENT_DB), kw.get("as_of", DEFAULT_AS_OF), kw.get("days_back", DAYS_BACK)
+    for table in DOCUMENT_TABLES:
+        sync_table(store, tables, table, db, X.as_timestamp_literal(as_of), days_back, state=state)
+    return state.status()
+
+
+def filter_since_watermark(spark, source_dir, db=CURRENT_DB, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK,
+                           mark: dt.date | None = dt.date(2026, 12, 1)) -> DataFrame:
+    """Invoice rows chosen from a stored mark date, or from the look-back window without one."""
+    tables = _tables(spark, source_dir)
+    if mark is None:
+        return extract(tables, "invoice_lines", db, X.as_timestamp_literal(as_of), days_back)
+    return EXTRACTS["invoice_lines"].build(tables, db, None, None, mark).drop("db")
+
+
+def incremental_watermark_sync(spark, source_dir, db=CURRENT_DB, days_back=DAYS_BACK,
+                               runs=(dt.datetime(2026, 12, 29), dt.datetime(2026, 12, 30),
+                                     dt.datetime(2026, 12, 31))) -> DataFrame:
+    """Invoice target after consecutive runs that each read from the previous run's mark."""
+    store, state = _stateful_store(spark, "incremental_watermark_sync")
+    tables = _tables(spark, source_dir)
+    for as_of in runs:
+        sync_table(store, tables, "invoice_lines", db, X.as_timestamp_literal(as_of), days_back, state=state,
+                   from_mark=True)
+    return store.read("invoice_lines")
+
+
+def incremental_runs_sequence(spark, source_dir, db=CURRENT_DB, first=dt.datetime(2026, 12, 29),
+                              last=dt.datetime(2026, 12, 31), days_back=DAYS_BACK) -> DataFrame:
+    """Invoice target after one normal run per day from ``first`` to ``last``."""
+    store = _store(spark, "incremental_runs_sequence")
+    tables = _tables(spark, source_dir)
+    day = X.as_timestamp_literal(first)
+    while day <= X.as_timestamp_literal(last):
+        sync_table(store, tables, "invoice_lines", db, day, days_back)
+        day += dt.timedelta(days=1)
+    return store.read("invoice_lines")
+
+
+def upsert_stats(spark, source_dir, db=CURRENT_DB, as_of_1=dt.datetime(2026, 12, 24),
+                 as_of_2=DEFAULT_AS_OF, days_back=DAYS_BACK) -> DataFrame:
+    """Rows inserted and updated when a later invoice run is upserted into an earlier run's target."""
+    store = _store(spark, "upsert_stats")
+    tables = _tables(spark, source_dir)
+    sync_table(store, tables, "invoice_lines", db, X.as_timestamp_literal(as_of_1), days_back)
+    source = _conformed(spark, source_dir, "invoice_lines", db, as_of_2, days_back)
+    return _upsert_stats(store.read("invoice_lines"), source, "ID")
+
+
+# -------------------------------------------------------------- reports --
+
+def unified_document_lines(spark, source_dir, db=CURRENT_DB, as_of=DEFAULT_AS_OF, days_back=DAYS_BACK) -> DataFrame:
+    """The four conformed document extracts of one database in one line table."""
+    return _reports.unified_document_lines(_tables(spark, source_dir), db, X.as_timestamp_literal(as_of),
+                                           days_back).drop("db")
+
+
+def document_amounts_by_month(spark, source_dir, db=CURRENT_DB, as_of=DEFAULT_AS_OF,
+                              days_back=BACKFILL_DAYS_BACK) -> DataFrame:
+    """Lines, documents, amounts and quantities per document family and month."""
+    return _reports.document_amounts_by_month(_tables(spark, source_dir), db, X.as_timestamp_literal(as_of), days_back)
+
+
+def approx_distinct_items_by_month(spark, source_dir, db=CURRENT_DB, as_of=DEFAULT_AS_OF,
+                                   days_back=BACKFILL_DAYS_BACK) -> DataFrame:
+    """Estimated distinct items sold at the tills per month."""
+    return _reports.approx_distinct_items_by_month(_tables(spark, source_dir), db, X.as_timestamp_literal(as_of),
+                                                   days_back)
+
+
+def dangling_reference_report(spark, source_dir) -> DataFrame:
+    """Set references that point at no row, per table, column and database."""
+    return _reports.dangling_reference_report(_tables(spark, source_dir))
+
+
+def key_collision_report(spark, source_dir, as_of=DEFAULT_AS_OF, days_back=BACKFILL_DAYS_BACK) -> DataFrame:
+    """Document line keys held by several databases, the winner, and whether the rows differ."""
+    return _reports.key_collision_report(_tables(spark, source_dir), SyncConfig().databases(True),
+                                         X.as_timestamp_literal(as_of), days_back)
+
+
+# -------------------------------------------------------------- run log --
+
+def run_log_summary(spark, source_dir) -> DataFrame:
+    """Every loader run of every tenant with its outcome and counts."""
+    return _runlog.run_log_summary(_tables(spark, source_dir).table("sync_log"))
+
+
+def run_recent_errors(spark, source_dir) -> DataFrame:
+    """Each tenant's latest run: error count and last five error messages."""
+    return _runlog.run_recent_errors(_tables(spark, source_dir).table("sync_log"))
+
+
+def table_load_history(spark, source_dir) -> DataFrame:
+    """Per tenant, database and table: loads, rows, failures and the last load."""
+    return _runlog.table_load_history(_tables(spark, source_dir).table("sync_log"))
+
+
+def conversion_warning_counts(spark, source_dir) -> DataFrame:
+    """Value-conversion warnings per column and offending value."""
+    return _runlog.conversion_warning_counts(_tables(spark, source_dir).table("sync_log"))

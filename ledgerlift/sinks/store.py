@@ -43,6 +43,7 @@ class Staged:
     frame: DataFrame
     rows: int
     counts: dict
+    metrics: dict
 
 
 class TableStore:
@@ -121,23 +122,28 @@ class TableStore:
 
     # ----------------------------------------------------------- staging --
     @contextlib.contextmanager
-    def staging(self, name: str, df: DataFrame, count_by: str | None = None) -> Iterator[Staged]:
+    def staging(
+        self, name: str, df: DataFrame, count_by: str | None = None, metrics: dict | None = None
+    ) -> Iterator[Staged]:
         """Write ``df`` to a fresh staging table and yield it; always drop it afterwards.
 
         The row count is observed during the write itself (no second pass);
         ``count_by`` adds per-value counts of one low-cardinality column (the
-        source database), aggregated from the staged files.
+        source database), aggregated from the staged files; ``metrics`` adds
+        named aggregate columns observed during the same write.
         """
         stage_name = f"{name.replace('.', '_')}_temp_{int(time.time())}_{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/_staging/{stage_name}"
         obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
         try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-            rows = int(obs.get["rows"])
+            extra = [c.alias(n) for n, c in (metrics or {}).items()]
+            df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).write.mode("errorifexists").parquet(path)
+            observed = obs.get
+            rows = int(observed["rows"])
             frame = self.spark.read.parquet(path)
             counts = {}
             if count_by is not None:
                 counts = {r[0]: r[1] for r in frame.groupBy(count_by).count().collect()}
-            yield Staged(stage_name, path, frame, rows, counts)
+            yield Staged(stage_name, path, frame, rows, counts, {n: observed[n] for n in (metrics or {})})
         finally:
             fs.delete(self.spark, path)
