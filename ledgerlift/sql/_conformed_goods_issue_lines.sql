@@ -1,0 +1,9 @@
+-- Stock movement lines in the target schema.
+SELECT ID, Agenda, CisloDokladu, CAST(Datum AS TIMESTAMP) AS Datum,
+       CAST(RefCin AS VARCHAR) AS RefCin, KodCinnost, Cinnost, CAST(RefStr AS VARCHAR) AS RefStr,
+       KodStredisko, Stredisko, CAST(RefSklad AS VARCHAR) AS RefSklad, KodSklad, Sklad,
+       CAST(RelStorn AS VARCHAR) AS RelStorn, CAST(RefAD AS VARCHAR) AS RefAD, AUcet,
+       Kod, SText, VCislo, CASE WHEN isnan(Mnozstvi) THEN NULL ELSE Mnozstvi END AS Mnozstvi,
+       CAST(Prenes AS VARCHAR) AS Prenes, CAST(KcJedn AS DOUBLE) AS KcJedn, CAST(Sleva AS VARCHAR) AS Sleva,
+       CAST(Kc AS DOUBLE) AS Kc, Firma, CAST(RefZeme AS VARCHAR) AS RefZeme, KodZeme
+FROM {{goods_issue_lines}}

@@ -1,0 +1,5 @@
+-- Conformed invoice lines of every database (4000-day window), appended.
+SELECT * FROM {{_conformed_invoice_lines db=ledger_2023 days=4000}}
+UNION ALL SELECT * FROM {{_conformed_invoice_lines db=ledger_2024 days=4000}}
+UNION ALL SELECT * FROM {{_conformed_invoice_lines db=ledger_2025 days=4000}}
+UNION ALL SELECT * FROM {{_conformed_invoice_lines db=ledger_2026 days=4000}}

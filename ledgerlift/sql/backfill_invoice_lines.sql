@@ -1,0 +1,9 @@
+-- One row per ID from the latest database holding it; within a database the first by the other columns.
+WITH u AS (
+  SELECT 1 AS rnk, * FROM {{_conformed_invoice_lines db=ledger_2023 days=4000}}
+  UNION ALL SELECT 2, * FROM {{_conformed_invoice_lines db=ledger_2024 days=4000}}
+  UNION ALL SELECT 3, * FROM {{_conformed_invoice_lines db=ledger_2025 days=4000}}
+  UNION ALL SELECT 4, * FROM {{_conformed_invoice_lines db=ledger_2026 days=4000}}
+)
+SELECT * EXCLUDE (rnk) FROM u
+QUALIFY row_number() OVER (PARTITION BY ID ORDER BY rnk DESC, Agenda NULLS LAST, TypDokladu NULLS LAST, CisloDokladu NULLS LAST, Datum NULLS LAST, RefCin NULLS LAST, KodCinnost NULLS LAST, Cinnost NULLS LAST, RefStr NULLS LAST, KodStredisko NULLS LAST, Stredisko NULLS LAST, RelStorn NULLS LAST, RefAD NULLS LAST, Kod NULLS LAST, SText NULLS LAST, VCislo NULLS LAST, Mnozstvi NULLS LAST, Prenes NULLS LAST, KcJedn NULLS LAST, Sleva NULLS LAST, Kc NULLS LAST, Firma NULLS LAST, RefZeme NULLS LAST, KodZeme NULLS LAST) = 1

@@ -1,0 +1,11 @@
+-- Per family and month over the 4000-day window: lines, documents, amount, quantity.
+WITH u AS (
+  SELECT Agenda, Datum, CisloDokladu, Kc, Mnozstvi FROM {{invoice_lines days=4000}}
+  UNION ALL SELECT Agenda, Datum, CisloDokladu, Kc, Mnozstvi FROM {{till_sale_lines days=4000}}
+  UNION ALL SELECT Agenda, Datum, CisloDokladu, Kc, Mnozstvi FROM {{goods_receipt_lines days=4000}}
+  UNION ALL SELECT Agenda, Datum, CisloDokladu, Kc, Mnozstvi FROM {{goods_issue_lines days=4000}}
+)
+SELECT Agenda, CAST(date_trunc('month', Datum) AS DATE) AS month, count(*) AS lines,
+       count(DISTINCT CisloDokladu) AS documents, CAST(sum(Kc) AS DOUBLE) AS amount,
+       sum(CASE WHEN isnan(Mnozstvi) THEN NULL ELSE Mnozstvi END) AS quantity
+FROM u GROUP BY ALL

@@ -1,0 +1,9 @@
+-- Till sale target of ledger_2025 upserted by ID with the deduplicated staged rows of ledger_2026.
+WITH t AS (SELECT * FROM {{_conformed_till_sale_lines db=ledger_2025 days=400}}),
+s AS (
+  SELECT * FROM {{_conformed_till_sale_lines days=400}}
+  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY Agenda NULLS LAST, CisloDokladu NULLS LAST, Datum NULLS LAST, RefCin NULLS LAST, KodCinnost NULLS LAST, Cinnost NULLS LAST, RefStr NULLS LAST, KodStredisko NULLS LAST, Stredisko NULLS LAST, RelStorn NULLS LAST, RefAD NULLS LAST, Kod NULLS LAST, SText NULLS LAST, VCislo NULLS LAST, Mnozstvi NULLS LAST, KcJedn NULLS LAST, Sleva NULLS LAST, Kc NULLS LAST, Firma NULLS LAST, RefZeme NULLS LAST, KodZeme NULLS LAST, Pozn NULLS LAST, Pozn2 NULLS LAST, TypUhrady NULLS LAST, KodKasa NULLS LAST, Kasa NULLS LAST, Firma_1 NULLS LAST, Jmeno NULLS LAST, HlavickaSText NULLS LAST) = 1
+)
+SELECT s.* FROM t JOIN s ON s.ID = t.ID
+UNION ALL SELECT t.* FROM t WHERE t.ID IS NULL OR t.ID NOT IN (SELECT ID FROM s WHERE ID IS NOT NULL)
+UNION ALL SELECT s.* FROM s WHERE s.ID IS NULL OR s.ID NOT IN (SELECT ID FROM t WHERE ID IS NOT NULL)

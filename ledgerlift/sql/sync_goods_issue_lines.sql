@@ -1,0 +1,3 @@
+-- Target after one incremental run into an empty target: one row per ID, the first by the other columns.
+SELECT * FROM {{_conformed_goods_issue_lines}} c
+QUALIFY row_number() OVER (PARTITION BY ID ORDER BY Agenda NULLS LAST, CisloDokladu NULLS LAST, Datum NULLS LAST, RefCin NULLS LAST, KodCinnost NULLS LAST, Cinnost NULLS LAST, RefStr NULLS LAST, KodStredisko NULLS LAST, Stredisko NULLS LAST, RefSklad NULLS LAST, KodSklad NULLS LAST, Sklad NULLS LAST, RelStorn NULLS LAST, RefAD NULLS LAST, AUcet NULLS LAST, Kod NULLS LAST, SText NULLS LAST, VCislo NULLS LAST, Mnozstvi NULLS LAST, Prenes NULLS LAST, KcJedn NULLS LAST, Sleva NULLS LAST, Kc NULLS LAST, Firma NULLS LAST, RefZeme NULLS LAST, KodZeme NULLS LAST) = 1

@@ -1,0 +1,11 @@
+-- The four conformed document extracts in one table, missing columns NULL.
+SELECT ID, Agenda, TypDokladu, CisloDokladu, Datum, RefCin, KodCinnost, Cinnost, RefStr, KodStredisko,
+       Stredisko, RelStorn, RefAD, Kod, SText, VCislo, Mnozstvi, Prenes, KcJedn, Sleva, Kc, Firma, RefZeme,
+       KodZeme, RefSklad, KodSklad, Sklad, AUcet, Pozn, Pozn2, TypUhrady, KodKasa, Kasa, Firma_1, Jmeno,
+       HlavickaSText
+FROM (
+  SELECT * FROM {{_conformed_invoice_lines}}
+  UNION ALL BY NAME SELECT * FROM {{_conformed_till_sale_lines}}
+  UNION ALL BY NAME SELECT * FROM {{_conformed_goods_receipt_lines}}
+  UNION ALL BY NAME SELECT * FROM {{_conformed_goods_issue_lines}}
+)
