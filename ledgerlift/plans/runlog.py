@@ -29,7 +29,7 @@ BLOCK_SIZE = 1 << 20
 
 _LINE = r"(?s)^(.{19}) - (.+?) - ([A-Z]+) - (.*)$"
 _TAGGED = r"(?s)^\[([^\]]+)\] (.*)$"
-_START = r"^START \(backfill=(\w+)\)"
+START_PATTERN = r"^START \(backfill=(\w+)\)"
 _ATTEMPT = r"^(\S+) / (\S+) \(mode=([^,)]*)"
 _LOADED = r"^✓ (\S+) / (\S+): (\d+) řádků \(([^)]*)\)"
 _TABLE_ERROR = r"^Chyba u ([^/]+)/([^:]+): "
@@ -79,7 +79,7 @@ def assign_segments(
 def loader_lines_with_runs(log: DataFrame) -> DataFrame:
     """Tenant-tagged loader lines that belong to a run, with ``run_line_no``."""
     tagged = parse_lines(log).where(F.col("tenant").isNotNull())
-    with_runs = assign_segments(tagged, "tenant", "line_no", F.col("body").rlike(_START), out="run_line_no")
+    with_runs = assign_segments(tagged, "tenant", "line_no", F.col("body").rlike(START_PATTERN), out="run_line_no")
     return with_runs.where(F.col("run_line_no").isNotNull())
 
 
@@ -88,7 +88,7 @@ def loader_lines_with_runs(log: DataFrame) -> DataFrame:
 def run_partials(lines: DataFrame) -> DataFrame:
     """Mergeable statistics per (tenant, run_line_no) from lines already assigned to runs."""
     body = F.col("body")
-    is_start = body.rlike(_START) & (F.col("line_no") == F.col("run_line_no"))
+    is_start = body.rlike(START_PATTERN) & (F.col("line_no") == F.col("run_line_no"))
     success = body.rlike(_SUCCESS)
     failure = body.rlike(_FAILURE)
     end = F.when(
@@ -104,7 +104,7 @@ def run_partials(lines: DataFrame) -> DataFrame:
     loaded_rows = F.when(body.rlike(_LOADED), F.regexp_extract(body, _LOADED, 3).try_cast("long"))
     return lines.groupBy("tenant", "run_line_no").agg(
         F.max(F.when(is_start, F.col("ts"))).alias("run_start"),
-        F.max(F.when(is_start, F.lower(F.regexp_extract(body, _START, 1)) == "true")).alias("backfill"),
+        F.max(F.when(is_start, F.lower(F.regexp_extract(body, START_PATTERN, 1)) == "true")).alias("backfill"),
         F.max(end).alias("end"),
         F.count(F.when(body.rlike(_ATTEMPT), 1)).alias("tables"),
         F.count(F.when(body.rlike(_LOADED), 1)).alias("loaded"),
@@ -146,7 +146,7 @@ def finalize_runs(partials: DataFrame) -> DataFrame:
 def run_log_summary(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row per run: start, end, duration, status, tables, loads, rows and errors."""
     tagged = parse_lines(log).where(F.col("tenant").isNotNull())
-    lines = assign_segments(tagged, "tenant", "line_no", F.col("body").rlike(_START), "run_line_no", block_size)
+    lines = assign_segments(tagged, "tenant", "line_no", F.col("body").rlike(START_PATTERN), "run_line_no", block_size)
     return finalize_runs(run_partials(lines.where(F.col("run_line_no").isNotNull())))
 
 

@@ -39,6 +39,8 @@ from ledgerlift.sinks.publish import sink_replace as _sink_replace
 from ledgerlift.sinks.publish import sink_upsert as _sink_upsert
 from ledgerlift.sinks.store import TableStore
 from ledgerlift.sources.tables import SourceTables
+from ledgerlift.streaming import run_status as _run_status
+from ledgerlift.streaming import upsert_stream as _upsert_stream
 from ledgerlift.sources.tables import namespace_scan as _namespace_scan
 
 
@@ -555,3 +557,22 @@ def table_load_history(spark, source_dir) -> DataFrame:
 def conversion_warning_counts(spark, source_dir) -> DataFrame:
     """Value-conversion warnings per column and offending value."""
     return _runlog.conversion_warning_counts(_tables(spark, source_dir).table("sync_log"))
+
+
+# ------------------------------------------------------------ streaming --
+
+def stream_upsert_till_sale_lines(spark, source_dir, db=CURRENT_DB) -> DataFrame:
+    """Till sale target kept current from a stream of saved headers; the target after the stream."""
+    store = _store(spark, "stream_upsert_till_sale_lines")
+    stream = _upsert_stream.header_stream(spark, source_dir, "ph_heads")
+    _upsert_stream.stream_upsert(spark, stream, _tables(spark, source_dir), store, f"{store.root}/_checkpoint",
+                                 "till_sale_lines", db)
+    return store.read("till_sale_lines")
+
+
+def stream_run_status(spark, source_dir) -> DataFrame:
+    """Run summaries maintained from the loader log read as a stream of lines."""
+    apply_session_conf(spark)
+    root = run_folder(spark, "stream_run_status")
+    stream = _run_status.log_stream(spark, source_dir)
+    return _run_status.stream_run_status(spark, stream, f"{root}/state", f"{root}/_checkpoint")

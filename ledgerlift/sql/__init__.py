@@ -6,7 +6,7 @@ results row for row.
 
 A statement may include another one as ``{{name}}`` or, with other
 parameters, ``{{name db=ledger_2025 days=400}}``: the included text has its
-database literal and look-back length replaced.  This keeps one statement
+database literal and look-back length replaced (``days=-1`` drops the window).  This keeps one statement
 per extract instead of a copy per parameter set.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_INCLUDE = re.compile(r"\{\{(\w+)((?:\s+\w+=\w+)*)\}\}")
+_INCLUDE = re.compile(r"\{\{(\w+)((?:\s+\w+=[\w-]+)*)\}\}")
 DEFAULT_DB = "ledger_2026"
 DEFAULT_DAYS = 7
 
@@ -40,5 +40,7 @@ def load(name: str, db: str = DEFAULT_DB, days: int = DEFAULT_DAYS) -> str:
         return f"({sub})"
 
     text = _INCLUDE.sub(expand, text)
+    if days < 0:
+        text = re.sub(r"COALESCE\(DatSave, DatCreate\) >= TIMESTAMP '[^']*' - INTERVAL \d+ DAY", "TRUE", text)
     text = text.replace(f"'{DEFAULT_DB}'", f"'{db}'").replace(f"INTERVAL {DEFAULT_DAYS} DAY", f"INTERVAL {days} DAY")
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))

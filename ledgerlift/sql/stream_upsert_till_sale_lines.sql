@@ -1,0 +1,3 @@
+-- Till sale lines of ledger_2026 with no window, conformed, one row per ID (first by the other columns).
+SELECT * FROM {{_conformed_till_sale_lines days=-1}}
+QUALIFY row_number() OVER (PARTITION BY ID ORDER BY Agenda NULLS LAST, CisloDokladu NULLS LAST, Datum NULLS LAST, RefCin NULLS LAST, KodCinnost NULLS LAST, Cinnost NULLS LAST, RefStr NULLS LAST, KodStredisko NULLS LAST, Stredisko NULLS LAST, RelStorn NULLS LAST, RefAD NULLS LAST, Kod NULLS LAST, SText NULLS LAST, VCislo NULLS LAST, Mnozstvi NULLS LAST, KcJedn NULLS LAST, Sleva NULLS LAST, Kc NULLS LAST, Firma NULLS LAST, RefZeme NULLS LAST, KodZeme NULLS LAST, Pozn NULLS LAST, Pozn2 NULLS LAST, TypUhrady NULLS LAST, KodKasa NULLS LAST, Kasa NULLS LAST, Firma_1 NULLS LAST, Jmeno NULLS LAST, HlavickaSText NULLS LAST) = 1
