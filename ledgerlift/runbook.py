@@ -10,6 +10,7 @@ the target as read back.  Keyword arguments override the defaults.
 from __future__ import annotations
 
 import datetime as dt
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from ledgerlift.sinks.publish import sink_bootstrap as _sink_bootstrap
 from ledgerlift.sinks.publish import sink_replace as _sink_replace
 from ledgerlift.sinks.publish import sink_upsert as _sink_upsert
 from ledgerlift.sinks.store import TableStore
+from ledgerlift.sources.sql_extract import run_sql_extract_file
 from ledgerlift.sources.tables import SourceTables
 from ledgerlift.streaming import run_status as _run_status
 from ledgerlift.streaming import upsert_stream as _upsert_stream
@@ -576,3 +578,15 @@ def stream_run_status(spark, source_dir) -> DataFrame:
     root = run_folder(spark, "stream_run_status")
     stream = _run_status.log_stream(spark, source_dir)
     return _run_status.stream_run_status(spark, stream, f"{root}/state", f"{root}/_checkpoint")
+
+
+# ------------------------------------------------------ user SQL extract --
+
+EXAMPLE_EXTRACT = str(resources.files("ledgerlift.sources").joinpath("examples/till_sale_lines.sql"))
+
+
+def sql_extract(spark, source_dir, path=EXAMPLE_EXTRACT, db=CURRENT_DB, as_of=DEFAULT_AS_OF,
+                days_back=DAYS_BACK) -> DataFrame:
+    """A user's SQL extract file run over one database with its look-back window bound."""
+    _, rows = run_sql_extract_file(_tables(spark, source_dir), path, db, X.as_timestamp_literal(as_of), days_back)
+    return rows

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.operators.merge import check_no_new_columns, upsert
+from ledgerlift.operators.merge import check_no_new_columns, schema_drift, upsert
 from ledgerlift.sinks.store import TableStore
 
 MODES = ("incremental", "full", "append")
@@ -72,3 +72,15 @@ def publish(
     if mode == "full":
         return sink_replace(store, name, staged)
     return sink_append(store, name, staged)
+
+
+def schema_drift_report(staged: DataFrame, target: DataFrame) -> DataFrame:
+    """One row per column name in either schema: status and whether publishing is accepted.
+
+    ``accepted`` is false on every row when any staged column is missing from
+    the target (merge and append match by name and never add columns).
+    """
+    drift = schema_drift(staged.columns, target.columns)
+    accepted = all(status != "staged_only" for _, status in drift)
+    rows = [(name, status, accepted) for name, status in drift]
+    return staged.sparkSession.createDataFrame(rows, "column_name string, status string, accepted boolean")

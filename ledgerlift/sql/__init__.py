@@ -32,14 +32,18 @@ def _raw(name: str) -> str:
 
 
 def load(name: str, db: str = DEFAULT_DB, days: int = DEFAULT_DAYS) -> str:
-    text = _raw(name)
+    return expand(_raw(name), db, days)
 
-    def expand(m: re.Match) -> str:
+
+def expand(text: str, db: str = DEFAULT_DB, days: int = DEFAULT_DAYS) -> str:
+    """Resolve ``{{name ...}}`` includes in a statement and apply the parameters."""
+
+    def _one(m: re.Match) -> str:
         params = dict(p.split("=", 1) for p in m.group(2).split())
         sub = load(m.group(1), params.get("db", db), int(params.get("days", days)))
         return f"({sub})"
 
-    text = _INCLUDE.sub(expand, text)
+    text = _INCLUDE.sub(_one, text)
     if days < 0:
         text = re.sub(r"COALESCE\(DatSave, DatCreate\) >= TIMESTAMP '[^']*' - INTERVAL \d+ DAY", "TRUE", text)
     text = text.replace(f"'{DEFAULT_DB}'", f"'{db}'").replace(f"INTERVAL {DEFAULT_DAYS} DAY", f"INTERVAL {days} DAY")
