@@ -71,12 +71,20 @@ def _plain_double_text(c: Column) -> Column:
 
 
 def _scientific_double_text(c: Column) -> Column:
-    """Shortest round-trip mantissa in the form ``1e-05`` / ``1.25e+16``."""
-    candidates = []
-    for digits in range(17):
-        text = F.format_string(f"%.{digits}e", c)
-        candidates.append(F.when(text.try_cast("double") == c, text))
-    return F.coalesce(*candidates)
+    """Mantissa and exponent in the form ``1e-05`` / ``1.25e+16``, from the JVM's digits.
+
+    The JVM prints a double as ``d.dddE<exp>`` with digits that read back to
+    the same value; the mantissa loses a trailing ``.0`` and the exponent
+    gets a sign and at least two digits.  On Java 17 the digits are the
+    shortest for nearly all values; a few print one digit longer (still
+    reading back to the same double).
+    """
+    text = c.cast("string")
+    mantissa = F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
+    exponent = F.regexp_extract(text, r"E(-?)([0-9]+)$", 2)
+    sign = F.when(F.regexp_extract(text, r"E(-?)[0-9]+$", 1) == "-", F.lit("-")).otherwise(F.lit("+"))
+    padded = F.when(F.length(exponent) < 2, F.lpad(exponent, 2, "0")).otherwise(exponent)
+    return F.concat(mantissa, F.lit("e"), sign, padded)
 
 
 def render_double(c: Column) -> Column:

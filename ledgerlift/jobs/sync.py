@@ -103,8 +103,10 @@ def _publish_staged(store: TableStore, table: str, staged: DataFrame, mode: str,
     """Publish rows staged from one or more databases (tagged ``db``), in database order."""
     if mode == "incremental":
         if len(dbs) > 1:
-            staged = last_database_wins(staged, key, dbs)
-        publish(store, table, staged.drop("db"), "incremental", key)
+            staged = last_database_wins(staged, key, dbs).drop("db")
+            publish(store, table, staged, "incremental", key, deduplicated=True)
+        else:
+            publish(store, table, staged.drop("db"), "incremental", key)
     elif mode == "full" and len(dbs) == 1:
         publish(store, table, staged.drop("db"), "full")
     else:

@@ -7,6 +7,10 @@ forces a strategy: Spark broadcasts a side only when its size estimate is
 under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles, and
 AQE re-plans from the real sizes at run time and splits skewed partitions
 (the anonymous cash customer sits on over half of the till sales).
+
+Dimension frames are built once per source and joined without dropping
+their key columns afterwards; the caller's final ``select`` prunes them.
+That keeps the number of analysed plan steps per extract small.
 """
 
 from __future__ import annotations
@@ -15,40 +19,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def code_list(code_lists: DataFrame, name: str, **columns: str) -> DataFrame:
-    """One code list as ``(db, <key>, <out columns>)``.
+def code_list(code_lists: DataFrame, name: str, prefix: str, labels: bool = True) -> DataFrame:
+    """One code list as ``(<prefix>db, <prefix>ID, <prefix>IDS[, <prefix>SText])``.
 
-    ``columns`` maps output names to ``IDS``/``SText``; the join key column is
-    named ``_k_<first output>``.  ID 0 means "unset" and is never a target.
+    ID 0 means "unset" and is never a target.
     """
-    key = f"_k_{next(iter(columns))}"
-    return code_lists.where((F.col("list") == name) & (F.col("ID") != 0)).select(
-        F.col("db").alias(f"{key}_db"),
-        F.col("ID").alias(key),
-        *[F.col(src).alias(out) for out, src in columns.items()],
-    )
+    cols = [F.col("db").alias(f"{prefix}db"), F.col("ID").alias(f"{prefix}ID"), F.col("IDS").alias(f"{prefix}IDS")]
+    if labels:
+        cols.append(F.col("SText").alias(f"{prefix}SText"))
+    return code_lists.select(*cols).where((code_lists["list"] == name) & (code_lists["ID"] != 0))
+
+
+def lookup(df: DataFrame, dim: DataFrame, prefix: str, ref: Column) -> DataFrame:
+    """Left join a prefixed dimension on ``(db, ref)``; unknown, NULL and 0 references give NULLs."""
+    return df.join(dim, (F.col("db") == F.col(f"{prefix}db")) & (ref == F.col(f"{prefix}ID")), "left")
 
 
 def join_lookup(df: DataFrame, code_lists: DataFrame, name: str, ref: Column, **columns: str) -> DataFrame:
-    """Add code and label columns of code list ``name`` for the reference ``ref``.
+    """Add columns of code list ``name`` for the reference ``ref``; ``columns`` maps output to IDS/SText.
 
     Unknown, NULL and 0 references give NULLs.  The frame must carry ``db``.
     """
-    dim = code_list(code_lists, name, **columns)
-    key = f"_k_{next(iter(columns))}"
-    joined = df.join(dim, (F.col("db") == F.col(f"{key}_db")) & (ref == F.col(key)), "left")
-    return joined.drop(key, f"{key}_db")
+    prefix = f"_{name}_{next(iter(columns))}_"
+    dim = code_list(code_lists, name, prefix, labels="SText" in columns.values())
+    joined = lookup(df, dim, prefix, ref)
+    return joined.select(*df.columns, *[F.col(f"{prefix}{src}").alias(out) for out, src in columns.items()])
 
 
-def join_partners(df: DataFrame, partners: DataFrame, ref: str = "RefAD", prefix: str = "_p_") -> DataFrame:
-    """Attach the partner row (DIC, Firma, Firma2, RefZeme) of ``ref`` in the same db, prefixed."""
-    dim = partners.select(
+def partner_dim(partners: DataFrame, prefix: str = "_p_") -> DataFrame:
+    return partners.select(
         F.col("db").alias(f"{prefix}db"),
         F.col("ID").alias(f"{prefix}ID"),
         *[F.col(c).alias(f"{prefix}{c}") for c in ("DIC", "Firma", "Firma2", "RefZeme")],
     )
-    joined = df.join(dim, (F.col("db") == F.col(f"{prefix}db")) & (F.col(ref) == F.col(f"{prefix}ID")), "left")
-    return joined.drop(f"{prefix}db", f"{prefix}ID")
+
+
+def join_partners(df: DataFrame, partners: DataFrame, ref: str = "RefAD", prefix: str = "_p_") -> DataFrame:
+    """Attach the partner row (DIC, Firma, Firma2, RefZeme) of ``ref`` in the same db, prefixed."""
+    return lookup(df, partner_dim(partners, prefix), prefix, F.col(ref))
 
 
 def join_header_lines(heads: DataFrame, lines: DataFrame, how: str = "left") -> DataFrame:
@@ -59,4 +67,4 @@ def join_header_lines(heads: DataFrame, lines: DataFrame, how: str = "left") ->
     """
     r = lines.select([F.col(c).alias(f"r_{c}") for c in lines.columns])
     cond = (F.col("db") == F.col("r_db")) & (F.col("ID") == F.col("r_RefAg"))
-    return heads.join(r, cond, how).drop("r_db")
+    return heads.join(r, cond, how)

@@ -55,14 +55,16 @@ def _align(df: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def upsert_parts(
-    target: DataFrame, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = ()
+    target: DataFrame, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = (),
+    deduplicated: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """``(existing, inserted)``: the target rows after the update, and the new rows.
 
     ``existing`` carries a boolean ``_matched`` marker used for statistics.
     """
     check_no_new_columns(staged, target)
-    staged = dedupe_by_key(staged, key, order)
+    if not deduplicated:
+        staged = dedupe_by_key(staged, key, order)
     s = staged.select(*[F.col(c).alias(f"_s_{c}") for c in staged.columns]).withColumn("_s_hit", F.lit(True))
     joined = target.join(s, target[key] == F.col(f"_s_{key}"), "left")
     hit = F.col("_s_hit").isNotNull()
@@ -78,9 +80,11 @@ def upsert_parts(
     return existing, inserted
 
 
-def upsert(target: DataFrame, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = ()) -> DataFrame:
+def upsert(
+    target: DataFrame, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = (), deduplicated: bool = False
+) -> DataFrame:
     """The target after upserting ``staged`` by ``key``."""
-    existing, inserted = upsert_parts(target, staged, key, order)
+    existing, inserted = upsert_parts(target, staged, key, order, deduplicated)
     return existing.drop("_matched").unionByName(inserted)
 
 

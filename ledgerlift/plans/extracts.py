@@ -28,10 +28,10 @@ from ledgerlift.functions.expressions import (
     prefixed_key,
     truncate_to_date,
 )
-from ledgerlift.operators.filters import filter_live_lots, filter_visible, lookback_predicate, since_mark_predicate
-from ledgerlift.operators.joins import join_header_lines, join_lookup, join_partners
+from ledgerlift.operators.filters import lookback_predicate, since_mark_predicate
+from ledgerlift.operators.joins import code_list, join_header_lines, lookup, partner_dim
 from ledgerlift.settings import CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF
-from ledgerlift.sources.tables import SourceTables
+from ledgerlift.sources.tables import SourceTables, database_predicate
 
 Databases = str | Iterable[str] | None
 
@@ -79,6 +79,18 @@ GOODS_ISSUES = DocumentFamily(
 DOCUMENT_FAMILIES = (INVOICES, TILL_SALES, GOODS_RECEIPTS, GOODS_ISSUES)
 
 
+def _and(a, b):
+    return b if a is None else a & b
+
+
+def _codes(tables: SourceTables, name: str, prefix: str) -> DataFrame:
+    return tables.memo(f"codes:{name}:{prefix}", lambda: code_list(tables.table("code_lists"), name, prefix))
+
+
+def _partners(tables: SourceTables) -> DataFrame:
+    return tables.memo("partners:_p_", lambda: partner_dim(tables.table("partners")))
+
+
 def document_lines(
     tables: SourceTables,
     family: DocumentFamily,
@@ -94,34 +106,36 @@ def document_lines(
     keep headers without lines; the other families keep coded lines only
     (an empty code is kept) and so drop headers without such lines.
     """
-    heads = tables.scoped(family.heads, dbs)
+    cond = database_predicate(dbs)
     if family.direction is not None:
-        heads = heads.where(F.col("Direction") == family.direction)
+        cond = _and(cond, F.col("Direction") == family.direction)
     if days_back is not None:
-        heads = heads.where(lookback_predicate(as_of, days_back))
+        cond = _and(cond, lookback_predicate(as_of, days_back))
     if since is not None:
-        heads = heads.where(since_mark_predicate(since))
+        cond = _and(cond, since_mark_predicate(since))
+    heads = tables.table(family.heads)
+    heads = heads.where(cond) if cond is not None else heads
 
     # Header-grain lookups.
-    h = join_partners(heads, tables.table("partners"))
-    codes = tables.table("code_lists")
-    h = join_lookup(h, codes, "country", F.col("_p_RefZeme"), _KodZeme="IDS")
+    h = lookup(heads, _partners(tables), "_p_", F.col("RefAD"))
+    h = lookup(h, _codes(tables, "country", "_z_"), "_z_", F.col("_p_RefZeme"))
     if family is TILL_SALES:
-        h = join_lookup(h, codes, "payment", F.col("RelForUh"), _TypUhrady="IDS")
-        h = join_lookup(h, codes, "till", F.col("RefKasa"), _KodKasa="IDS", _Kasa="SText")
+        h = lookup(h, _codes(tables, "payment", "_u_"), "_u_", F.col("RelForUh"))
+        h = lookup(h, _codes(tables, "till", "_k_"), "_k_", F.col("RefKasa"))
     if family.direction is not None:
-        h = join_lookup(h, codes, "warehouse", F.col("RefSklad"), _KodSklad="IDS", _Sklad="SText")
+        h = lookup(h, _codes(tables, "warehouse", "_w_"), "_w_", F.col("RefSklad"))
 
-    lines = tables.scoped(family.rows, dbs)
+    lines = tables.table(family.rows)
+    line_cond = database_predicate(dbs, "db")
     if family.coded_only:
-        lines = lines.where(F.col("Kod").isNotNull())
+        line_cond = _and(line_cond, F.col("Kod").isNotNull())
+    lines = lines.where(line_cond) if line_cond is not None else lines
     joined = join_header_lines(h, lines, how="inner" if family.coded_only else "left")
 
-    joined = joined.withColumn("_RefCin", inherit_reference("r_RefCin", "RefCin")).withColumn(
-        "_RefStr", inherit_reference("r_RefStr", "RefStr")
-    )
-    joined = join_lookup(joined, codes, "activity", F.col("_RefCin"), _KodCinnost="IDS", _Cinnost="SText")
-    joined = join_lookup(joined, codes, "centre", F.col("_RefStr"), _KodStredisko="IDS", _Stredisko="SText")
+    ref_cin = inherit_reference("r_RefCin", "RefCin")
+    ref_str = inherit_reference("r_RefStr", "RefStr")
+    joined = lookup(joined, _codes(tables, "activity", "_a_"), "_a_", ref_cin)
+    joined = lookup(joined, _codes(tables, "centre", "_c_"), "_c_", ref_str)
 
     exprs = {
         "ID": prefixed_key(family.prefix, "r_ID"),
@@ -129,12 +143,12 @@ def document_lines(
         "TypDokladu": decode_document_type("RelTpFak") if family is INVOICES else None,
         "CisloDokladu": F.col("Cislo"),
         "Datum": truncate_to_date("Datum"),
-        "RefCin": F.col("_RefCin"),
-        "KodCinnost": F.col("_KodCinnost"),
-        "Cinnost": F.col("_Cinnost"),
-        "RefStr": F.col("_RefStr"),
-        "KodStredisko": F.col("_KodStredisko"),
-        "Stredisko": F.col("_Stredisko"),
+        "RefCin": ref_cin,
+        "KodCinnost": F.col("_a_IDS"),
+        "Cinnost": F.col("_a_SText"),
+        "RefStr": ref_str,
+        "KodStredisko": F.col("_c_IDS"),
+        "Stredisko": F.col("_c_SText"),
         "RelStorn": F.col("RelStorn"),
         "RefAD": F.col("RefAD"),
         "Kod": F.col("r_Kod"),
@@ -146,7 +160,7 @@ def document_lines(
         "Kc": F.col("r_Kc"),
         "Firma": company_if_registered("_p_DIC", "_p_Firma", "_p_Firma2"),
         "RefZeme": F.col("_p_RefZeme"),
-        "KodZeme": F.coalesce(F.col("_KodZeme"), F.lit("CZ")),
+        "KodZeme": F.coalesce(F.col("_z_IDS"), F.lit("CZ")),
     }
     if "Prenes" in family.columns:
         exprs["Prenes"] = F.col("r_Prenes")
@@ -154,9 +168,9 @@ def document_lines(
         exprs.update(
             Pozn=F.col("Pozn"),
             Pozn2=F.col("Pozn2"),
-            TypUhrady=F.col("_TypUhrady"),
-            KodKasa=F.col("_KodKasa"),
-            Kasa=F.col("_Kasa"),
+            TypUhrady=F.col("_u_IDS"),
+            KodKasa=F.col("_k_IDS"),
+            Kasa=F.col("_k_SText"),
             Firma_1=F.col("Firma"),
             Jmeno=F.col("Jmeno"),
             HlavickaSText=F.col("SText"),
@@ -164,8 +178,8 @@ def document_lines(
     if family.direction is not None:
         exprs.update(
             RefSklad=F.col("RefSklad"),
-            KodSklad=F.col("_KodSklad"),
-            Sklad=F.col("_Sklad"),
+            KodSklad=F.col("_w_IDS"),
+            Sklad=F.col("_w_SText"),
             AUcet=F.coalesce(F.col("r_AUcet"), F.col("AUcet")),
         )
     return joined.select(F.col("db"), *[exprs[c].alias(c) for c in family.columns])
@@ -193,52 +207,58 @@ ATTRIBUTE_ROLES = (
 )
 
 
-def _cards_with_warehouse(tables: SourceTables, dbs: Databases) -> DataFrame:
-    cards = tables.scoped("stock_cards", dbs)
-    cards = join_lookup(cards, tables.table("code_lists"), "warehouse", F.col("RefSklad"),
-                        sklad_zkratka="IDS", sklad_nazev="SText")
-    return cards
+def _cards_with_warehouse(tables: SourceTables, dbs: Databases, visible_only: bool = False) -> DataFrame:
+    cond = database_predicate(dbs)
+    if visible_only:
+        cond = _and(cond, F.col("VPrViditelnostBI").cast("int") == 1)
+    cards = tables.table("stock_cards")
+    cards = cards.where(cond) if cond is not None else cards
+    return lookup(cards, _codes(tables, "warehouse", "_w_"), "_w_", F.col("RefSklad"))
+
+
+def _warehouse() -> tuple:
+    return F.col("_w_IDS").alias("sklad_zkratka"), F.col("_w_SText").alias("sklad_nazev")
 
 
 def stock_levels_frame(tables: SourceTables, dbs: Databases = CURRENT_DB) -> DataFrame:
-    return _cards_with_warehouse(tables, dbs).select("db", *STOCK_LEVEL_COLUMNS)
+    cards = _cards_with_warehouse(tables, dbs)
+    return cards.select("db", "IDS", "EAN", "Nazev", "StavZ", "MinLim", *_warehouse())
 
 
 def stock_prices_frame(tables: SourceTables, dbs: Databases = CURRENT_DB) -> DataFrame:
-    cards = filter_visible(tables.scoped("stock_cards", dbs))
-    cards = join_lookup(cards, tables.table("code_lists"), "warehouse", F.col("RefSklad"),
-                        sklad_zkratka="IDS", sklad_nazev="SText")
+    cards = _cards_with_warehouse(tables, dbs, visible_only=True)
     prices = tables.scoped("card_prices", dbs).select(
         F.col("db").alias("c_db"), F.col("RefAg").alias("c_RefAg"), "RefSkCeny", "ProdejC", "Rabat"
     )
     joined = cards.join(prices, (F.col("db") == F.col("c_db")) & (F.col("ID") == F.col("c_RefAg")), "left")
-    joined = join_lookup(joined, tables.table("code_lists"), "price_list", F.col("RefSkCeny"), typ_ceny="IDS")
+    joined = lookup(joined, _codes(tables, "price_list", "_l_"), "_l_", F.col("RefSkCeny"))
     return joined.select(
-        "db", "IDS", "EAN", "Nazev", "sklad_zkratka", "sklad_nazev", "typ_ceny",
+        "db", "IDS", "EAN", "Nazev", *_warehouse(), F.col("_l_IDS").alias("typ_ceny"),
         F.col("ProdejC").alias("prodejni_cena"), F.col("Rabat").alias("rabat"),
     )
 
 
 def stock_attributes_frame(tables: SourceTables, dbs: Databases = CURRENT_DB) -> DataFrame:
     cards = _cards_with_warehouse(tables, dbs)
-    codes = tables.table("code_lists")
-    for out, ref in ATTRIBUTE_ROLES:
-        cards = join_lookup(cards, codes, "attribute", F.col(ref), **{out: "SText"})
+    for i, (_, ref) in enumerate(ATTRIBUTE_ROLES):
+        prefix = f"_v{i}_"
+        cards = lookup(cards, _codes(tables, "attribute", prefix), prefix, F.col(ref))
     return cards.select(
-        "db", "IDS", "EAN", "Nazev", "StavZ", "MinLim", "sklad_zkratka", "sklad_nazev",
-        *[out for out, _ in ATTRIBUTE_ROLES],
+        "db", "IDS", "EAN", "Nazev", "StavZ", "MinLim", *_warehouse(),
+        *[F.col(f"_v{i}_SText").alias(out) for i, (out, _) in enumerate(ATTRIBUTE_ROLES)],
         F.col("VPrViditelnostBI").alias("viditelnost_bi"), "VNakup",
     )
 
 
 def stock_lots_frame(tables: SourceTables, dbs: Databases = CURRENT_DB) -> DataFrame:
     cards = _cards_with_warehouse(tables, dbs)
-    lots = filter_live_lots(tables.scoped("card_lots", dbs)).select(
+    lot_cond = _and(database_predicate(dbs, "db"), (F.col("StavVC") != 0) & F.col("DatExp").isNotNull())
+    lots = tables.table("card_lots").where(lot_cond).select(
         F.col("db").alias("l_db"), F.col("RefAg").alias("l_RefAg"), "VCislo", "DatExp", "StavVC", "StavOdlozVC"
     )
     joined = cards.join(lots, (F.col("db") == F.col("l_db")) & (F.col("ID") == F.col("l_RefAg")), "inner")
     return joined.select(
-        "db", "IDS", "EAN", "Nazev", "sklad_zkratka", "sklad_nazev",
+        "db", "IDS", "EAN", "Nazev", *_warehouse(),
         F.col("VCislo").alias("sarze"),
         truncate_to_date("DatExp").alias("datum_expirace"),
         F.col("StavVC").alias("stav_vc"),

@@ -8,8 +8,8 @@ invoice key) never lands whole in one task:
   counts per ``db`` instead of running one job per (database, extract).
 * ``dangling_reference_report`` first counts rows per referenced value,
   then joins the distinct values, not the rows, against the referenced keys.
-* ``key_collision_report`` compares the ``min`` and ``max`` of each key's
-  row struct instead of collecting the rows of a key.
+* ``key_collision_report`` compares the smallest and largest row
+  fingerprint of each key instead of collecting the rows of a key.
 """
 
 from __future__ import annotations
@@ -172,12 +172,18 @@ def key_collision_report(
     parts = []
     for family in DOCUMENT_FAMILIES:
         rows = conform_schema(EXTRACTS[family.name].build(tables, list(dbs), as_of, days_back), keep=("db",))
-        payload = F.struct(*[F.col(c) for c in rows.columns if c not in ("db", "ID")])
+        values = [F.col(c) for c in rows.columns if c not in ("db", "ID")]
+        # Two independent 64-bit row fingerprints; the NULL flags keep
+        # (NULL, 'a') apart from ('a', NULL).  Fixed-width values keep the
+        # aggregation hash-based and combinable map-side.
+        flags = [v.isNull() for v in values]
+        fp1 = F.xxhash64(*values, *flags)
+        fp2 = F.xxhash64(*flags, *values, F.lit("second"))
         per_key = rows.groupBy("ID").agg(
             F.array_sort(F.collect_set("db")).alias("databases"),
             F.max(F.array_position(order, F.col("db"))).alias("_rank"),
-            F.min(payload).alias("_lo"),
-            F.max(payload).alias("_hi"),
+            F.min(fp1).alias("_lo1"), F.max(fp1).alias("_hi1"),
+            F.min(fp2).alias("_lo2"), F.max(fp2).alias("_hi2"),
         )
         parts.append(
             per_key.where(F.size("databases") >= 2).select(
@@ -185,7 +191,7 @@ def key_collision_report(
                 "ID",
                 "databases",
                 F.element_at(order, F.col("_rank").cast("int")).alias("winner"),
-                (~(F.col("_lo").eqNullSafe(F.col("_hi")))).alias("differs"),
+                ((F.col("_lo1") != F.col("_hi1")) | (F.col("_lo2") != F.col("_hi2"))).alias("differs"),
             )
         )
     return _union_all(parts)

@@ -49,9 +49,16 @@ from ledgerlift.sources.tables import namespace_scan as _namespace_scan
 DOCUMENT_TABLES = tuple(f.name for f in DOCUMENT_FAMILIES)
 
 
+_SOURCES: dict[tuple[int, str], SourceTables] = {}
+
+
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
+    """Source tables of a folder, opened once per session so files are listed once per process."""
     apply_session_conf(spark)
-    return SourceTables.from_parquet(spark, source_dir)
+    key = (id(spark), source_dir)
+    if key not in _SOURCES:
+        _SOURCES[key] = SourceTables.from_parquet(spark, source_dir)
+    return _SOURCES[key]
 
 
 # ------------------------------------------------------------- extracts --

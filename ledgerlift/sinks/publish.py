@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.operators.dedupe import dedupe_by_key
 from ledgerlift.operators.merge import check_no_new_columns, schema_drift, upsert
 from ledgerlift.sinks.store import TableStore
 
@@ -37,8 +38,12 @@ def sink_replace(store: TableStore, name: str, staged: DataFrame) -> str:
 
 
 def sink_append(store: TableStore, name: str, staged: DataFrame) -> str:
-    """Append every staged row, matching columns by name; never truncate or dedup."""
-    store.bootstrap(name, staged.schema)
+    """Append every staged row, matching columns by name; never truncate or dedup.
+
+    A missing target is created from the staged rows, with their schema.
+    """
+    if not store.exists(name):
+        return store.publish(name, staged)
     target = store.read(name)
     check_no_new_columns(staged, target)
     return store.publish_append(name, align_to(staged, target))
@@ -53,22 +58,31 @@ def align_to(staged: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def sink_upsert(
-    store: TableStore, name: str, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = ()
+    store: TableStore, name: str, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = (),
+    deduplicated: bool = False,
 ) -> str:
-    """Upsert staged rows by ``key``: overwrite matches, insert the rest, never delete."""
-    store.bootstrap(name, staged.schema)
+    """Upsert staged rows by ``key``: overwrite matches, insert the rest, never delete.
+
+    A missing target is created with the staging schema; upserting into an
+    empty target leaves the deduplicated staged rows, so that case writes
+    them directly.  ``deduplicated`` says the caller already reduced the
+    staged rows to one per key.
+    """
+    if not store.exists(name):
+        rows = staged if deduplicated else dedupe_by_key(staged, key, order)
+        return store.publish(name, rows)
     target = store.read(name)
-    return store.publish(name, upsert(target, staged, key, order))
+    return store.publish(name, upsert(target, staged, key, order, deduplicated))
 
 
 def publish(
     store: TableStore, name: str, staged: DataFrame, mode: str, key: str | None = None,
-    order: Sequence[tuple[str, str]] = (),
+    order: Sequence[tuple[str, str]] = (), deduplicated: bool = False,
 ) -> str:
     """Publish by mode: ``incremental`` upserts by key, ``full`` replaces, ``append`` appends."""
     validate_mode(mode, key)
     if mode == "incremental":
-        return sink_upsert(store, name, staged, key, order)
+        return sink_upsert(store, name, staged, key, order, deduplicated)
     if mode == "full":
         return sink_replace(store, name, staged)
     return sink_append(store, name, staged)

@@ -61,6 +61,12 @@ class SourceTables:
             self._cache[name] = self._loader(name)
         return self._cache[name]
 
+    def memo(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived frame built once per source (dimension frames reused by several joins)."""
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
     def scoped(self, name: str, dbs: str | Iterable[str] | None) -> DataFrame:
         """The table restricted to one database, several, or all (``None``)."""
         return restrict_to_databases(self.table(name), dbs)
