@@ -5,7 +5,7 @@ import pytest
 from ledgerlift import runbook
 from ledgerlift.sql import available, load
 
-from conftest import assert_same_rows, duck
+from comparison import assert_same_rows, duck
 
 NAMES = [n for n in available() if hasattr(runbook, n)]
 

@@ -15,7 +15,7 @@ from ledgerlift.sinks.store import TableStore
 from ledgerlift.sources.tables import SourceTables
 from ledgerlift.streaming import run_status, upsert_stream
 
-from conftest import rows_of_spark
+from comparison import rows_of_spark
 
 
 def _write_one_file(df, path):
