@@ -11,10 +11,10 @@ and returns one outcome row per (database, table).
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,6 +202,7 @@ def sync_dataset(
     only: Sequence[str] | None = None,
     as_of: dt.datetime = DEFAULT_AS_OF,
     fail_on: set[tuple[str, str]] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Load the chosen tables from the chosen databases for one tenant.
 
@@ -211,7 +212,8 @@ def sync_dataset(
     pair-by-pair loading would.  The first failing pair stops the tenant:
     it is reported ``failed``, later pairs ``skipped``, and the pairs
     staged before it are still published.  ``fail_on`` names pairs to fail
-    on purpose (for restart drills).
+    on purpose (for restart drills).  Up to ``parallelism`` pairs are staged,
+    and tables published, as concurrent Spark jobs.
     """
     jobs = [j for j in config.jobs if only is None or j.table in only]
     for job in jobs:
@@ -224,43 +226,64 @@ def sync_dataset(
     started = time.monotonic()
     log.info("=" * 70)
     log.info(M.START.format(tenant=config.tenant, backfill=backfill))
+    pairs = [(db, job) for db in dbs for job in jobs]
+
+    def stage_pair(db: str, job: TableJob) -> Staged:
+        mode, _ = job.resolved()
+        days = config.backfill_days_back if backfill else (job.days_back or config.days_back)
+        log.info(M.ATTEMPT.format(tenant=config.tenant, db=db, table=job.table, mode=mode,
+                                  backfill=backfill, days_back=days))
+        if fail_on and (db, job.table) in fail_on:
+            raise RuntimeError("stopped on request")
+        return store.stage(job.table, conformed_extract(tables, job.table, db, as_of, days))
+
+    # Pairs are independent Spark jobs, so they are submitted concurrently;
+    # outcomes are still judged in processing order below.
     report: list[tuple] = []
     staged: dict[str, list[tuple[str, Staged]]] = {j.table: [] for j in jobs}
     failure: str | None = None
-    with contextlib.ExitStack() as stack:
-        for db in dbs:
-            for job in jobs:
-                mode, key = job.resolved()
-                shown = "append" if backfill and mode == "full" else mode
-                if failure is not None:
-                    report.append((len(report) + 1, db, job.table, shown, None, "skipped"))
-                    continue
-                days = config.backfill_days_back if backfill else (job.days_back or config.days_back)
-                log.info(M.ATTEMPT.format(tenant=config.tenant, db=db, table=job.table, mode=mode,
-                                          backfill=backfill, days_back=days))
-                try:
-                    if fail_on and (db, job.table) in fail_on:
-                        raise RuntimeError("stopped on request")
-                    rows = conformed_extract(tables, job.table, db, as_of, days)
-                    s = stack.enter_context(store.staging(job.table, rows))
-                    staged[job.table].append((db, s))
-                    log.info(M.LOADED.format(tenant=config.tenant, db=db, table=job.table, rows=s.rows, mode=shown))
-                    report.append((len(report) + 1, db, job.table, shown, s.rows, "ok"))
-                except Exception as exc:  # a failing pair stops the tenant, as documented
-                    failure = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-                    log.error(M.TABLE_ERROR.format(tenant=config.tenant, db=db, table=job.table, error=failure))
-                    report.append((len(report) + 1, db, job.table, shown, None, "failed"))
-        for job in jobs:
-            pairs = staged[job.table]
-            if not pairs:
-                continue
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pairs)))) as pool:
+        futures = [pool.submit(stage_pair, db, job) for db, job in pairs]
+        outcomes = []
+        for future in futures:
+            try:
+                outcomes.append((future.result(), None))
+            except Exception as exc:  # judged below, in order
+                outcomes.append((None, exc))
+    try:
+        for (db, job), (s, exc) in zip(pairs, outcomes):
+            mode, _ = job.resolved()
+            shown = "append" if backfill and mode == "full" else mode
+            if failure is not None:
+                if s is not None:
+                    store.drop_staging(s)
+                report.append((len(report) + 1, db, job.table, shown, None, "skipped"))
+            elif exc is not None:
+                failure = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+                log.error(M.TABLE_ERROR.format(tenant=config.tenant, db=db, table=job.table, error=failure))
+                report.append((len(report) + 1, db, job.table, shown, None, "failed"))
+            else:
+                staged[job.table].append((db, s))
+                log.info(M.LOADED.format(tenant=config.tenant, db=db, table=job.table, rows=s.rows, mode=shown))
+                report.append((len(report) + 1, db, job.table, shown, s.rows, "ok"))
+
+        def publish_table(job: TableJob) -> None:
+            done = staged[job.table]
             mode, key = job.resolved()
-            frames = [s.frame.withColumn("db", F.lit(db)) for db, s in pairs]
+            frames = [s.frame.withColumn("db", F.lit(db)) for db, s in done]
             union = frames[0]
             for f in frames[1:]:
                 union = union.unionByName(f)
             publish_mode = "append" if backfill and mode == "full" else mode
-            _publish_staged(store, job.table, union, publish_mode, key, [db for db, _ in pairs])
+            _publish_staged(store, job.table, union, publish_mode, key, [db for db, _ in done])
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+            for future in [pool.submit(publish_table, j) for j in jobs if staged[j.table]]:
+                future.result()
+    finally:
+        for done in staged.values():
+            for _, s in done:
+                store.drop_staging(s)
     seconds = time.monotonic() - started
     if failure is None:
         log.info(M.SUCCESS.format(tenant=config.tenant, seconds=seconds))

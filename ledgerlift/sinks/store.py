@@ -121,16 +121,16 @@ class TableStore:
         return True
 
     # ----------------------------------------------------------- staging --
-    @contextlib.contextmanager
-    def staging(
+    def stage(
         self, name: str, df: DataFrame, count_by: str | None = None, metrics: dict | None = None
-    ) -> Iterator[Staged]:
-        """Write ``df`` to a fresh staging table and yield it; always drop it afterwards.
+    ) -> Staged:
+        """Write ``df`` to a fresh staging table; the caller drops it with ``drop_staging``.
 
         The row count is observed during the write itself (no second pass);
         ``count_by`` adds per-value counts of one low-cardinality column (the
         source database), aggregated from the staged files; ``metrics`` adds
-        named aggregate columns observed during the same write.
+        named aggregate columns observed during the same write.  A failed
+        write removes its partial folder before raising.
         """
         stage_name = f"{name.replace('.', '_')}_temp_{int(time.time())}_{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/_staging/{stage_name}"
@@ -139,11 +139,26 @@ class TableStore:
             extra = [c.alias(n) for n, c in (metrics or {}).items()]
             df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).write.mode("errorifexists").parquet(path)
             observed = obs.get
-            rows = int(observed["rows"])
             frame = self.spark.read.parquet(path)
             counts = {}
             if count_by is not None:
                 counts = {r[0]: r[1] for r in frame.groupBy(count_by).count().collect()}
-            yield Staged(stage_name, path, frame, rows, counts, {n: observed[n] for n in (metrics or {})})
-        finally:
+            return Staged(stage_name, path, frame, int(observed["rows"]), counts,
+                          {n: observed[n] for n in (metrics or {})})
+        except BaseException:
             fs.delete(self.spark, path)
+            raise
+
+    def drop_staging(self, staged: Staged) -> None:
+        fs.delete(self.spark, staged.path)
+
+    @contextlib.contextmanager
+    def staging(
+        self, name: str, df: DataFrame, count_by: str | None = None, metrics: dict | None = None
+    ) -> Iterator[Staged]:
+        """``stage`` as a context manager: the staging table is always dropped afterwards."""
+        staged = self.stage(name, df, count_by, metrics)
+        try:
+            yield staged
+        finally:
+            self.drop_staging(staged)
