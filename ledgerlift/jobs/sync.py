@@ -238,7 +238,7 @@ def sync_dataset(
         return store.stage(job.table, conformed_extract(tables, job.table, db, as_of, days))
 
     # Pairs are independent Spark jobs, so they are submitted concurrently;
-    # outcomes are still judged in processing order below.
+    # outcomes are still decided in processing order below.
     report: list[tuple] = []
     staged: dict[str, list[tuple[str, Staged]]] = {j.table: [] for j in jobs}
     failure: str | None = None
@@ -248,7 +248,7 @@ def sync_dataset(
         for future in futures:
             try:
                 outcomes.append((future.result(), None))
-            except Exception as exc:  # judged below, in order
+            except Exception as exc:  # decided below, in order
                 outcomes.append((None, exc))
     try:
         for (db, job), (s, exc) in zip(pairs, outcomes):
