@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.llm import byte_bpe, exact_dedup, host_reputation, html_text, language_id, line_cleaning, secret_scan
+from ledgerlift.llm import byte_bpe, exact_dedup, host_reputation, html_text, language_id, line_cleaning, packing, repeated_passages, secret_scan, simhash
 from ledgerlift.settings import source_path
 
 URL_RULES = (
@@ -100,3 +100,19 @@ def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     middle = ((ids["a"] or 0) + (ids["b"] or 0)) // 2
     return exact_dedup.mark_copies(docs, F.col("doc_id") > middle).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that start earlier."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs, digest=True)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
+    """Every piece of every document in training sequences of 1024 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), _ranks(ranks_path))

@@ -26,7 +26,7 @@ from ledgerlift.llm.common import with_fields
 
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-LEVEL = 3
+LEVEL = 9
 
 
 def letters(text: str | None) -> str:
@@ -79,7 +79,7 @@ class Classifier:
         return sizes[0][1], 1.0 if len(sizes) == 1 else 1 - sizes[0][0] / sizes[1][0]
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", margin: float = 0.01) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", margin: float = 0.002) -> DataFrame:
     """Add ``lang_pred``, ``score`` (the lead) and ``accepted`` to every row.
 
     ``accepted`` is false for unknown texts and for leads under ``margin``.
