@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 import uuid
 
@@ -47,22 +48,14 @@ def apply_session_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be set by the deployment (a path every executor
-    can reach).  Only a local-mode session without the setting gets a fresh
-    private folder, so single-machine runs and tests work unchanged.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder that the session names in ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; start the session with a folder that all executors share")
+        # One machine runs everything, so a private folder of it is shared enough.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlift-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="ledgerlift-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
