@@ -66,7 +66,7 @@ def word_values(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     values = np.empty(len(starts), np.uint64)
-    at, step = 0, 1 << 20  # words at a time, to hold little more than the text
+    at, step = 0, 1 << 17  # words at a time, to hold little more than the text
     while at < len(starts):
         to = min(len(starts), at + step)
         a, b = starts[at], ends[to - 1]
