@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -50,9 +51,10 @@ class Vocabulary:
         self.tokens = {i: t for t, i in ranks.items()}
         lengths: dict[bytes, set[int]] = {}
         for t in ranks:
-            lengths.setdefault(t[-2:], set()).add(len(t))
-        # Token lengths by the last two bytes, longest first; a single byte is always one.
-        self.lengths = {end: [*sorted(ns - {1}, reverse=True), 1] for end, ns in lengths.items()}
+            if len(t) > 2:
+                lengths.setdefault(t[-3:], {1, 2}).add(len(t))
+        # Token lengths by the last three bytes, longest first; other ends only have tokens of one or two bytes.
+        self.lengths = {end: sorted(ns, reverse=True) for end, ns in lengths.items()}
         self.longest = max(map(len, ranks))
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
@@ -105,27 +107,34 @@ class PrefixTable:
         self.last: list[bytes] = [b""]
         self.append(data)
 
-    def _last(self, end: int) -> bytes:
+    def _extend(self, start: int, stop: int) -> None:
+        """Compute the entries of the prefixes that end from ``start`` to before ``stop``."""
         v, data, last = self.vocabulary, self.data, self.last
-        for n in v.lengths.get(data[max(0, end - 2):end], (1,)):
-            if n <= end and (token := data[end - n:end]) in v.ranks:
-                if n == end:
-                    return token
-                pair = last[end - n], token
-                fits = v.pairs.get(pair)
-                if fits is None:
-                    if len(v.pairs) >= REMEMBERED:
-                        v.pairs.clear()
-                    fits = v.pairs[pair] = v.follows(*pair)
-                if fits:
-                    return token
-        raise ValueError("the vocabulary lacks a single byte")
+        ranks, lengths, pairs = v.ranks, v.lengths, v.pairs
+        for end in range(start, stop):
+            for n in lengths.get(data[end - 3:end] if end > 2 else None, (2, 1)):
+                if n > end:
+                    continue
+                token = data[end - n:end]
+                if token in ranks:
+                    if n == end:
+                        break
+                    pair = last[end - n], token
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        if len(pairs) >= REMEMBERED:
+                            pairs.clear()
+                        fits = pairs[pair] = v.follows(*pair)
+                    if fits:
+                        break
+            else:
+                raise ValueError("the vocabulary lacks a single byte")
+            last.append(token)
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; entries of earlier prefixes stay as they are."""
         start, self.data = len(self.data), self.data + more
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last(end))
+        self._extend(start + 1, len(self.data) + 1)
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of the bytes from start to end; returns how many entries were computed."""
@@ -134,7 +143,7 @@ class PrefixTable:
         del self.last[start + 1:]
         same = 0
         for at in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last(at))
+            self._extend(at, at + 1)
             old = at - start - len(new) - 1
             same = same + 1 if old >= 0 and rest[old] == self.last[-1] else 0
             if same >= self.vocabulary.longest:
@@ -158,10 +167,16 @@ class Encoder:
         self._known: dict[str, bytes] = {}
 
     def _encode(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pattern.findall(chunk):
-            ids += PrefixTable(self.vocabulary, piece.encode("utf-8", "replace")).ids()
-        return np.array(ids, "<u4").tobytes()
+        pieces, ids = self.pattern.findall(chunk), []
+        for piece in pieces:
+            if len(pieces) > 1 and piece in self._known:
+                ids.append(self._known[piece])
+                continue
+            found = PrefixTable(self.vocabulary, piece.encode("utf-8", "replace")).ids()
+            ids.append(struct.pack(f"<{len(found)}I", *found))
+            if len(pieces) > 1:
+                self._known[piece] = ids[-1]
+        return b"".join(ids)
 
     def __call__(self, text: str) -> np.ndarray:
         known = self._known
