@@ -73,16 +73,20 @@ def _plain_double_text(c: Column) -> Column:
 def _scientific_double_text(c: Column) -> Column:
     """Mantissa and exponent in the form ``1e-05`` / ``1.25e+16``, from the JVM's digits.
 
-    The JVM prints a double as ``d.dddE<exp>`` with digits that read back to
-    the same value; the mantissa loses a trailing ``.0`` and the exponent
-    gets a sign and at least two digits.  On Java 17 the digits are the
-    shortest for nearly all values; a few print one digit longer (still
-    reading back to the same double).
+    The shortest of 15, 16 and 17 significant digits that reads back to the
+    same value is taken, since the JVM's own text is sometimes a digit longer.
+    The mantissa loses trailing zeros and the exponent gets a sign and at
+    least two digits.
     """
     text = c.cast("string")
-    mantissa = F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
-    exponent = F.regexp_extract(text, r"E(-?)([0-9]+)$", 2)
-    sign = F.when(F.regexp_extract(text, r"E(-?)[0-9]+$", 1) == "-", F.lit("-")).otherwise(F.lit("+"))
+    for digits in (17, 16, 15):
+        shorter = F.upper(F.format_string(f"%.{digits - 1}e", c))
+        text = F.when(shorter.try_cast("double") == c, shorter).otherwise(text)
+    mantissa = F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9.]+)E", 1), r"\.?0+$", "")
+    mantissa = F.when(F.regexp_extract(text, r"^(-?[0-9.]+)E", 1).contains("."), mantissa).otherwise(
+        F.regexp_extract(text, r"^(-?[0-9.]+)E", 1))
+    exponent = F.regexp_extract(text, r"E([-+]?)0*([0-9]+)$", 2)
+    sign = F.when(F.regexp_extract(text, r"E([-+]?)[0-9]+$", 1) == "-", F.lit("-")).otherwise(F.lit("+"))
     padded = F.when(F.length(exponent) < 2, F.lpad(exponent, 2, "0")).otherwise(exponent)
     return F.concat(mantissa, F.lit("e"), sign, padded)
 

@@ -11,9 +11,12 @@ and returns one outcome row per (database, table).
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import functools
+import threading
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,9 +29,10 @@ from ledgerlift.jobs.state import SyncState
 from ledgerlift.operators.conform import conform_schema
 from ledgerlift.operators.dedupe import dedupe_by_key
 from ledgerlift.plans.extracts import EXTRACTS
-from ledgerlift.settings import BACKFILL_DAYS_BACK, CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF, HISTORY_DBS
+from ledgerlift.settings import BACKFILL_DAYS_BACK, CURRENT_DB, DAYS_BACK, HISTORY_DBS
 from ledgerlift.sinks.publish import publish, validate_mode
 from ledgerlift.sinks.store import Staged, TableStore
+from ledgerlift.sources.sql_extract import run_sql_extract_file, target_name
 from ledgerlift.sources.tables import SourceTables
 
 log = M.loader_logger()
@@ -73,6 +77,24 @@ class SyncConfig:
         return dbs
 
 
+def _now_if_none(as_of: dt.datetime | None) -> dt.datetime:
+    return dt.datetime.now() if as_of is None else as_of
+
+
+def _reason(error: Exception) -> str:
+    """The first line of an error's text, for the log and the report."""
+    return str(error).splitlines()[0] if str(error) else type(error).__name__
+
+
+@contextlib.contextmanager
+def _errors_logged(tenant: str, db: str, table: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        log.error(M.TABLE_ERROR.format(tenant=tenant, db=db, table=table, error=_reason(error)))
+        raise
+
+
 def conformed_extract(
     tables: SourceTables, table: str, dbs, as_of: dt.datetime, days_back: int | None,
     since: dt.date | None = None,
@@ -118,7 +140,7 @@ def sync_table(
     tables: SourceTables,
     table: str,
     db: str = CURRENT_DB,
-    as_of: dt.datetime = DEFAULT_AS_OF,
+    as_of: dt.datetime | None = None,
     days_back: int = DAYS_BACK,
     mode: str | None = None,
     key: str | None = None,
@@ -132,6 +154,7 @@ def sync_table(
     With ``from_mark`` as well, a stored watermark replaces the look-back
     window: documents dated on or after the mark are read.
     """
+    as_of = _now_if_none(as_of)
     mode, key = TableJob(table, mode, key).resolved()
     validate_mode(mode, key)
     mark = state.mark(table) if (state is not None and from_mark) else None
@@ -141,21 +164,52 @@ def sync_table(
     else:
         rows = conformed_extract(tables, table, db, as_of, None, since=mark)
     metrics = {"max_datum": F.max("Datum")} if "Datum" in rows.columns else {}
-    with store.staging(table, rows, metrics=metrics) as staged:
-        log.info(M.LOADED.format(tenant=tenant, db=db, table=table, rows=staged.rows, mode=mode))
+    with _errors_logged(tenant, db, table), store.staging(table, rows, metrics=metrics) as staged:
         _publish_staged(store, table, staged.frame, mode, key, [db])
+        log.info(M.LOADED.format(tenant=tenant, db=db, table=table, rows=staged.rows, mode=mode))
         if state is not None:
             newest = staged.metrics.get("max_datum")
             state.record(table, as_of, newest.date() if newest is not None else None, staged.rows, mode)
         return staged.rows
 
 
+def sync_sql_file(
+    store: TableStore,
+    tables: SourceTables,
+    path: str,
+    mode: str,
+    key: str | None = None,
+    db: str = CURRENT_DB,
+    as_of: dt.datetime | None = None,
+    days_back: int = DAYS_BACK,
+    tenant: str = "default",
+) -> tuple[str, int]:
+    """Run a user's SQL file and publish its rows like a built-in extract's.
+
+    The file name names the target.  A key column that the result lacks is
+    rejected before anything is written.  Returns the target and the staged
+    row count.
+    """
+    validate_mode(mode, key)
+    table = target_name(path)
+    log.info(M.ATTEMPT.format(tenant=tenant, db=db, table=table, mode=mode, backfill=False, days_back=days_back))
+    with _errors_logged(tenant, db, table):
+        _, rows = run_sql_extract_file(tables, path, db, _now_if_none(as_of), days_back)
+        rows = conform_schema(rows)
+        if key is not None and key not in rows.columns:
+            raise ValueError(f"{table} has no column {key!r} to publish by")
+        with store.staging(table, rows) as staged:
+            publish(store, table, staged.frame, mode, key)
+            log.info(M.LOADED.format(tenant=tenant, db=db, table=table, rows=staged.rows, mode=mode))
+            return table, staged.rows
+
+
 def backfill_table(
     store: TableStore,
     tables: SourceTables,
     table: str,
     dbs: Sequence[str],
-    as_of: dt.datetime = DEFAULT_AS_OF,
+    as_of: dt.datetime | None = None,
     days_back: int = BACKFILL_DAYS_BACK,
     mode: str | None = None,
     key: str | None = None,
@@ -166,17 +220,18 @@ def backfill_table(
     ``incremental`` tables end with one row per key from the latest database
     holding it; ``full`` tables get every database's rows appended.
     """
+    as_of = _now_if_none(as_of)
     mode, key = TableJob(table, mode, key).resolved()
     validate_mode(mode, key)
     shown = "append" if mode == "full" else mode
     for db in dbs:
         log.info(M.ATTEMPT.format(tenant=tenant, db=db, table=table, mode=mode, backfill=True, days_back=days_back))
     rows = conformed_extract(tables, table, list(dbs), as_of, days_back)
-    with store.staging(table, rows, count_by="db") as staged:
+    with _errors_logged(tenant, dbs[-1], table), store.staging(table, rows, count_by="db") as staged:
         counts = {db: int(staged.counts.get(db, 0)) for db in dbs}
+        _publish_staged(store, table, staged.frame, "append" if mode == "full" else mode, key, list(dbs))
         for db in dbs:
             log.info(M.LOADED.format(tenant=tenant, db=db, table=table, rows=counts[db], mode=shown))
-        _publish_staged(store, table, staged.frame, "append" if mode == "full" else mode, key, list(dbs))
         return counts
 
 
@@ -200,21 +255,22 @@ def sync_dataset(
     backfill: bool = False,
     database: str | None = None,
     only: Sequence[str] | None = None,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    fail_on: set[tuple[str, str]] | None = None,
+    as_of: dt.datetime | None = None,
     parallelism: int = 4,
 ) -> DataFrame:
     """Load the chosen tables from the chosen databases for one tenant.
 
     Databases are the outer loop (history in order, then current, during a
-    backfill).  Every pair is staged in that order; each table is then
-    published once from its staged pairs, which leaves every target as
-    pair-by-pair loading would.  The first failing pair stops the tenant:
-    it is reported ``failed``, later pairs ``skipped``, and the pairs
-    staged before it are still published.  ``fail_on`` names pairs to fail
-    on purpose (for restart drills).  Up to ``parallelism`` pairs are staged,
-    and tables published, as concurrent Spark jobs.
+    backfill).  Up to ``parallelism`` pairs are staged as concurrent Spark
+    jobs; each table is then published once from its staged pairs, in table
+    order, which leaves every target as pair-by-pair loading would.
+
+    The first pair that fails, in staging or in publishing, stops the tenant:
+    it is reported ``failed`` and logged, no new pair is begun, and what isn't
+    published is ``skipped``.  After a staging failure the pairs before it are
+    still published.  Targets published earlier stay.
     """
+    as_of = _now_if_none(as_of)
     jobs = [j for j in config.jobs if only is None or j.table in only]
     for job in jobs:
         validate_mode(*job.resolved())
@@ -228,62 +284,62 @@ def sync_dataset(
     log.info(M.START.format(tenant=config.tenant, backfill=backfill))
     pairs = [(db, job) for db in dbs for job in jobs]
 
-    def stage_pair(db: str, job: TableJob) -> Staged:
+    stopped = threading.Event()
+
+    def shown(job: TableJob) -> str:
         mode, _ = job.resolved()
-        days = config.backfill_days_back if backfill else (job.days_back or config.days_back)
-        log.info(M.ATTEMPT.format(tenant=config.tenant, db=db, table=job.table, mode=mode,
+        return "append" if backfill and mode == "full" else mode
+
+    def stage_pair(db: str, job: TableJob) -> Staged | Exception | None:
+        """The staged rows, the error, or nothing when an earlier failure stopped the run."""
+        if stopped.is_set():
+            return None
+        days = config.backfill_days_back if backfill else config.days_back if job.days_back is None else job.days_back
+        log.info(M.ATTEMPT.format(tenant=config.tenant, db=db, table=job.table, mode=job.resolved()[0],
                                   backfill=backfill, days_back=days))
-        if fail_on and (db, job.table) in fail_on:
-            raise RuntimeError("stopped on request")
-        return store.stage(job.table, conformed_extract(tables, job.table, db, as_of, days))
-
-    # Pairs are independent Spark jobs, so they are submitted concurrently;
-    # outcomes are still decided in processing order below.
-    report: list[tuple] = []
-    staged: dict[str, list[tuple[str, Staged]]] = {j.table: [] for j in jobs}
-    failure: str | None = None
+        try:
+            return store.stage(job.table, conformed_extract(tables, job.table, db, as_of, days))
+        except Exception as error:
+            stopped.set()
+            return error
+
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pairs)))) as pool:
-        futures = [pool.submit(stage_pair, db, job) for db, job in pairs]
-        outcomes = []
-        for future in futures:
-            try:
-                outcomes.append((future.result(), None))
-            except Exception as exc:  # decided below, in order
-                outcomes.append((None, exc))
+        outcomes = list(pool.map(lambda pair: stage_pair(*pair), pairs))
+    # The first error in order decides; what was staged after it isn't published.
+    stop = next((i for i, o in enumerate(outcomes) if isinstance(o, Exception)), len(pairs))
+    status = ["skipped"] * len(pairs)
+    failure: str | None = None
+
+    def failed(i: int, error: Exception) -> str:
+        db, job = pairs[i]
+        status[i] = "failed"
+        log.error(M.TABLE_ERROR.format(tenant=config.tenant, db=db, table=job.table, error=_reason(error)))
+        return _reason(error)
+
     try:
-        for (db, job), (s, exc) in zip(pairs, outcomes):
-            mode, _ = job.resolved()
-            shown = "append" if backfill and mode == "full" else mode
-            if failure is not None:
-                if s is not None:
-                    store.drop_staging(s)
-                report.append((len(report) + 1, db, job.table, shown, None, "skipped"))
-            elif exc is not None:
-                failure = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-                log.error(M.TABLE_ERROR.format(tenant=config.tenant, db=db, table=job.table, error=failure))
-                report.append((len(report) + 1, db, job.table, shown, None, "failed"))
-            else:
-                staged[job.table].append((db, s))
-                log.info(M.LOADED.format(tenant=config.tenant, db=db, table=job.table, rows=s.rows, mode=shown))
-                report.append((len(report) + 1, db, job.table, shown, s.rows, "ok"))
-
-        def publish_table(job: TableJob) -> None:
-            done = staged[job.table]
-            mode, key = job.resolved()
-            frames = [s.frame.withColumn("db", F.lit(db)) for db, s in done]
-            union = frames[0]
-            for f in frames[1:]:
-                union = union.unionByName(f)
-            publish_mode = "append" if backfill and mode == "full" else mode
-            _publish_staged(store, job.table, union, publish_mode, key, [db for db, _ in done])
-
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-            for future in [pool.submit(publish_table, j) for j in jobs if staged[j.table]]:
-                future.result()
+        for job in jobs:
+            mine = [i for i in range(stop) if pairs[i][1] is job]
+            if not mine:
+                continue
+            frames = [outcomes[i].frame.withColumn("db", F.lit(pairs[i][0])) for i in mine]
+            try:
+                _publish_staged(store, job.table, functools.reduce(DataFrame.unionByName, frames), shown(job),
+                                job.resolved()[1], [pairs[i][0] for i in mine])
+            except Exception as error:
+                failure = failed(mine[0], error)
+                break
+            for i in mine:
+                status[i] = "ok"
+                log.info(M.LOADED.format(tenant=config.tenant, db=pairs[i][0], table=job.table,
+                                         rows=outcomes[i].rows, mode=shown(job)))
+        if stop < len(pairs) and failure is None:
+            failure = failed(stop, outcomes[stop])
     finally:
-        for done in staged.values():
-            for _, s in done:
-                store.drop_staging(s)
+        for outcome in outcomes:
+            if isinstance(outcome, Staged):
+                store.drop_staging(outcome)
+    report = [(i + 1, db, job.table, shown(job), outcomes[i].rows if status[i] == "ok" else None, status[i])
+              for i, (db, job) in enumerate(pairs)]
     seconds = time.monotonic() - started
     if failure is None:
         log.info(M.SUCCESS.format(tenant=config.tenant, seconds=seconds))

@@ -3,7 +3,7 @@
 The survivor is the first row by the caller's ordering, then by every other
 column in table order, ascending, NULLs last.  All NULL keys form one group.
 
-The default plan is an aggregation, ``min(struct(sort keys..., row))`` per
+The default plan is an aggregation, ``min(struct(sort keys...))`` per
 key, because it combines map-side before the shuffle: a key that holds a
 third of all rows (all invoices without lines share one key) is reduced
 inside each map task instead of landing whole in one reducer.  Only a
@@ -61,15 +61,18 @@ def dedupe_by_key(
         if value is None:
             feasible = False
             break
-        encoded += [F.col(c).isNull().alias(f"n{i}"), value.alias(f"v{i}")]
+        encoded.append(F.col(c).isNull().alias(f"n{i}"))
+        if direction == "desc" and isinstance(types[c], (T.FloatType, T.DoubleType)):
+            # NaN is the largest value, also in descending order, where it comes first.
+            encoded.append((~F.isnan(c)).alias(f"f{i}"))
+        encoded.append(value.alias(f"v{i}"))
 
-    payload = [c for c in df.columns if c not in keys]
     if feasible:
-        best = F.min(F.struct(*encoded, F.struct(*[F.col(c) for c in payload]).alias("row"))).alias("_best")
-        agg = df.groupBy(*keys).agg(best)
-        return agg.select(*[F.col(k) for k in keys], *[F.col(f"_best.row.{c}").alias(c) for c in payload]).select(
-            *df.columns
-        )
+        # The sort values are the row itself; only reversed columns are carried along as they were.
+        kept = [F.col(c).alias(f"o{i}") for i, (c, d) in enumerate(sort_spec) if d == "desc"]
+        agg = df.groupBy(*keys).agg(F.min(F.struct(*encoded, *kept)).alias("_best") if encoded else F.count("*").alias("_best"))
+        values = [F.col(f"_best.{'o' if d == 'desc' else 'v'}{i}").alias(c) for i, (c, d) in enumerate(sort_spec)]
+        return agg.select(*[F.col(k) for k in keys], *values).select(*df.columns)
 
     window_order = [
         (F.col(c).asc_nulls_last() if d == "asc" else F.col(c).desc_nulls_last()) for c, d in sort_spec

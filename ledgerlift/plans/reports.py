@@ -196,3 +196,24 @@ def key_collision_report(
         )
     return _union_all(parts)
 
+
+def stock_value_by_warehouse(tables: SourceTables) -> DataFrame:
+    """Stock on hand at purchase price, one row per database and warehouse that has cards.
+
+    Cards whose warehouse is unset or unknown form one row per database.
+    Cards without a balance or a price add no value.
+    """
+    places = tables.table("code_lists").where("list = 'warehouse'").select(
+        "db", F.col("ID").alias("RefSklad"), F.col("IDS").alias("sklad_zkratka"), F.col("SText").alias("sklad_nazev"),
+        F.lit(True).alias("known"))
+    cards = tables.table("stock_cards").select("db", "RefSklad", "StavZ", "VNakup")
+    placed = cards.join(F.broadcast(places), ["db", "RefSklad"], "left").withColumn(
+        "RefSklad", F.when(F.col("known") & (F.col("RefSklad") != 0), F.col("RefSklad")))
+    named = [F.when(F.col("RefSklad").isNotNull(), F.col(c)).alias(c) for c in ("sklad_zkratka", "sklad_nazev")]
+    return placed.select("db", "RefSklad", *named, "StavZ", F.col("VNakup").cast("double").alias("VNakup")).groupBy(
+        "db", "RefSklad", "sklad_zkratka", "sklad_nazev"
+    ).agg(
+        F.count("*").alias("cards"),
+        F.sum(F.col("StavZ") * F.col("VNakup")).alias("stock_value"),
+        F.count_if((F.col("StavZ") != 0) & F.col("VNakup").isNull()).alias("unpriced_cards"),
+    )

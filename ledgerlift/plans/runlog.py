@@ -113,19 +113,6 @@ def run_partials(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine several partial rows of the same run (used by the streaming job)."""
-    return partials.groupBy("tenant", "run_line_no").agg(
-        F.max("run_start").alias("run_start"),
-        F.max("backfill").alias("backfill"),
-        F.max("end").alias("end"),
-        F.sum("tables").alias("tables"),
-        F.sum("loaded").alias("loaded"),
-        F.sum("rows_loaded").alias("rows_loaded"),
-        F.sum("errors").alias("errors"),
-    )
-
-
 def finalize_runs(partials: DataFrame) -> DataFrame:
     """Run summary rows in their published form."""
     return partials.select(

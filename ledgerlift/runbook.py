@@ -26,7 +26,7 @@ from ledgerlift.operators.joins import join_header_lines as _join_header_lines
 from ledgerlift.operators.joins import join_lookup as _join_lookup
 from ledgerlift.operators.joins import join_partners
 from ledgerlift.jobs.state import SyncState
-from ledgerlift.jobs.sync import SyncConfig, backfill_table, conformed_extract, sync_table
+from ledgerlift.jobs.sync import SyncConfig, backfill_table, conformed_extract, sync_sql_file, sync_table
 from ledgerlift.jobs.sync import sync_dataset as _sync_dataset
 from ledgerlift.operators.merge import upsert_stats as _upsert_stats
 from ledgerlift.plans.extracts import ATTRIBUTE_ROLES, DOCUMENT_FAMILIES, EXTRACTS, extract
@@ -43,22 +43,17 @@ from ledgerlift.sources.sql_extract import run_sql_extract_file
 from ledgerlift.sources.tables import SourceTables
 from ledgerlift.streaming import run_status as _run_status
 from ledgerlift.streaming import upsert_stream as _upsert_stream
+from ledgerlift.streaming.files import table_stream
 from ledgerlift.sources.tables import namespace_scan as _namespace_scan
 
 
 DOCUMENT_TABLES = tuple(f.name for f in DOCUMENT_FAMILIES)
 
 
-_SOURCES: dict[tuple[int, str], SourceTables] = {}
-
-
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
-    """Source tables of a folder, opened once per session so files are listed once per process."""
+    """Source tables of a folder as they are now: each call lists their files anew."""
     apply_session_conf(spark)
-    key = (id(spark), source_dir)
-    if key not in _SOURCES:
-        _SOURCES[key] = SourceTables.from_parquet(spark, source_dir)
-    return _SOURCES[key]
+    return SourceTables.from_parquet(spark, source_dir)
 
 
 # ------------------------------------------------------------- extracts --
@@ -573,7 +568,7 @@ def conversion_warning_counts(spark, source_dir) -> DataFrame:
 def stream_upsert_till_sale_lines(spark, source_dir, db=CURRENT_DB) -> DataFrame:
     """Till sale target kept current from a stream of saved headers; the target after the stream."""
     store = _store(spark, "stream_upsert_till_sale_lines")
-    stream = _upsert_stream.header_stream(spark, source_dir, "ph_heads")
+    stream = table_stream(spark, source_dir, "ph_heads")
     _upsert_stream.stream_upsert(spark, stream, _tables(spark, source_dir), store, f"{store.root}/_checkpoint",
                                  "till_sale_lines", db)
     return store.read("till_sale_lines")
@@ -583,13 +578,15 @@ def stream_run_status(spark, source_dir) -> DataFrame:
     """Run summaries maintained from the loader log read as a stream of lines."""
     apply_session_conf(spark)
     root = run_folder(spark, "stream_run_status")
-    stream = _run_status.log_stream(spark, source_dir)
+    stream = table_stream(spark, source_dir, "sync_log")
     return _run_status.stream_run_status(spark, stream, f"{root}/state", f"{root}/_checkpoint")
 
 
 # ------------------------------------------------------ user SQL extract --
 
-EXAMPLE_EXTRACT = str(resources.files("ledgerlift.sources").joinpath("examples/till_sale_lines.sql"))
+EXAMPLES = resources.files("ledgerlift.sources").joinpath("examples")
+EXAMPLE_EXTRACT = str(EXAMPLES.joinpath("till_takings.sql"))
+EXAMPLE_SYNC = str(EXAMPLES.joinpath("till_receipts.sql"))
 
 
 def sql_extract(spark, source_dir, path=EXAMPLE_EXTRACT, db=CURRENT_DB, as_of=DEFAULT_AS_OF,
@@ -597,3 +594,18 @@ def sql_extract(spark, source_dir, path=EXAMPLE_EXTRACT, db=CURRENT_DB, as_of=DE
     """A user's SQL extract file run over one database with its look-back window bound."""
     _, rows = run_sql_extract_file(_tables(spark, source_dir), path, db, X.as_timestamp_literal(as_of), days_back)
     return rows
+
+
+def sync_sql_extract(spark, source_dir, path=EXAMPLE_SYNC, key="ID", db=CURRENT_DB, as_of=DEFAULT_AS_OF,
+                     days_back=30) -> DataFrame:
+    """A user's SQL file published by key, as a daily run does; the second run changes nothing."""
+    store = _store(spark, "sync_sql_extract")
+    for _ in range(2):
+        name, _rows = sync_sql_file(store, _tables(spark, source_dir), path, "incremental", key, db,
+                                    X.as_timestamp_literal(as_of), days_back)
+    return store.read(name)
+
+
+def stock_value_by_warehouse(spark, source_dir) -> DataFrame:
+    """Stock on hand at purchase price per database and warehouse."""
+    return _reports.stock_value_by_warehouse(_tables(spark, source_dir))

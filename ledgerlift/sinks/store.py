@@ -87,8 +87,10 @@ class TableStore:
 
     # ----------------------------------------------------------- publish --
     def _new_snapshot(self, name: str, kind: str) -> str:
-        stamp = f"{time.time_ns() // 1000:020d}"
-        return f"{self.table_dir(name)}/{SNAPSHOT_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}.{kind}"
+        """The next folder in order: one number above the newest, so clocks don't matter."""
+        names = [n for n in fs.list_dirs(self.spark, self.table_dir(name)) if n.startswith(SNAPSHOT_PREFIX)]
+        newest = max((int(n[len(SNAPSHOT_PREFIX):].split("-")[0]) for n in names), default=0)
+        return f"{self.table_dir(name)}/{SNAPSHOT_PREFIX}{newest + 1:020d}-{uuid.uuid4().hex[:8]}.{kind}"
 
     def publish(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the target's complete next state and make it current.

@@ -1,148 +1,47 @@
-"""Run summaries maintained continuously while the loader log arrives as a stream of lines.
+"""Run summaries kept current while the loader log arrives as a stream of lines.
 
-State between micro-batches is the table of mergeable per-run partial
-statistics plus the highest line number seen.  Each micro-batch:
+Every micro-batch adds the loader's own lines to a table, one folder per
+epoch.  The summary is computed from that table by the batch analysis, which
+orders lines by number and ignores repeats.  So neither the order of the
+files, nor how lines are split into batches, nor a line shipped twice changes
+the result.
 
-1. drops lines at or below the high-water mark and repeats within the
-   batch (lines arrive in ``line_no`` order; a line shipped twice arrives
-   again later and is ignored);
-2. assigns the new lines to runs, carrying each tenant's latest known run
-   in as a synthetic START so lines continuing an open run join it;
-3. folds the new partial statistics into the stored ones and writes the
-   next state.
-
-State is written per epoch (``epoch=<id>``, overwritten when Structured
-Streaming replays that epoch after a failure) and the next epoch always
-starts from the newest complete earlier epoch, so replays and restarts
-neither lose nor double count lines.
+An epoch replayed after a failure overwrites its own folder, and a restart
+goes on from the stream's checkpoint, so no line is lost or counted twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlift.plans.runlog import START_PATTERN, assign_segments, finalize_runs, merge_partials, parse_lines, run_partials
-from ledgerlift.sinks import fs
+from ledgerlift.plans.runlog import parse_lines, run_log_summary
 
-PARTIALS_SCHEMA = T.StructType(
-    [
-        T.StructField("tenant", T.StringType()),
-        T.StructField("run_line_no", T.LongType()),
-        T.StructField("run_start", T.TimestampNTZType()),
-        T.StructField("backfill", T.BooleanType()),
-        T.StructField(
-            "end",
-            T.StructType(
-                [
-                    T.StructField("line_no", T.LongType()),
-                    T.StructField("ts", T.TimestampNTZType()),
-                    T.StructField("seconds", T.DoubleType()),
-                    T.StructField("status", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("tables", T.LongType()),
-        T.StructField("loaded", T.LongType()),
-        T.StructField("rows_loaded", T.LongType()),
-        T.StructField("errors", T.LongType()),
-    ]
-)
+LINES_SCHEMA = "line_no long, line string"
 
 
-class RunStatusState:
-    """Per-epoch state folders under ``root``: ``runs/epoch=<k>`` and ``progress/epoch=<k>``."""
+class LogLines:
+    """The tenants' log lines received so far, below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _epochs(self) -> list[int]:
-        done = fs.list_dirs(self.spark, f"{self.root}/progress")
-        return sorted(int(n.split("=", 1)[1]) for n in done if n.startswith("epoch=")
-                      and fs.exists(self.spark, f"{self.root}/progress/{n}/_SUCCESS"))
-
-    def latest_before(self, epoch: int) -> int | None:
-        earlier = [e for e in self._epochs() if e < epoch]
-        return earlier[-1] if earlier else None
-
-    def runs(self, epoch: int | None) -> DataFrame:
-        if epoch is None:
-            return self.spark.createDataFrame([], PARTIALS_SCHEMA)
-        return self.spark.read.schema(PARTIALS_SCHEMA).parquet(f"{self.root}/runs/epoch={epoch}")
-
-    def high_water_mark(self, epoch: int | None) -> int:
-        if epoch is None:
-            return -1
-        row = self.spark.read.parquet(f"{self.root}/progress/epoch={epoch}").first()
-        return int(row["max_line_no"])
-
-    def write(self, epoch: int, runs: DataFrame, max_line_no: int) -> None:
-        runs.write.mode("overwrite").parquet(f"{self.root}/runs/epoch={epoch}")
-        self.spark.createDataFrame([(max_line_no,)], "max_line_no long").write.mode("overwrite").parquet(
-            f"{self.root}/progress/epoch={epoch}"
-        )
-
-    def summary(self) -> DataFrame:
-        epochs = self._epochs()
-        return finalize_runs(self.runs(epochs[-1] if epochs else None))
-
-
-def fold_batch(previous: DataFrame, batch: DataFrame, high_water_mark: int) -> tuple[DataFrame, DataFrame]:
-    """``(next partials, new lines)`` after folding one batch of raw log lines into ``previous``."""
-    fresh = batch.where(F.col("line_no") > high_water_mark)
-    lines = parse_lines(fresh).where(F.col("tenant").isNotNull()).withColumn("_synthetic", F.lit(False))
-    # Each tenant's latest known run, as a START marker the new lines can attach to.
-    open_runs = previous.groupBy("tenant").agg(F.max("run_line_no").alias("line_no"))
-    carried = open_runs.select(
-        F.col("line_no"),
-        F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.lit(None).cast("string").alias("logger"),
-        F.lit(None).cast("string").alias("level"),
-        F.lit(None).cast("string").alias("message"),
-        "tenant",
-        F.lit("START (carried)").alias("body"),
-        F.lit(True).alias("_synthetic"),
-    )
-    marked = assign_segments(
-        lines.unionByName(carried), "tenant", "line_no",
-        F.col("_synthetic") | F.col("body").rlike(START_PATTERN), out="run_line_no",
-    )
-    new_lines = marked.where(~F.col("_synthetic") & F.col("run_line_no").isNotNull()).drop("_synthetic")
-    partials = run_partials(new_lines)
-    merged = merge_partials(previous.unionByName(partials.select(*PARTIALS_SCHEMA.names)))
-    return merged.select(*[F.col(f.name).cast(f.dataType) for f in PARTIALS_SCHEMA.fields]), fresh
-
-
-def run_status_batch(state: RunStatusState):
-    """The ``foreachBatch`` function for the log stream."""
+    def add(self, batch: DataFrame, epoch_id: int) -> None:
+        """Store one micro-batch; lines that belong to no tenant can't affect a run."""
+        known = parse_lines(batch).where(F.col("tenant").isNotNull()).select("line_no").distinct()
+        lines = batch.select("line_no", "line").join(known, "line_no", "left_semi")
+        lines.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id}")
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        before = state.latest_before(epoch_id)
-        hwm = state.high_water_mark(before)
-        merged, fresh = fold_batch(state.runs(before), batch, hwm)
-        top = fresh.agg(F.max("line_no")).first()[0]
-        state.write(epoch_id, merged, max(hwm, int(top)) if top is not None else hwm)
-
-    return apply
-
-
-def log_stream(spark: SparkSession, folder: str, table: str = "sync_log", max_files_per_trigger: int = 1) -> DataFrame:
-    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(f"{LINES_SCHEMA}, epoch long").parquet(self.root).select("line_no", "line")
 
 
 def stream_run_status(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
-    """Process the lines available now, then return the run summaries."""
-    state = RunStatusState(spark, state_root)
+    """Take in the lines available now, then return the run summaries."""
+    lines = LogLines(spark, state_root)
     query = (
-        stream.writeStream.foreachBatch(run_status_batch(state))
+        stream.writeStream.foreachBatch(lines.add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -150,4 +49,4 @@ def stream_run_status(spark: SparkSession, stream: DataFrame, state_root: str, c
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return state.summary()
+    return run_log_summary(lines.read())

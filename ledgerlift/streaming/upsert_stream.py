@@ -21,17 +21,6 @@ from ledgerlift.sinks.store import TableStore
 from ledgerlift.sources.tables import SourceTables
 
 
-def header_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """New Parquet files of one header table in ``folder`` as a stream (schema taken from the table)."""
-    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
-
-
 def upsert_batch(store: TableStore, tables: SourceTables, family_name: str, db: str, key: str = "ID"):
     """The ``foreachBatch`` function: expand, conform and upsert one micro-batch of headers."""
     family = next(f for f in DOCUMENT_FAMILIES if f.name == family_name)
@@ -40,7 +29,9 @@ def upsert_batch(store: TableStore, tables: SourceTables, family_name: str, db:
         heads = batch.where(F.col("db") == db)
         expanded = document_lines(tables.with_override(family.heads, heads), family, db, None, None)
         rows = conform_schema(expanded.drop("db")).where(F.col(key).isNotNull())
-        sink_upsert(store, family.name, rows, key)
+        # Staged once: the upsert reads its rows more than once.
+        with store.staging(family.name, rows) as staged:
+            sink_upsert(store, family.name, staged.frame, key)
 
     return apply
 
