@@ -50,9 +50,10 @@ class TableJob:
     days_back: int | None = None
 
     def resolved(self) -> tuple[str, str | None]:
-        spec = EXTRACTS[self.table]
-        mode = self.mode or spec.mode
-        key = self.key if self.key is not None else (spec.key if mode == "incremental" else None)
+        # An unknown table fails when it is loaded, not before the other tables had their turn.
+        spec = EXTRACTS.get(self.table)
+        mode = self.mode or (spec.mode if spec else "incremental")
+        key = self.key if self.key is not None else ((spec.key if spec else "ID") if mode == "incremental" else None)
         return mode, key
 
 
@@ -100,6 +101,8 @@ def conformed_extract(
     since: dt.date | None = None,
 ) -> DataFrame:
     """The extract's rows for the given databases, conformed, with ``db`` kept as a tag."""
+    if table not in EXTRACTS:
+        raise ValueError(f"there is no extract {table!r}")
     spec = EXTRACTS[table]
     rows = spec.build(tables, dbs, as_of, days_back if spec.windowed else None, since)
     return conform_schema(rows, keep=("db",))
@@ -347,3 +350,26 @@ def sync_dataset(
         log.error(M.FAILURE.format(tenant=config.tenant, seconds=seconds, error=failure))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
+
+def sync_tenants(
+    spark: SparkSession,
+    root: str,
+    tables: SourceTables,
+    tenants: Sequence[SyncConfig],
+    backfill: bool = False,
+    tenant: str | None = None,
+    as_of: dt.datetime | None = None,
+) -> DataFrame:
+    """Run tenants in turn, or the one named, and report every outcome.
+
+    Each tenant's targets lie in a folder of its own below ``root``.  A tenant
+    that fails doesn't stop the next one.
+    """
+    reports = [spark.createDataFrame([], T.StructType([T.StructField("tenant", T.StringType()), *REPORT_SCHEMA]))]
+    for config in tenants:
+        if tenant is None or config.tenant == tenant:
+            report = sync_dataset(spark, TableStore(spark, f"{root}/{config.tenant}"), tables, config, backfill, as_of=as_of)
+            reports.append(report.select(F.lit(config.tenant).alias("tenant"), "*"))
+            if not report.where("status = 'failed'").isEmpty():
+                log.error(f"tenant {config.tenant} did not finish")
+    return functools.reduce(DataFrame.unionByName, reports)

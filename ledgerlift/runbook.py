@@ -26,8 +26,9 @@ from ledgerlift.operators.joins import join_header_lines as _join_header_lines
 from ledgerlift.operators.joins import join_lookup as _join_lookup
 from ledgerlift.operators.joins import join_partners
 from ledgerlift.jobs.state import SyncState
-from ledgerlift.jobs.sync import SyncConfig, backfill_table, conformed_extract, sync_sql_file, sync_table
+from ledgerlift.jobs.sync import SyncConfig, TableJob, backfill_table, conformed_extract, sync_sql_file, sync_table
 from ledgerlift.jobs.sync import sync_dataset as _sync_dataset
+from ledgerlift.jobs.sync import sync_tenants as _sync_tenants
 from ledgerlift.operators.merge import upsert_stats as _upsert_stats
 from ledgerlift.plans.extracts import ATTRIBUTE_ROLES, DOCUMENT_FAMILIES, EXTRACTS, extract
 from ledgerlift.plans import reports as _reports
@@ -609,3 +610,17 @@ def sync_sql_extract(spark, source_dir, path=EXAMPLE_SYNC, key="ID", db=CURRENT_
 def stock_value_by_warehouse(spark, source_dir) -> DataFrame:
     """Stock on hand at purchase price per database and warehouse."""
     return _reports.stock_value_by_warehouse(_tables(spark, source_dir))
+
+
+EXAMPLE_TENANTS = (
+    SyncConfig("north", "ledger_2026"),
+    # The second table doesn't exist: the tenant stops there and the next one still runs.
+    SyncConfig("east", "ledger_2025", jobs=tuple(map(TableJob, ("stock_levels", "missing_extract", "stock_prices")))),
+    SyncConfig("south", "ledger_2024", days_back=1000, jobs=tuple(map(TableJob, ("till_sale_lines", "stock_lots")))),
+)
+
+
+def sync_tenants(spark, source_dir, tenants=EXAMPLE_TENANTS, tenant=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Several tenants synced in turn, each into targets of its own; one row per tenant and table."""
+    return _sync_tenants(spark, run_folder(spark, "sync_tenants"), _tables(spark, source_dir), tenants,
+                         tenant=tenant, as_of=X.as_timestamp_literal(as_of))

@@ -94,3 +94,11 @@ def test_counts_and_marks(spark, sf0001):
     assert all(counts[r.db, "stock_levels"] == r["count"] for r in cards)
     marks = runbook.sync_watermarks(spark, sf0001).collect()
     assert marks and rows_of_spark(runbook.sync_status(spark, sf0001))
+
+
+def test_tenants_run_in_turn_and_apart(spark, sf0001):
+    rows = runbook.sync_tenants(spark, sf0001).collect()
+    assert [(r.table_name, r.status) for r in rows if r.tenant == "east"] == [
+        ("stock_levels", "ok"), ("missing_extract", "failed"), ("stock_prices", "skipped")]
+    assert [r.status for r in rows if r.tenant != "east"] == ["ok"] * 10
+    assert {r.tenant for r in runbook.sync_tenants(spark, sf0001, tenant="south").collect()} == {"south"}
