@@ -159,34 +159,43 @@ class PrefixTable:
         return out[::-1]
 
 
+class Remembered(dict):
+    """A table that computes the entries it lacks and holds a bounded number of them.
+
+    When it is full, its entries become the old ones and those in use come back from there.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], most: int = REMEMBERED // 2):
+        super().__init__()
+        self.make, self.most, self.old = make, most, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.old.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.most:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Encoder:
     """Encodes whole texts, remembering the ids of pieces seen before."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT):
         self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
-        self._known: dict[str, bytes] = {}
+        self._known = Remembered(self._encode)
 
     def _encode(self, chunk: str) -> bytes:
-        pieces, ids = self.pattern.findall(chunk), []
-        for piece in pieces:
-            if len(pieces) > 1 and piece in self._known:
-                ids.append(self._known[piece])
-                continue
-            found = PrefixTable(self.vocabulary, piece.encode("utf-8", "replace")).ids()
-            ids.append(struct.pack(f"<{len(found)}I", *found))
-            if len(pieces) > 1:
-                self._known[piece] = ids[-1]
-        return b"".join(ids)
+        pieces = self.pattern.findall(chunk)
+        if len(pieces) > 1:
+            return b"".join([self._known[piece] for piece in pieces])
+        ids = PrefixTable(self.vocabulary, chunk.encode("utf-8", "replace")).ids()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> np.ndarray:
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        chunks = CHUNKS.findall(text)
-        for chunk in chunks:
-            if chunk not in known:
-                known[chunk] = self._encode(chunk)
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), "<u4")
+        return np.frombuffer(b"".join(map(self._known.__getitem__, CHUNKS.findall(text))), "<u4")
 
 
 def _built(held: Broadcast, make: Callable[[Vocabulary], object]):
@@ -233,17 +242,23 @@ def decode(tokens: DataFrame, ranks: bytes, id_col: str = "doc_id", ids: str = "
     return tokens.select(id_col, ids).mapInArrow(run, f"`{id_col}` {tokens.schema[id_col].dataType.simpleString()}, bytes binary")
 
 
+def _lists(column: pa.ListArray) -> Iterator[list[int]]:
+    """The lists of a column one by one; a null one is empty."""
+    ends, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
+    for a, b, there in zip(ends[:-1], ends[1:], column.is_valid().to_pylist()):
+        yield values[a:b].tolist() if there else []
+
+
 def digests(tokens: DataFrame, ranks: bytes, id_col: str = "doc_id", ids: str = "ids") -> DataFrame:
     """``n_tokens`` and the SHA-256 of the ids (decimal, one space between) and of the decoded bytes."""
     held = tokens.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _built(held, lambda v: v)
-        numbers = {i: str(i) for i in vocabulary.tokens}
+        numbers = [str(i) for i in range(max(vocabulary.tokens) + 1)]
         for batch in batches:
             rows = [[], [], []]
-            for row in batch.column(1):
-                found = row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []
+            for found in _lists(batch.column(1)):
                 rows[0].append(len(found))
                 rows[1].append(hashlib.sha256(" ".join(map(numbers.__getitem__, found)).encode()).hexdigest())
                 rows[2].append(hashlib.sha256(vocabulary.decode(found)).hexdigest())

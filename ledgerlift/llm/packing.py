@@ -25,10 +25,9 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from ledgerlift.llm.byte_bpe import CHUNKS, SPLIT, parse_ranks
+from ledgerlift.llm.byte_bpe import CHUNKS, SPLIT, Remembered, parse_ranks
 
 SHARD_TOKENS = 2_000_000
-REMEMBERED = 400_000
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 PIECES = {
@@ -43,18 +42,8 @@ def token_bytes(ranks: bytes) -> Callable[[str], bytes]:
     Chunks between spaces are encoded by tiktoken once and then remembered.
     """
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=parse_ranks(ranks), special_tokens={})
-    known: dict[str, bytes] = {}
-
-    def encode(text: str) -> bytes:
-        if len(known) > REMEMBERED:
-            known.clear()
-        chunks = CHUNKS.findall(text)
-        for chunk in chunks:
-            if chunk not in known:
-                known[chunk] = np.array(encoding.encode_ordinary(chunk), "<u4").tobytes()
-        return b"".join(map(known.__getitem__, chunks))
-
-    return encode
+    known = Remembered(lambda chunk: np.array(encoding.encode_ordinary(chunk), "<u4").tobytes())
+    return lambda text: b"".join(map(known.__getitem__, CHUNKS.findall(text)))
 
 
 class Index:
