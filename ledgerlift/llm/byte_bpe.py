@@ -24,6 +24,7 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -36,6 +37,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Entries held in each table of a worker.
 REMEMBERED = 400_000
+# Bytes after an edit that are encoded before looking whether old entries fit again.
+BLOCK = 64
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -49,12 +52,13 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        lengths: dict[bytes, set[int]] = {}
+        if any(bytes([b]) not in ranks for b in range(256)):
+            raise ValueError("the vocabulary lacks a single byte")
+        # Finds the tokens that end at each byte, longest first; it reads text, so each byte is one character.
+        self.endings = ahocorasick.Automaton()
         for t in ranks:
-            if len(t) > 2:
-                lengths.setdefault(t[-3:], {1, 2}).add(len(t))
-        # Token lengths by the last three bytes, longest first; other ends only have tokens of one or two bytes.
-        self.lengths = {end: sorted(ns, reverse=True) for end, ns in lengths.items()}
+            self.endings.add_word(t.decode("latin-1"), (t, len(t)))
+        self.endings.make_automaton()
         self.longest = max(map(len, ranks))
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
@@ -107,49 +111,50 @@ class PrefixTable:
         self.last: list[bytes] = [b""]
         self.append(data)
 
-    def _extend(self, start: int, stop: int) -> None:
-        """Compute the entries of the prefixes that end from ``start`` to before ``stop``."""
-        v, data, last = self.vocabulary, self.data, self.last
-        ranks, lengths, pairs = v.ranks, v.lengths, v.pairs
-        for end in range(start, stop):
-            for n in lengths.get(data[end - 3:end] if end > 2 else None, (2, 1)):
-                if n > end:
+    def _extend(self, stop: int) -> None:
+        """Compute the entries that are missing up to the prefix of ``stop`` bytes."""
+        last, pairs, follows = self.last, self.vocabulary.pairs, self.vocabulary.follows
+        next_end = len(last)
+        start = max(0, next_end - self.vocabulary.longest)
+        for at, (token, n) in self.vocabulary.endings.iter(self.data[start:stop].decode("latin-1")):
+            end = start + at + 1
+            # Later finds at an end that has its token, and those of known prefixes, are passed over.
+            if end != next_end or n > end:
+                continue
+            if n < end:
+                pair = last[end - n], token
+                fits = pairs.get(pair)
+                if fits is None:
+                    if len(pairs) >= REMEMBERED:
+                        pairs.clear()
+                    fits = pairs[pair] = follows(*pair)
+                if not fits:
                     continue
-                token = data[end - n:end]
-                if token in ranks:
-                    if n == end:
-                        break
-                    pair = last[end - n], token
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        if len(pairs) >= REMEMBERED:
-                            pairs.clear()
-                        fits = pairs[pair] = v.follows(*pair)
-                    if fits:
-                        break
-            else:
-                raise ValueError("the vocabulary lacks a single byte")
             last.append(token)
+            next_end += 1
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; entries of earlier prefixes stay as they are."""
-        start, self.data = len(self.data), self.data + more
-        self._extend(start + 1, len(self.data) + 1)
+        self.data += more
+        self._extend(len(self.data))
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of the bytes from start to end; returns how many entries were computed."""
         rest = self.last[end + 1:]
         self.data = self.data[:start] + new + self.data[end:]
         del self.last[start + 1:]
-        same = 0
-        for at in range(start + 1, len(self.data) + 1):
-            self._extend(at, at + 1)
-            old = at - start - len(new) - 1
-            same = same + 1 if old >= 0 and rest[old] == self.last[-1] else 0
-            if same >= self.vocabulary.longest:
-                self.last.extend(rest[old + 1:])
-                return at - start
-        return len(self.data) - start
+        same, size = 0, len(self.data)
+        for stop in range(start + BLOCK, size + BLOCK, BLOCK):
+            first = len(self.last)
+            self._extend(min(stop, size))
+            for at in range(first, len(self.last)):
+                old = at - start - len(new) - 1
+                same = same + 1 if old >= 0 and rest[old] == self.last[at] else 0
+                if same >= self.vocabulary.longest:
+                    computed = len(self.last) - 1 - start
+                    self.last[at + 1:] = rest[old + 1:]
+                    return computed
+        return size - start
 
     def ids(self) -> list[int]:
         out, at = [], len(self.data)
