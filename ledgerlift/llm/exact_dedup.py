@@ -117,9 +117,14 @@ def digest_groups(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return docs.groupBy("digest").agg(F.max(id_col).alias("newest"), F.count("*").alias("copies"))
 
 
+def digest_of(text: str) -> F.Column:
+    """The SHA-256 of a text column's UTF-8 bytes; a null text is an empty one."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+
+
 def with_digest(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``digest``, the SHA-256 of the text's UTF-8 bytes."""
-    return docs.withColumn("digest", F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
+    """Add ``digest`` for every row."""
+    return docs.withColumn("digest", digest_of(text))
 
 
 def _shard(shards: int) -> F.Column:
@@ -154,7 +159,10 @@ def same_bytes(pairs: DataFrame, docs: DataFrame, id_col: str = "doc_id", text:
     Both texts are fetched in one join; only the texts of pairs move on.
     """
     wanted = pairs.select("digest", F.explode(F.array("known", "newest")).alias("_id"))
-    texts = wanted.join(docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text")), "_id")
+    texts = docs.select(F.col(id_col).alias("_other"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    texts = wanted.join(texts, F.col("_id").eqNullSafe(F.col("_other")))
+    # An id may have further rows with other texts.
+    texts = texts.where(digest_of("_text") == F.col("digest"))
     equal = texts.groupBy("digest").agg(F.min("_text").alias("a"), F.max("_text").alias("b")).where("a = b")
     return pairs.join(equal.select("digest"), "digest")
 
@@ -164,9 +172,12 @@ def mark_copies(docs: DataFrame, is_new: F.Column, id_col: str = "doc_id", text:
 
     ``is_new`` tells the batch's rows from the snapshot's.  Returns every row
     with ``digest``, ``keep_id`` (the row that stays), ``group_size`` and
-    ``kept``.
+    ``kept``.  Rows for which ``is_new`` is null belong to the snapshot.  A null
+    id is smaller than any other; rows that agree in id and text are kept
+    together.
     """
-    rows = stored(with_digest(docs, text).select(id_col, "digest", is_new.alias("is_new")), "digests")
+    rows = with_digest(docs.select("*", F.coalesce(is_new, F.lit(False)).alias("_new")), text)
+    rows = stored(rows.select(id_col, "digest", F.col("_new").alias("is_new")), "digests")
     snapshot = stored(digest_groups(rows.where("not is_new"), id_col), "snapshot")
     batch = stored(digest_groups(rows.where("is_new"), id_col), "batch")
     shards = max(1, -(-snapshot.count() // PER_SHARD))
@@ -182,4 +193,4 @@ def mark_copies(docs: DataFrame, is_new: F.Column, id_col: str = "doc_id", text:
         F.max("newest").alias("keep_id"), F.sum("copies").alias("group_size"))
     found = rows.join(groups, (rows["digest"] == groups["digest"]) & F.coalesce(
         groups["side"] == rows["is_new"], F.lit(True))).drop(groups["digest"]).drop("side", "is_new")
-    return found.withColumn("kept", F.col(id_col) == F.col("keep_id"))
+    return found.withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))

@@ -110,7 +110,7 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(_table(spark, folder, "documents"))
+    return simhash.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def pack_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:

@@ -23,7 +23,8 @@ more than the number of packs, and no pair of documents is ever made.
 * The packs then remove those windows and their own later repeats.
 
 Buckets and packs grow in number with the data, not in size.  A null text has
-no words.  Rows that share an id are taken in table order.
+no words.  Rows that share an id are taken in table order, and rows without one
+come before all others.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ from ledgerlift.llm.common import stored
 
 PACK_BYTES = 8 << 20
 BUCKET_BYTES = 24 << 20
+# Stands for a null id inside packs.
+NO_ID = -1 << 63
 PACK = "pack long, ids binary, ends binary, texts binary"
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -129,7 +132,7 @@ def pack_documents(docs: DataFrame, id_col: str, text: str) -> DataFrame:
 
         for batch in batches:
             for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids.append(i)
+                ids.append(NO_ID if i is None else i)
                 texts.append((t or "").encode("utf-8", "replace"))
                 size += len(texts[-1])
                 if size >= PACK_BYTES:
@@ -309,7 +312,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     data = pack.data[pack.ends[i - 1] if i else 0:pack.ends[i]].split()
                     left = b" ".join(data if not gone[a:b].any() else [w for w, g in zip(data, gone[a:b].tolist()) if not g])
-                    out.append((int(pack.ids[i]), int(b - a), int(gone[a:b].sum()), hashlib.sha256(left).hexdigest() if digest else left.decode()))
+                    number = int(pack.ids[i])
+                    out.append((None if number == NO_ID else number, int(b - a), int(gone[a:b].sum()), hashlib.sha256(left).hexdigest() if digest else left.decode()))
                 yield _rows({id_col: pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), column: pa.string()}, out)
 
     return _with_answers(packs, later).mapInArrow(run, f"`{id_col}` long, n_words long, n_removed long, `{column}` string")

@@ -139,17 +139,24 @@ def link_near(prints: DataFrame, distance: int = 4, blocks: int = 7) -> DataFram
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row.
+    """``id_col``, ``carry``, ``fingerprint`` (16 hex digits), ``component_id`` and ``component`` for every row.
 
     The component is the smallest id reachable over links, the row's own
     included.  Null and wordless texts have fingerprint zero and are linked
-    like any other.
+    like any other.  ``component`` is a number of the group that also tells
+    groups apart in which no row has an id; their ``component_id`` is null.
     """
-    rows = stored(add_fingerprints(docs.select(id_col, text), text, shingle).select(id_col, "fingerprint"), "fingerprints")
-    firsts = stored(rows.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("id")), "distinct")
-    found = connected_components(link_near(firsts, distance))
-    named = firsts.join(found, firsts["id"] == found["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
+    rows = stored(add_fingerprints(docs.select(id_col, text, *carry), text, shingle).drop(text), "fingerprints")
+    firsts = stored(rows.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("first")), "distinct")
+    found = connected_components(link_near(firsts.select("fingerprint", F.col("fingerprint").alias("id")), distance))
+    named = firsts.join(found, firsts["fingerprint"] == found["node"], "left")
+    # Only fingerprints with links need the smallest id of their group.
+    linked = named.where("node is not null")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = named.join(smallest, "component", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"),
+        F.coalesce("smallest", "first").alias("component_id"))
     return rows.join(named, "fingerprint").select(
-        id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        id_col, *carry, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "component")
