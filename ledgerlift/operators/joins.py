@@ -68,3 +68,22 @@ def join_header_lines(heads: DataFrame, lines: DataFrame, how: str = "left") ->
     r = lines.select([F.col(c).alias(f"r_{c}") for c in lines.columns])
     cond = (F.col("db") == F.col("r_db")) & (F.col("ID") == F.col("r_RefAg"))
     return heads.join(r, cond, how)
+
+
+def join_recent_lines(heads: DataFrame, lines: DataFrame, how: str = "left") -> DataFrame:
+    """``join_header_lines`` for few headers out of many, such as those of a look-back window.
+
+    Spark can broadcast the headers, also with ``how='left'``: headers without
+    lines come from a join of their own instead of an outer join, which would
+    have to shuffle the lines.  The smallest and largest header ID reach the
+    scan of the lines, so files and row groups outside that range aren't read.
+    """
+    first, last = heads.select(F.min("ID")).scalar(), heads.select(F.max("ID")).scalar()
+    near = lines.where((F.col("RefAg") >= first) & (F.col("RefAg") <= last))
+    found = join_header_lines(heads, near, "inner")
+    if how == "inner":
+        return found
+    wanted = heads.select(F.col("db").alias("h_db"), F.col("ID").alias("h_ID"))
+    used = near.select(F.col("db").alias("h_db"), F.col("RefAg").alias("h_ID")).join(wanted, ["h_db", "h_ID"], "left_semi")
+    bare = heads.join(used.distinct(), (F.col("db") == F.col("h_db")) & (F.col("ID") == F.col("h_ID")), "left_anti")
+    return found.unionByName(bare, allowMissingColumns=True)

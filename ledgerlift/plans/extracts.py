@@ -5,11 +5,12 @@ database), so one plan serves one database, several, or all of them; the
 public functions take one database and drop ``db``.
 
 Plan shape for the document families: the header window and the database
-restriction are pushed into the header scan; partner, country, payment,
-till and warehouse lookups are joined at header grain (headers are several
-times fewer than lines); then the lines are joined, and only the two
-lookups that depend on the line (activity and cost centre, with their
-fallback to the header) run at line grain.
+restriction are pushed into the header scan.  With a window, the lines are
+joined to the few headers left before anything else, so Spark can broadcast
+the headers and the lines of other documents are never shuffled.  Without one,
+partner, country, payment, till and warehouse are looked up at header grain
+first (headers are several times fewer than lines).  Activity and cost centre,
+with their fallback to the header, depend on the line and come last.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from ledgerlift.functions.expressions import (
     truncate_to_date,
 )
 from ledgerlift.operators.filters import lookback_predicate, since_mark_predicate
-from ledgerlift.operators.joins import code_list, join_header_lines, lookup, partner_dim
+from ledgerlift.operators.joins import code_list, join_header_lines, join_recent_lines, lookup, partner_dim
 from ledgerlift.settings import CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF
 from ledgerlift.sources.tables import SourceTables, database_predicate
 
@@ -91,6 +92,18 @@ def _partners(tables: SourceTables) -> DataFrame:
     return tables.memo("partners:_p_", lambda: partner_dim(tables.table("partners")))
 
 
+def _header_lookups(tables: SourceTables, family: DocumentFamily, heads: DataFrame) -> DataFrame:
+    """Partner, country, payment, till and warehouse of each header."""
+    h = lookup(heads, _partners(tables), "_p_", F.col("RefAD"))
+    h = lookup(h, _codes(tables, "country", "_z_"), "_z_", F.col("_p_RefZeme"))
+    if family is TILL_SALES:
+        h = lookup(h, _codes(tables, "payment", "_u_"), "_u_", F.col("RelForUh"))
+        h = lookup(h, _codes(tables, "till", "_k_"), "_k_", F.col("RefKasa"))
+    if family.direction is not None:
+        h = lookup(h, _codes(tables, "warehouse", "_w_"), "_w_", F.col("RefSklad"))
+    return h
+
+
 def document_lines(
     tables: SourceTables,
     family: DocumentFamily,
@@ -116,21 +129,16 @@ def document_lines(
     heads = tables.table(family.heads)
     heads = heads.where(cond) if cond is not None else heads
 
-    # Header-grain lookups.
-    h = lookup(heads, _partners(tables), "_p_", F.col("RefAD"))
-    h = lookup(h, _codes(tables, "country", "_z_"), "_z_", F.col("_p_RefZeme"))
-    if family is TILL_SALES:
-        h = lookup(h, _codes(tables, "payment", "_u_"), "_u_", F.col("RelForUh"))
-        h = lookup(h, _codes(tables, "till", "_k_"), "_k_", F.col("RefKasa"))
-    if family.direction is not None:
-        h = lookup(h, _codes(tables, "warehouse", "_w_"), "_w_", F.col("RefSklad"))
-
     lines = tables.table(family.rows)
     line_cond = database_predicate(dbs, "db")
     if family.coded_only:
         line_cond = _and(line_cond, F.col("Kod").isNotNull())
     lines = lines.where(line_cond) if line_cond is not None else lines
-    joined = join_header_lines(h, lines, how="inner" if family.coded_only else "left")
+    how = "inner" if family.coded_only else "left"
+    if days_back is None and since is None:
+        joined = join_header_lines(_header_lookups(tables, family, heads), lines, how)
+    else:
+        joined = _header_lookups(tables, family, join_recent_lines(heads, lines, how))
 
     ref_cin = inherit_reference("r_RefCin", "RefCin")
     ref_str = inherit_reference("r_RefStr", "RefStr")

@@ -1,9 +1,13 @@
 """Plan shape of the main jobs: native expressions only, equi-joins only, filters in the scans."""
 
+import os
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlift import runbook
+from ledgerlift.operators.joins import join_header_lines, join_recent_lines
 from ledgerlift.plans import reports
 from ledgerlift.settings import DEFAULT_AS_OF
 from ledgerlift.sources.tables import SourceTables
@@ -41,3 +45,33 @@ def test_approx_distinct_items_within_five_percent(spark, sf001):
     for month, (items, n) in exact.items():
         assert approx[month][1] == n
         assert abs(approx[month][0] - items) <= 0.05 * items
+
+
+@pytest.mark.parametrize("name, heads, lines", [
+    ("invoice_lines", "fa_heads", "fa_rows"), ("till_sale_lines", "ph_heads", "ph_rows"),
+    ("goods_receipt_lines", "move_heads", "move_rows"), ("goods_issue_lines", "move_heads", "move_rows"),
+])
+def test_a_short_window_does_not_shuffle_the_lines(spark, sf001, name, heads, lines):
+    small, large = (os.path.getsize(f"{sf001}/{t}.parquet") for t in (heads, lines))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str((small + large) // 2))
+    try:
+        plan = _plan(getattr(runbook, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only the search for invoices without lines sorts, and that works on the headers and their own keys.
+    assert all("LeftAnti" in step for step in plan.splitlines() if "SortMergeJoin" in step)
+    assert "BroadcastHashJoin [db" in plan and "Inner, BuildLeft" in plan
+
+
+def test_recent_lines_equal_the_outer_join(spark):
+    heads = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("a", None), (None, 2), ("b", 9)], "db string, ID long")
+    lines = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 1, "x"), ("b", 9, None), ("a", None, "y"), (None, 2, "z"), ("c", 1, "w")],
+        "db string, RefAg long, Kod string")
+    for how in ("left", "inner"):
+        for some in (heads, heads.where("ID > 100")):
+            expected, got = join_header_lines(some, lines, how), join_recent_lines(some, lines, how)
+            assert got.columns == expected.columns
+            assert Counter(got.collect()) == Counter(expected.collect())
