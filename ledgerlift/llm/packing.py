@@ -1,18 +1,24 @@
 """Packing of documents into training sequences by lexical retrieval.
 
 Documents that share rare words follow each other in a sequence, so that a
-model finds related text in its window.  Documents are taken in shards of
-bounded size.  Each shard has an inverted index with BM25 weights over token
-ids.  A document is the seed of a window: what its own last tokens leave free
-is filled with its best neighbours that are still unused, in order of their
-score.  The neighbour that no longer fits is cut and seeds the next window.
-
-So every window is full.  What the last window of a partition holds is cut
-into sequences of power-of-two lengths, which need no padding either.
-
-Nothing is shuffled, and a shard holds the tokens of many documents but never
-more than ``SHARD_TOKENS`` and one document.  A null text is an empty text: a
-single separator.
+model finds related text in its window.  Words are token ids, and how rare
+they are is counted over all documents.
+
+Related documents first have to meet, wherever they lie in the table.  The
+weighted terms of a document make a short vector.  A tree of cluster
+centres, grown from a bounded sample of these vectors, leads every document to
+a shard of about ``SHARD_TOKENS`` tokens.  A cluster that is too large is split
+into smaller ones; only documents that no centre can tell apart, such as
+copies of one text, are dealt out evenly.
+
+Each shard has an inverted index with BM25 weights.  A document is the seed of
+a window: what its own last tokens leave free is filled with its best
+neighbours that are still unused, in order of their score.  The neighbour that
+no longer fits is cut and seeds the next window.
+
+So every window is full.  What the last window of a shard holds is cut into
+sequences of power-of-two lengths, which need no padding either.  A null text
+is an empty text: a single separator.
 """
 
 from __future__ import annotations
@@ -24,12 +30,18 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlift.llm.byte_bpe import CHUNKS, SPLIT, Remembered, parse_ranks
+from ledgerlift.llm.common import stored
 
 SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
+# Length of a document's vector, children of a tree node, and documents sampled for each shard and in all.
+DIMENSIONS, BRANCHES, PER_SHARD, SAMPLE = 1024, 16, 400, 50_000
+# What a document adds to the size of its shard besides its tokens.
+PER_DOCUMENT = 50
 PIECES = {
     "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "doc_tokens": pa.int64(),
     "sequence_id": pa.int64(), "offset": pa.int64(),
@@ -46,25 +58,109 @@ def token_bytes(ranks: bytes) -> Callable[[str], bytes]:
     return lambda text: b"".join(map(known.__getitem__, CHUNKS.findall(text)))
 
 
-class Index:
-    """BM25 weights of the token ids of some documents, by token id."""
+class Terms:
+    """BM25 weights of token ids, from their document frequencies in the whole table."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, having: np.ndarray, docs: int, tokens: int):
+        self.rarity = np.log1p((docs - having + 0.5) / (having + 0.5)).astype(np.float32)
+        self.rarity[having < 2] = 0  # leads to no other document
+        self.mean = tokens / max(1, docs)
+
+    def weigh(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Term, document and weight of every entry, in order of the documents."""
         found = [np.unique(d, return_counts=True) for d in docs]
         term = np.concatenate([t for t, _ in found]).astype(np.int64)
         count = np.concatenate([c for _, c in found]).astype(np.float32)
         doc = np.repeat(np.arange(len(docs), dtype=np.int32), [len(t) for t, _ in found])
         lengths = np.array([len(d) for d in docs], np.float32)
-        having = np.bincount(term)
-        rarity = np.log1p((len(docs) - having + 0.5) / (having + 0.5)).astype(np.float32)
-        weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / lengths.mean()))
+        return term, doc, self.rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / self.mean))
+
+    def vectors(self, docs: list[np.ndarray]) -> np.ndarray:
+        """One vector of length 1 for each document; documents that share telling terms have close ones.
+
+        Every term adds its weight, with a sign of its own, to one of the places.
+        """
+        rng = np.random.default_rng(1)
+        place, sign = rng.integers(0, DIMENSIONS, len(self.rarity)), rng.choice([-1.0, 1.0], len(self.rarity))
+        term, doc, weight = self.weigh(docs)
+        out = np.bincount(doc.astype(np.int64) * DIMENSIONS + place[term], weight * sign[term], len(docs) * DIMENSIONS)
+        out = out.reshape(-1, DIMENSIONS).astype(np.float32)
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def _centres(vectors: np.ndarray) -> np.ndarray:
+    """Up to ``BRANCHES`` cluster centres by spherical k-means."""
+    rng = np.random.default_rng(2)
+    centres = vectors[:1]
+    while len(centres) < BRANCHES:
+        far = np.maximum(1 - (vectors @ centres.T).max(1), 0).astype(float)
+        far[far < 1e-4] = 0
+        if not far.any():
+            break
+        centres = np.vstack([centres, vectors[rng.choice(len(vectors), p=far / far.sum())]])
+    for _ in range(8):
+        nearest = (vectors @ centres.T).argmax(1)
+        sums = np.stack([vectors[nearest == i].sum(0) for i in range(len(centres))])
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(norms > 1e-6, sums / np.maximum(norms, 1e-6), centres)
+    return centres
+
+
+class Tree:
+    """Leads vectors to shards; ``sizes`` are the tokens that each sampled vector stands for."""
+
+    def __init__(self, vectors: np.ndarray, sizes: np.ndarray, limit: int):
+        self.nodes: list[tuple] = []  # centres and children, or None and the first shard and number of shards
+        self.limit, self.shards, self.filled = limit, 0, 0.0
+        self._grow(vectors, sizes)
+
+    def _grow(self, vectors: np.ndarray, sizes: np.ndarray) -> int:
+        at, total = len(self.nodes), float(sizes.sum())
+        self.nodes.append(())
+        if total > self.limit and len(vectors) > 1:
+            centres = _centres(vectors)
+            nearest = (vectors @ centres.T).argmax(1)
+            if (nearest != nearest[0]).any():
+                self.nodes[at] = centres, [
+                    self._grow(vectors[nearest == i], sizes[nearest == i]) for i in range(len(centres))]
+                return at
+        # Small neighbouring clusters share a shard.
+        parts = max(1, round(total / self.limit))
+        if self.filled + total > self.limit and self.filled:
+            self.shards, self.filled = self.shards + 1, 0.0
+        self.nodes[at] = None, (self.shards, parts)
+        self.filled += total
+        if parts > 1:
+            self.shards, self.filled = self.shards + parts, 0.0
+        return at
+
+    def shards_of(self, vectors: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """The shard of each vector; ``spread`` deals out what the tree can't tell apart."""
+        out = np.zeros(len(vectors), np.int64)
+        open_ = [(0, np.arange(len(vectors)))]
+        while open_:
+            node, rows = open_.pop()
+            centres, then = self.nodes[node]
+            if centres is None:
+                out[rows] = then[0] + spread[rows] % then[1]
+                continue
+            nearest = (vectors[rows] @ centres.T).argmax(1)
+            open_ += [(then[i], rows[nearest == i]) for i in np.unique(nearest).tolist()]
+        return out
+
+
+class Index:
+    """Inverted index of some documents by token id."""
+
+    def __init__(self, docs: list[np.ndarray], terms: Terms):
+        term, doc, weight = terms.weigh(docs)
         # The terms that tell most about each document make its query.
         best = np.lexsort((-weight, doc))
-        first = np.concatenate([[0], np.cumsum([len(t) for t, _ in found])])
+        first = np.searchsorted(doc, np.arange(len(docs) + 1))
         self.queries = [term[best[a:min(b, a + QUERY_TERMS)]] for a, b in zip(first, first[1:])]
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
-        self.at = np.concatenate([[0], np.cumsum(having)])
+        self.at = np.concatenate([[0], np.cumsum(np.bincount(term))])
         self.size = len(docs)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
@@ -77,7 +173,7 @@ class Index:
 
 
 class Packer:
-    """Fills windows; what is left of one shard goes on in the next."""
+    """Fills the windows of a shard."""
 
     def __init__(self, window: int, number: int):
         self.window, self.number, self.held = window, number, 0
@@ -100,9 +196,9 @@ class Packer:
             if self.held == self.window:
                 yield from self._close()
 
-    def shard(self, docs: list[tuple[int, bytes]]) -> Iterator[tuple]:
+    def shard(self, docs: list[tuple[int, bytes]], terms: Terms) -> Iterator[tuple]:
         """Pack all documents of a shard."""
-        index = Index([np.frombuffer(ids, "<u4") for _, ids in docs])
+        index = Index([np.frombuffer(ids, "<u4") for _, ids in docs], terms)
         unused = np.ones(len(docs), bool)
         seed = 0
         while unused.any():
@@ -138,6 +234,91 @@ class Packer:
             left -= size
 
 
+def encoded(docs: DataFrame, ranks: bytes, separator: int, id_col: str, text: str) -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of every document and the separator."""
+    held = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+    end = np.array([separator], "<u4").tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = held.value  # kept by the worker from task to task
+        if "encode" not in state:
+            state["encode"] = token_bytes(state["ranks"])
+        for batch in batches:
+            ids = pa.array([state["encode"](t or "") + end for t in batch.column(1).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+
+    return docs.selectExpr(f"cast(`{id_col}` as long) doc_id", f"`{text}` text").mapInArrow(run, "doc_id long, ids binary")
+
+
+def count_terms(tokens: DataFrame) -> tuple[Terms, int, int]:
+    """Document frequencies over all documents, their number and their tokens.
+
+    At most one row for each token id comes to the driver.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having, docs, size = np.zeros(0, np.int64), 0, 0
+        for batch in batches:
+            for ids in batch.column(0).to_pylist():
+                term = np.unique(np.frombuffer(ids, "<u4"))
+                if term[-1] >= len(having):
+                    having = np.concatenate([having, np.zeros(int(term[-1]) + 1, np.int64)])
+                having[term] += 1
+                docs, size = docs + 1, size + len(ids) // 4
+        seen = np.flatnonzero(having)
+        # Numbers below zero stand for the documents and their tokens.
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([-1, -2, *seen.tolist()], pa.int64()), pa.array([docs, size, *having[seen].tolist()], pa.int64())],
+            ["term", "n"])
+
+    found = tokens.select("ids").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = {r["term"]: r["n"] for r in found.collect()}
+    docs, size = counts.pop(-1, 0), counts.pop(-2, 0)
+    having = np.zeros(max(counts, default=0) + 1, np.int64)
+    having[list(counts)] = list(counts.values())
+    return Terms(having, docs, size), docs, size
+
+
+def grow_tree(tokens: DataFrame, terms: Terms, docs: int, size: int) -> Tree:
+    """The tree for all documents, from a sample that is chosen by a hash of their content."""
+    size += PER_DOCUMENT * docs
+    if size <= SHARD_TOKENS:
+        return Tree(np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), SHARD_TOKENS)
+    share = min(1.0, min(SAMPLE, PER_SHARD * (1 + size // SHARD_TOKENS)) / docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                ids = [np.frombuffer(x, "<u4") for x in batch.column(0).to_pylist()]
+                vectors = [v.tobytes() for v in terms.vectors(ids).astype("<f2")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(vectors, pa.binary()), pa.array([len(x) for x in ids], pa.int64())], ["vector", "size"])
+
+    unit = F.pmod(F.xxhash64(F.lit("packing"), "doc_id", "ids"), F.lit(1 << 30)) / (1 << 30)
+    sample = sorted(map(tuple, tokens.where(unit < share).select("ids").mapInArrow(run, "vector binary, size long").collect()))
+    vectors = np.frombuffer(b"".join(v for v, _ in sample), "<f2").astype(np.float32).reshape(-1, DIMENSIONS)
+    sizes = np.array([n + PER_DOCUMENT for _, n in sample], float)
+    return Tree(vectors, sizes * (size / max(1.0, sizes.sum())), SHARD_TOKENS)
+
+
+def with_shard(tokens: DataFrame, terms: Terms, tree: Tree) -> DataFrame:
+    """Add the ``shard`` in which a document meets those like it."""
+    held = tokens.sparkSession.sparkContext.broadcast((terms, tree))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, tree = held.value
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                ids = batch.column(1).to_pylist()
+                # Rows without an id are told apart by their place.
+                spread = np.array([
+                    zlib.crc32(str(start + i if d is None else d).encode()) for i, d in enumerate(batch.column(0).to_pylist())])
+                shard = tree.shards_of(terms.vectors([np.frombuffer(x, "<u4") for x in ids]), spread)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard, pa.int64())], ["doc_id", "ids", "shard"])
+
+    return tokens.mapInArrow(run, "doc_id long, ids binary, shard long")
+
+
 def pack(
     docs: DataFrame, ranks: bytes, window: int = 1024, separator: int = 0, id_col: str = "doc_id", text: str = "text",
 ) -> DataFrame:
@@ -147,33 +328,16 @@ def pack(
     the separator.  ``sequence_id`` is unique over the table; pieces of a
     sequence follow each other without gaps.
     """
-    held = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
-    end = np.array([separator], "<u4").tobytes()
+    tokens = stored(encoded(docs, ranks, separator, id_col, text), "tokens")
+    terms, n, size = count_terms(tokens)
+    held = docs.sparkSession.sparkContext.broadcast(terms)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+    def run(shard: pa.Table) -> pa.Table:
+        rows = sorted(
+            zip(shard["doc_id"].to_pylist(), shard["ids"].to_pylist()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+        packer = Packer(window, shard["shard"][0].as_py() << 33)
+        found = [*packer.shard(rows, held.value), *packer.finish()]
+        return pa.table({name: pa.array(c, t) for (name, t), c in zip(PIECES.items(), zip(*found))})
 
-        state = held.value  # kept by the worker from task to task
-        if "encode" not in state:
-            state["encode"] = token_bytes(state["ranks"])
-        packer = Packer(window, TaskContext.get().partitionId() << 33)
-        shard: list[tuple[int, bytes]] = []
-        size = 0
-
-        def rows(found: Iterator[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*found)) or [()] * len(PIECES)
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PIECES.values())], list(PIECES))
-
-        for batch in batches:
-            for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shard.append((i, state["encode"](t or "") + end))
-                size += len(shard[-1][1]) // 4
-                if size >= SHARD_TOKENS:
-                    yield rows(packer.shard(shard))
-                    shard, size = [], 0
-        if shard:
-            yield rows(packer.shard(shard))
-        yield rows(packer.finish())
-
-    return docs.selectExpr(f"cast(`{id_col}` as long) doc_id", f"`{text}` text").mapInArrow(
+    return with_shard(tokens, terms, grow_tree(tokens, terms, n, size)).groupBy("shard").applyInArrow(
         run, ", ".join(f"{name} long" for name in PIECES))
