@@ -8,9 +8,11 @@ threshold taken from the page itself.  The paths above it hold the body text;
 the smallest element around them is the article, and all its blocks are kept,
 which saves short headings and one-word paragraphs.
 
-Elements that never hold main text (menus, headers, footers, forms, scripts,
-adverts, notices, comments and the like) are left out before the ratios are
-taken, by tag name or by a word in class, id or role.
+Elements that seldom hold main text (menus, headers, footers, forms, adverts,
+notices, comments and the like) are left out before the ratios are taken, by
+tag name or by a word in class, id or role.  One that holds most of the page's
+text and punctuation stays in when its best path has higher ratios than all
+that lies outside, as a form around the whole page does.
 
 Each page is one row and is read whole.  Null and empty pages, and pages
 without text, give an empty text.
@@ -39,9 +41,11 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 BOILERPLATE_TAGS = frozenset(
     "head nav header footer aside form button select menu dialog".split())
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|menu|nav\w*|newsletter"
-    r"|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
-    r"(?=$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?<!with[_-])(?<!has[_-])(?<!no[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|menu|nav\w*|newsletter"
+    r"|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar)"
+    r"(?=$|[\s_-])|(?:^|\s)widget(?=$|\s)", re.I)
+# An element under this many characters is no article if the page has other text.
+LEAST_ARTICLE = 200
 # Start tags that end an open element of the same family.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -49,16 +53,55 @@ STOPS = frozenset("ul ol dl table tbody article section div main body".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
 
-def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
+Block = tuple[tuple[str, ...], str]
+
+
+def _ratios(blocks: list[Block]) -> list[tuple[float, float]]:
+    """Text length and punctuation of each block's tag path, divided by the path's number of blocks."""
+    paths = [tuple(x.partition(":")[0] for x in around) for around, _ in blocks]
+    total: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
+    for path, (_, text) in zip(paths, blocks):
+        t = total[path]
+        t[0] += 1
+        t[1] += len(text)
+        t[2] += len(PUNCTUATION.findall(text))
+    return [(t[1] / t[0], (t[2] + 1) / t[0]) for t in map(total.__getitem__, paths)]
+
+
+def _outside_boilerplate(blocks: list[Block], marked: set[str]) -> list[Block]:
+    """The blocks outside ``marked`` elements, but for marked ones that hold the article."""
+    def best(some: list[Block]) -> float:
+        return max((a * b for a, b in _ratios(some)), default=0)
+
+    marked = set(marked)
+    while True:
+        outside, inside = [], defaultdict(list)
+        for block in blocks:
+            mark = next((x for x in block[0] if x in marked), None)
+            (outside if mark is None else inside[mark]).append(block)
+        if not inside:
+            return outside
+        mark = max(inside, key=lambda x: sum(len(text) for _, text in inside[x]))
+        chars, all_chars = (sum(len(text) for _, text in some) for some in (inside[mark], blocks))
+        if 2 * chars <= all_chars or outside and chars < LEAST_ARTICLE:
+            return outside
+        marks, all_marks = (sum(len(PUNCTUATION.findall(text)) for _, text in some) for some in (inside[mark], blocks))
+        if 2 * marks <= all_marks or best(inside[mark]) <= best(outside):
+            return outside
+        marked.remove(mark)
+
+
+def blocks_of(page: str) -> list[Block]:
     """Blocks of text outside boilerplate, each with the numbered elements around it."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, its name with a number, boilerplate
-    found: list[tuple[tuple[str, ...], str]] = []
+    stack: list[tuple[str, str]] = [("", "")]  # tag, its name with a number
+    found: list[Block] = []
+    marked: set[str] = set()
     words: list[str] = []
     number = 0
 
     def close() -> None:
         text = " ".join("".join(words).split())
-        if text and not stack[-1][2]:
+        if text:
             found.append((tuple(s[1] for s in stack[1:]), text))
         words.clear()
 
@@ -88,11 +131,11 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
                     break
             number += 1
             names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes))
-            bad = stack[-1][2] or tag in BOILERPLATE_TAGS or tag not in ("html", "body", "article", "main") and bool(
-                BOILERPLATE_NAMES.search(names))
-            stack.append((tag, f"{tag}:{number}", bad))
+            stack.append((tag, f"{tag}:{number}"))
+            if tag in BOILERPLATE_TAGS or tag not in ("html", "body", "article", "main") and BOILERPLATE_NAMES.search(names):
+                marked.add(stack[-1][1])
     close()
-    return found
+    return _outside_boilerplate(found, marked)
 
 
 def main_text(page: str | None) -> str:
@@ -101,13 +144,7 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     paths = [tuple(x.partition(":")[0] for x in around) for around, _ in blocks]
-    total: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, (_, text) in zip(paths, blocks):
-        t = total[path]
-        t[0] += 1
-        t[1] += len(text)
-        t[2] += len(PUNCTUATION.findall(text))
-    ratios = [(t[1] / t[0], (t[2] + 1) / t[0]) for t in map(total.__getitem__, paths)]
+    ratios = _ratios(blocks)
 
     def smooth(values: list[float]) -> list[float]:
         ends = [values[0], *values, values[-1]]
