@@ -2,8 +2,9 @@
 
 Every line is judged on its own by three kinds of rule.  *Punctuation*: prose
 has sentence marks and is not littered with symbols.  *Navigation*: menu
-lines are separated by bars or arrows.  *Boilerplate*: phrases of cookie
-banners, sign-in prompts and legal footers.  Lines that fail go; a document
+lines are short items separated by bars or arrows; quotation marks of that
+shape are none.  *Boilerplate*: phrases of cookie banners, sign-in prompts and
+legal footers, in a short line or as much of a line.  Lines that fail go; a document
 that loses more than ``max_loss`` of its characters is rejected.
 
 Everything is a DataFrame expression on one row, so there is no shuffle and a
@@ -21,22 +22,40 @@ from ledgerlift.llm.common import let, words
 SENTENCE_MARK = r"[.!?…。！？:;][\p{Pe}\p{Pf}\"'*_]*(?:\s|$)"
 SYMBOLS = r"[#*$%&|<>]"
 LITTER = r"[#*$%&|<>]|[!?]{2}"
-NAVIGATION = r"[|»›→•][^|»›→•]*[|»›→•]|[|»›→•]\s*$"
+SEPARATED = r"[|»›→•][^|»›→•]*[|»›→•]|[|»›→•]\s*$"
+QUOTED = r"»[^»«]*«|«[^»«]*»|›[^›‹]*‹|‹[^›‹]*›"
+# A short item before » that doesn't end like a sentence, as the end of a quotation does.
+ITEM = r"[^|»›→•]{0,40}(?<![.!?…,\s\xA0])[\s\xA0]*[»›]"
+NAVIGATION = (
+    r"[|→•][^|»›→•]*[|»›→•]|[»›][^|»›→•]*[|→•]|[|→•]\s*$"
+    rf"|[»›]{ITEM}|^{ITEM}\s*$"
+)
 BOILERPLATE = (
     r"(?i)\b(?:accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)|all rights reserved"
     r"|enable javascript|sign in|log in|subscribe to|read more|share on|back to top|skip to content)\b"
 )
 # A line may hold one litter mark for each so many characters.
 CHARS_PER_MARK = 20
+# Boilerplate phrases condemn lines up to this length, and longer ones of which they are a tenth.
+SHORT_LINE = 100
+
+
+def _is_navigation(line: Column) -> Column:
+    return line.rlike(SEPARATED) & F.regexp_replace(line, QUOTED, "").rlike(NAVIGATION)
+
+
+def _is_boilerplate(line: Column) -> Column:
+    rest = F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    return line.rlike(BOILERPLATE) & ((F.length(line) <= SHORT_LINE) | (10 * rest <= 9 * F.length(line)))
 
 
 def line_passes(line: Column) -> Column:
     """Whether one non-blank line reads like prose."""
     return (
         line.rlike(SENTENCE_MARK)
-        & ~line.rlike(NAVIGATION)
+        & ~_is_navigation(line)
         & (F.regexp_count(line, F.lit(LITTER)) * CHARS_PER_MARK <= F.length(line))
-        & ~line.rlike(BOILERPLATE)
+        & ~_is_boilerplate(line)
     )
 
 
