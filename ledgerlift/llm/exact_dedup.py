@@ -180,7 +180,7 @@ def mark_copies(docs: DataFrame, is_new: F.Column, id_col: str = "doc_id", text:
     rows = stored(rows.select(id_col, "digest", F.col("_new").alias("is_new")), "digests")
     snapshot = stored(digest_groups(rows.where("not is_new"), id_col), "snapshot")
     batch = stored(digest_groups(rows.where("is_new"), id_col), "batch")
-    shards = max(1, -(-snapshot.count() // PER_SHARD))
+    shards = max(1, -(-max(snapshot.count(), batch.count()) // PER_SHARD))
     hits = screen(batch, build_filters(snapshot, shards), shards)
     pairs = stored(hits.select("digest", "newest").join(
         snapshot.select("digest", F.col("newest").alias("known")), "digest"), "pairs")
