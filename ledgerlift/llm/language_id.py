@@ -34,6 +34,15 @@ def letters(text: str | None) -> str:
     return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
+def _equal_parts(texts: list[bytes], room: int) -> list[bytes]:
+    """The start of every text, so that all fit; what short texts leave free goes to longer ones."""
+    parts = [b""] * len(texts)
+    for left, i in zip(range(len(texts), 0, -1), sorted(range(len(texts)), key=lambda i: len(texts[i]))):
+        parts[i] = texts[i][:max(0, room // left - 1)]
+        room -= len(parts[i]) + 1
+    return parts
+
+
 def train(
     labelled: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang",
     rows_per_language: int = 300, dictionary_bytes: int = 1 << 16,
@@ -41,7 +50,8 @@ def train(
     """One dictionary per language from about ``rows_per_language`` rows of each.
 
     Rows are chosen by a hash of their id, so the choice doesn't depend on how
-    the table is stored.  Each row gives at most an equal share of the bytes.
+    the table is stored.  Each row gives an equal share of the bytes, from a
+    place in its text that is chosen by a hash too.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[lang]: r["count"] for r in known.groupBy(lang).count().collect()}
@@ -52,11 +62,13 @@ def train(
     for name, n in counts.items():
         share = F.when(F.col(lang) == name, min(1.0, rows_per_language / n)).otherwise(share)
     each = max(200, 4 * dictionary_bytes // rows_per_language)
-    chosen = known.where(unit < share).select(id_col, lang, F.substring(text, 1, each).alias("text"))
-    parts: dict[str, list[str]] = {}
+    places = F.greatest(F.length(text) - each + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64(F.lit("place"), F.col(id_col)), places) + 1).cast("int")
+    chosen = known.where(unit < share).select(id_col, lang, F.substring(F.col(text), start, F.lit(each)).alias("text"))
+    parts: dict[str, list[bytes]] = {}
     for row in chosen.orderBy(id_col).collect():
-        parts.setdefault(row[lang], []).append(letters(row["text"]))
-    return {name: " ".join(texts).encode()[-dictionary_bytes:] for name, texts in sorted(parts.items())}
+        parts.setdefault(row[lang], []).append(letters(row["text"]).encode())
+    return {name: b" ".join(_equal_parts(texts, dictionary_bytes)) for name, texts in sorted(parts.items())}
 
 
 class Classifier:
