@@ -16,16 +16,18 @@ without ``://``, has an empty host and path, is fit by no rule and allowed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AUTHORITY = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Public suffixes of two labels; every other suffix is the last label.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
+# The list of publicsuffix.org, with its licence in the file.
+SUFFIX_LIST = Path(__file__).with_name("public_suffix_list.dat")
 # The policy is a short hand-written list that is compiled into the plan.
 MAX_RULES = 1000
 
@@ -60,12 +62,42 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def domains(host: Column) -> dict[str, Column]:
-    """Registered domain and public suffix of a host."""
+@cache
+def public_suffixes() -> tuple[str, ...]:
+    """All rules of the list; names in other scripts also in the form that URLs use."""
+    lines = [x.split()[0] for x in SUFFIX_LIST.read_text(encoding="utf-8").splitlines() if x.strip() and not x.startswith("//")]
+    ascii_form = lambda rule: ".".join(x if x.isascii() else "xn--" + x.encode("punycode").decode() for x in rule.split("."))
+    return tuple(dict.fromkeys([*lines, *map(ascii_form, lines)]))
+
+
+def suffix_labels(rules: Sequence[str]) -> Callable[[str | None], int]:
+    """A function from a host to the number of labels in its public suffix."""
+    known, deepest = frozenset(rules), max((r.count(".") + 2 for r in rules), default=1)
+
+    def labels(host: str | None) -> int:
+        parts = (host or "").split(".")[-deepest:]
+        for i in range(len(parts)):
+            name, above = ".".join(parts[i:]), ".".join(parts[i + 1:])
+            if f"!{name}" in known:
+                return len(parts) - i - 1
+            if name in known or above and f"*.{above}" in known:
+                return len(parts) - i
+        return 1
+
+    return labels
+
+
+def domains(host: Column, suffixes: Sequence[str] | None = None) -> dict[str, Column]:
+    """Registered domain and public suffix of a host.
+
+    ``suffixes`` are rules as publicsuffix.org writes them (``co.uk``, ``*.ck``,
+    ``!www.ck``), by default its whole list.  The longest rule counts, an
+    exception before all others; without a rule the suffix is the last label.
+    The rules are a set in a Python function, as thousands of literals would
+    fill the plan.
+    """
     parts = F.split(host, r"\.")
-    suffix = F.when(
-        F.array_join(F.slice(parts, -F.least(F.size(parts), F.lit(2)), 2), ".").isin(*TWO_LABEL_SUFFIXES), 2
-    ).otherwise(1)
+    suffix = F.udf(suffix_labels(public_suffixes() if suffixes is None else suffixes), "int")(host)
     last = lambda n: F.array_join(F.slice(parts, -F.least(F.size(parts), n), n), ".")
     return {"domain": last(suffix + 1), "suffix": last(suffix)}
 
@@ -87,7 +119,7 @@ def _strength(groups: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / between - 1)) if between > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] | None = None) -> DataFrame:
     """Posterior of each labelled host's share of good pages.
 
     ``outcomes`` has ``host`` and ``good`` (0 or 1; null rows don't count).
@@ -99,7 +131,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         outcomes.where("host is not null and good is not null")
         .groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
     )
-    hosts = hosts.withColumns(domains(F.col("host")))
+    hosts = hosts.withColumns(domains(F.col("host"), suffixes))
     total = hosts.agg(F.sum("good").alias("g"), F.sum("n").alias("n")).first()
     mean = ((total["g"] or 0) + 1) / ((total["n"] or 0) + 2)
     levels = [outcomes.sparkSession.createDataFrame(
@@ -123,7 +155,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 def judge_urls(
     pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), url: str = "url",
-    min_good: float = 0.5, sigmas: float = 2.0,
+    min_good: float = 0.5, sigmas: float = 2.0, suffixes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``good_bound`` and ``verdict`` to every page.
 
@@ -133,13 +165,13 @@ def judge_urls(
     """
     a, b = F.col("a"), F.col("b")
     bound = a / (a + b) + sigmas * F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1)))
-    known = host_reputation(outcomes).select("level", "name", F.least(bound, F.lit(1.0)).alias("bound"))
+    known = host_reputation(outcomes, suffixes).select("level", "name", F.least(bound, F.lit(1.0)).alias("bound"))
     level = lambda name: known.where(F.col("level") == name).select(
         F.col("name").alias(f"_{name}"), F.col("bound").alias(f"_{name}_bound"))
     overall = known.where("level = 'all'").first()["bound"]
 
     out = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    out = out.withColumns({f"_{k}": v for k, v in domains(F.col("host")).items()})
+    out = out.withColumns({f"_{k}": v for k, v in domains(F.col("host"), suffixes).items()})
     out = out.withColumn("_host", F.col("host"))
     for name in ("host", "domain", "suffix"):
         out = out.join(level(name), f"_{name}", "left")
