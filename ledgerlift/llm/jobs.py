@@ -1,8 +1,8 @@
 """The text operators applied to whole tables of a folder.
 
 Each function takes a SparkSession and the folder that holds
-``documents.parquet``, ``pages.parquet`` and ``labels.parquet`` and returns
-one row per document, page or piece with production settings.
+its tables as Parquet and returns one row per document, page, piece or component
+with production settings.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlift.llm import byte_bpe, exact_dedup, host_reputation, html_text, language_id, line_cleaning, packing, repeated_passages, secret_scan, simhash
+from ledgerlift.llm import (
+    byte_bpe, decontamination, exact_dedup, host_reputation, html_text, language_id, line_cleaning, packing,
+    repeated_passages, secret_scan, simhash, whitening,
+)
 from ledgerlift.settings import source_path
 
 URL_RULES = (
@@ -116,3 +119,17 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Every piece of every document in training sequences of 1024 tokens."""
     return packing.pack(_table(spark, folder, "documents"), _ranks(ranks_path))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text, and from which items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitening.whiten(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
