@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlift.operators.dedupe import dedupe_by_key
 from ledgerlift.operators.merge import check_no_new_columns, schema_drift, upsert
-from ledgerlift.sinks.store import TableStore
+from ledgerlift.sinks.store import Part, TableStore
 
 MODES = ("incremental", "full", "append")
 
@@ -63,16 +63,48 @@ def sink_upsert(
 ) -> str:
     """Upsert staged rows by ``key``: overwrite matches, insert the rest, never delete.
 
-    A missing target is created with the staging schema; upserting into an
-    empty target leaves the deduplicated staged rows, so that case writes
-    them directly.  ``deduplicated`` says the caller already reduced the
-    staged rows to one per key.
+    A missing target is created with the staging schema.  Only the parts of the
+    target that hold a staged key are written anew.  ``deduplicated`` says the
+    caller already reduced the staged rows to one per key.
     """
+    rows = staged if deduplicated else dedupe_by_key(staged, key, order)
     if not store.exists(name):
-        rows = staged if deduplicated else dedupe_by_key(staged, key, order)
-        return store.publish(name, rows)
-    target = store.read(name)
-    return store.publish(name, upsert(target, staged, key, order, deduplicated))
+        return store.publish(name, rows, key)
+    check_no_new_columns(staged, store.read(name, ()))
+    old, others = _affected(store, name, rows, key)
+    return store.publish(name, upsert(old, rows, key, deduplicated=True), key, others)
+
+
+def _affected(store: TableStore, name: str, keys: DataFrame, key: str) -> tuple[DataFrame, list[Part]]:
+    """The target's rows in the parts that a change of ``keys`` writes anew, and the parts that stay."""
+    touched = store.parts_with(name, keys, key)
+    return store.read(name, touched), [p for p in store.parts(name) if p not in touched]
+
+
+def sink_merge(store: TableStore, name: str, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = ()) -> str:
+    """Keep the first row of each key by ``order``, be it the target's or a staged one.
+
+    Ties are broken by the other columns, so the target depends neither on the
+    order in which rows are merged nor on merging some of them again.  All rows
+    without a key count as one.
+    """
+    if not store.exists(name):
+        return store.publish(name, dedupe_by_key(staged, key, order), key)
+    check_no_new_columns(staged, store.read(name, ()))
+    old, others = _affected(store, name, staged, key)
+    return store.publish(name, dedupe_by_key(old.unionByName(align_to(staged, old)), key, order), key, others)
+
+
+def sink_delete(store: TableStore, name: str, keys: DataFrame, key: str) -> DataFrame:
+    """Delete the target's rows whose key is in ``keys``; returns them as they were.
+
+    Rows without a key stay.  Nothing is written if no row is deleted.
+    """
+    old, others = _affected(store, name, keys, key)
+    deleted = old.join(keys.select(key), key, "left_semi").select(*old.columns)
+    if not deleted.isEmpty():
+        store.publish(name, old.join(keys.select(key), key, "left_anti").select(*old.columns), key, others)
+    return deleted
 
 
 def publish(
