@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlift.functions.expressions import prefixed_key
 from ledgerlift.jobs import messages as M
 from ledgerlift.jobs.state import SyncState
 from ledgerlift.operators.conform import conform_schema
 from ledgerlift.operators.dedupe import dedupe_by_key
-from ledgerlift.plans.extracts import EXTRACTS
+from ledgerlift.plans.extracts import DOCUMENT_FAMILIES, EXTRACTS
 from ledgerlift.settings import BACKFILL_DAYS_BACK, CURRENT_DB, DAYS_BACK, HISTORY_DBS
-from ledgerlift.sinks.publish import publish, validate_mode
+from ledgerlift.sinks.publish import publish, sink_delete, validate_mode
 from ledgerlift.sinks.store import Staged, TableStore
 from ledgerlift.sources.sql_extract import run_sql_extract_file, target_name
 from ledgerlift.sources.tables import SourceTables
@@ -123,6 +124,25 @@ def last_database_wins(staged: DataFrame, key: str, order: Sequence[str]) -> Dat
     return keyed.unionByName(unkeyed).drop(RANK)
 
 
+def purge_deleted_lines(
+    store: TableStore, tables: SourceTables, table: str = "till_sale_lines", db: str = CURRENT_DB,
+) -> DataFrame:
+    """Delete the target's lines that the database no longer has; returns them as they were.
+
+    A line is also gone when its header is.  Only keys are compared, so the age
+    of a document doesn't matter.  Documents without lines stay.  The target
+    ``<table>_purged`` keeps the rows of the last purge.
+    """
+    family = next(f for f in DOCUMENT_FAMILIES if f.name == table)
+    heads = tables.scoped(family.heads, db).select(F.col("ID").alias("RefAg"))
+    lines = tables.scoped(family.rows, db).select("ID", "RefAg").join(heads, "RefAg", "left_semi")
+    live = lines.select(prefixed_key(family.prefix, "ID").alias("ID"))
+    published = store.read(table).select("ID").where(F.col("ID") != family.prefix)
+    with store.staging(f"{table}_gone", published.join(live, "ID", "left_anti").distinct()) as gone:
+        store.publish(f"{table}_purged", sink_delete(store, table, gone.frame, "ID"))
+    return store.read(f"{table}_purged")
+
+
 def _publish_staged(store: TableStore, table: str, staged: DataFrame, mode: str, key: str | None,
                     dbs: Sequence[str]) -> None:
     """Publish rows staged from one or more databases (tagged ``db``), in database order."""
@@ -265,13 +285,11 @@ def sync_dataset(
 
     Databases are the outer loop (history in order, then current, during a
     backfill).  Up to ``parallelism`` pairs are staged as concurrent Spark
-    jobs; each table is then published once from its staged pairs, in table
-    order, which leaves every target as pair-by-pair loading would.
+    jobs and then published in order.
 
     The first pair that fails, in staging or in publishing, stops the tenant:
-    it is reported ``failed`` and logged, no new pair is begun, and what isn't
-    published is ``skipped``.  After a staging failure the pairs before it are
-    still published.  Targets published earlier stay.
+    it is reported ``failed`` and logged, and all pairs after it are
+    ``skipped``.  The pairs before it are published.
     """
     as_of = _now_if_none(as_of)
     jobs = [j for j in config.jobs if only is None or j.table in only]
@@ -287,56 +305,45 @@ def sync_dataset(
     log.info(M.START.format(tenant=config.tenant, backfill=backfill))
     pairs = [(db, job) for db in dbs for job in jobs]
 
-    stopped = threading.Event()
+    failing = len(pairs)  # the first pair known to fail; those before it are still staged
+    lock = threading.Lock()
 
     def shown(job: TableJob) -> str:
         mode, _ = job.resolved()
         return "append" if backfill and mode == "full" else mode
 
-    def stage_pair(db: str, job: TableJob) -> Staged | Exception | None:
-        """The staged rows, the error, or nothing when an earlier failure stopped the run."""
-        if stopped.is_set():
+    def stage_pair(i: int) -> Staged | Exception | None:
+        """The staged rows, the error, or nothing after a pair that failed."""
+        nonlocal failing
+        if i > failing:
             return None
+        db, job = pairs[i]
         days = config.backfill_days_back if backfill else config.days_back if job.days_back is None else job.days_back
         log.info(M.ATTEMPT.format(tenant=config.tenant, db=db, table=job.table, mode=job.resolved()[0],
                                   backfill=backfill, days_back=days))
         try:
             return store.stage(job.table, conformed_extract(tables, job.table, db, as_of, days))
         except Exception as error:
-            stopped.set()
+            with lock:
+                failing = min(failing, i)
             return error
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pairs)))) as pool:
-        outcomes = list(pool.map(lambda pair: stage_pair(*pair), pairs))
-    # The first error in order decides; what was staged after it isn't published.
-    stop = next((i for i, o in enumerate(outcomes) if isinstance(o, Exception)), len(pairs))
+        outcomes = list(pool.map(stage_pair, range(len(pairs))))
     status = ["skipped"] * len(pairs)
     failure: str | None = None
-
-    def failed(i: int, error: Exception) -> str:
-        db, job = pairs[i]
-        status[i] = "failed"
-        log.error(M.TABLE_ERROR.format(tenant=config.tenant, db=db, table=job.table, error=_reason(error)))
-        return _reason(error)
-
     try:
-        for job in jobs:
-            mine = [i for i in range(stop) if pairs[i][1] is job]
-            if not mine:
-                continue
-            frames = [outcomes[i].frame.withColumn("db", F.lit(pairs[i][0])) for i in mine]
+        for i, (db, job) in enumerate(pairs):
             try:
-                _publish_staged(store, job.table, functools.reduce(DataFrame.unionByName, frames), shown(job),
-                                job.resolved()[1], [pairs[i][0] for i in mine])
+                if isinstance(outcomes[i], Exception):
+                    raise outcomes[i]
+                _publish_staged(store, job.table, outcomes[i].frame, shown(job), job.resolved()[1], [db])
             except Exception as error:
-                failure = failed(mine[0], error)
+                status[i], failure = "failed", _reason(error)
+                log.error(M.TABLE_ERROR.format(tenant=config.tenant, db=db, table=job.table, error=failure))
                 break
-            for i in mine:
-                status[i] = "ok"
-                log.info(M.LOADED.format(tenant=config.tenant, db=pairs[i][0], table=job.table,
-                                         rows=outcomes[i].rows, mode=shown(job)))
-        if stop < len(pairs) and failure is None:
-            failure = failed(stop, outcomes[stop])
+            status[i] = "ok"
+            log.info(M.LOADED.format(tenant=config.tenant, db=db, table=job.table, rows=outcomes[i].rows, mode=shown(job)))
     finally:
         for outcome in outcomes:
             if isinstance(outcome, Staged):

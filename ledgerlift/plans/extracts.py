@@ -16,10 +16,10 @@ with their fallback to the header, depend on the line and come last.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlift.functions.expressions import (
@@ -111,6 +111,7 @@ def document_lines(
     as_of: dt.datetime | None = DEFAULT_AS_OF,
     days_back: int | None = DAYS_BACK,
     since: dt.date | None = None,
+    carry: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per document line (plus ``db``) for one family.
 
@@ -118,6 +119,7 @@ def document_lines(
     documents dated on or after that day (a stored watermark).  Invoices
     keep headers without lines; the other families keep coded lines only
     (an empty code is kept) and so drop headers without such lines.
+    ``carry`` adds columns made from the header's own.
     """
     cond = database_predicate(dbs)
     if family.direction is not None:
@@ -190,7 +192,8 @@ def document_lines(
             Sklad=F.col("_w_SText"),
             AUcet=F.coalesce(F.col("r_AUcet"), F.col("AUcet")),
         )
-    return joined.select(F.col("db"), *[exprs[c].alias(c) for c in family.columns])
+    extra = [value.alias(name) for name, value in (carry or {}).items()]
+    return joined.select(F.col("db"), *[exprs[c].alias(c) for c in family.columns], *extra)
 
 
 # ------------------------------------------------------------------ stock --

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.conform import conform_schema
@@ -217,3 +217,68 @@ def stock_value_by_warehouse(tables: SourceTables) -> DataFrame:
         F.sum(F.col("StavZ") * F.col("VNakup")).alias("stock_value"),
         F.count_if((F.col("StavZ") != 0) & F.col("VNakup").isNull()).alias("unpriced_cards"),
     )
+
+
+def till_margin_by_category(spark: SparkSession, database: str) -> DataFrame:
+    """Till sales and their cost at current purchase prices by month and item category.
+
+    Reads the targets ``till_sale_lines`` and ``stock_attributes`` of a catalog
+    database.  Item codes match without regard to case and outer spaces.
+    Several cards of one code count as one item: the smallest category, the mean
+    price.
+    """
+    item = F.upper(F.trim("IDS")).alias("item")
+    items = spark.table(f"`{database}`.stock_attributes").groupBy(item).agg(
+        F.min("kategorie").alias("kategorie"), F.avg(F.col("VNakup").cast("double")).alias("price"))
+    lines = spark.table(f"`{database}`.till_sale_lines").select(
+        F.upper(F.trim("Kod")).alias("item"), F.trunc("Datum", "month").alias("month"), "Mnozstvi", "Kc")
+    # A few items make up most sales, so lines are summed up by item before they meet its price.
+    known = F.col("Mnozstvi").isNotNull()
+    sold = lines.groupBy("month", "item").agg(
+        F.count("*").alias("lines"), F.sum("Mnozstvi").alias("quantity"), F.sum("Kc").alias("amount"),
+        F.count_if(~known).alias("unmeasured"))
+    priced = sold.join(items, "item", "left")
+    return priced.groupBy("month", "kategorie").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("amount").alias("amount"),
+        F.sum(F.col("quantity") * F.col("price")).alias("cost"),
+        F.sum(F.when(F.col("price").isNull(), F.col("lines")).otherwise(F.col("unmeasured"))).alias("uncosted_lines"),
+    )
+
+
+def expiring_stock_forecast(
+    tables: SourceTables, db: str, today: dt.date, days: int = 100,
+) -> DataFrame:
+    """How much of each item's stock will expire unsold at the recent pace of the tills, and what it cost.
+
+    The pace is the mean of the last ``days`` days.  Stock sells in order of
+    expiry and up to the day before it.  Of the stock up to some lot, the sales are
+    its sum, or less if a lot among it had too few days: the smallest, over these
+    lots, of what sells until the lot expires plus all stock after it.
+    """
+    def code(column: str) -> Column:
+        return F.upper(F.trim(column))
+
+    now = F.lit(today)
+    cards = tables.scoped("stock_cards", db).select("ID", code("IDS").alias("item"), F.col("VNakup").cast("double").alias("price"))
+    lots = tables.scoped("card_lots", db).where((F.col("StavVC") > 0) & F.col("DatExp").isNotNull()).distinct()
+    stock = lots.join(cards.select(F.col("ID").alias("RefAg"), "item"), "RefAg").groupBy(
+        "item", F.col("DatExp").cast("date").alias("expires")).agg(F.sum("StavVC").alias("balance"))
+    recent = tables.scoped("ph_heads", db).where(
+        (F.col("Datum") >= F.lit(today - dt.timedelta(days))) & (F.col("Datum") < now)).select(F.col("ID").alias("RefAg"))
+    sales = tables.scoped("ph_rows", db).select("RefAg", code("Kod").alias("item"), "Mnozstvi").join(recent, "RefAg").groupBy(
+        "item").agg((F.sum("Mnozstvi") / days).alias("pace"))
+    prices = cards.groupBy("item").agg(F.avg("price").alias("price"))
+    lots = stock.join(sales, "item", "left").join(prices, "item", "left").select(
+        "item", "expires", "balance", F.greatest(F.datediff("expires", now), F.lit(0)).alias("days_left"),
+        F.greatest(F.coalesce("pace", F.lit(0.0)), F.lit(0.0)).alias("pace"), "price")
+    so_far = Window.partitionBy("item").orderBy("expires").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("item").orderBy("expires")
+    sums = lots.withColumn("stock", F.sum("balance").over(so_far))
+    short = F.least(F.lit(0.0), F.min(F.col("pace") * F.col("days_left") - F.col("stock")).over(so_far))
+    lost = sums.withColumn("lost", -short)
+    unsold = F.round(F.col("lost") - F.lag("lost", 1, 0.0).over(before), 4)
+    return lost.withColumn("unsold", unsold).select(
+        "item", "expires", "balance", "days_left", F.round("pace", 4).alias("daily_sales"), "unsold",
+        (F.col("unsold") * F.col("price")).alias("unsold_value"))

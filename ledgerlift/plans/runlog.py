@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.jobs.messages import LOADER_LOGGER
+from ledgerlift.operators.running import largest_before
 
 BLOCK_SIZE = 1 << 20
 
@@ -31,6 +32,7 @@ _LINE = r"(?s)^(.{19}) - (.+?) - ([A-Z]+) - (.*)$"
 _TAGGED = r"(?s)^\[([^\]]+)\] (.*)$"
 START_PATTERN = r"^START \(backfill=(\w+)\)"
 _ATTEMPT = r"^(\S+) / (\S+) \(mode=([^,)]*)"
+_WINDOW = r"^\S+ / \S+ \(mode=[^,)]*,.*days_back=(\d+)\)"
 _LOADED = r"^✓ (\S+) / (\S+): (\d+) řádků \(([^)]*)\)"
 _TABLE_ERROR = r"^Chyba u ([^/]+)/([^:]+): "
 _SUCCESS = r"^✓ Hotovo za ([0-9.]+)s"
@@ -85,8 +87,8 @@ def loader_lines_with_runs(log: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- run stats --
 
-def run_partials(lines: DataFrame) -> DataFrame:
-    """Mergeable statistics per (tenant, run_line_no) from lines already assigned to runs."""
+def run_partials(lines: DataFrame, *by: str) -> DataFrame:
+    """Mergeable statistics per (tenant, run_line_no), and ``by``, from lines already assigned to runs."""
     body = F.col("body")
     is_start = body.rlike(START_PATTERN) & (F.col("line_no") == F.col("run_line_no"))
     success = body.rlike(_SUCCESS)
@@ -102,7 +104,7 @@ def run_partials(lines: DataFrame) -> DataFrame:
         ),
     )
     loaded_rows = F.when(body.rlike(_LOADED), F.regexp_extract(body, _LOADED, 3).try_cast("long"))
-    return lines.groupBy("tenant", "run_line_no").agg(
+    return lines.groupBy("tenant", "run_line_no", *by).agg(
         F.max(F.when(is_start, F.col("ts"))).alias("run_start"),
         F.max(F.when(is_start, F.lower(F.regexp_extract(body, START_PATTERN, 1)) == "true")).alias("backfill"),
         F.max(end).alias("end"),
@@ -161,23 +163,22 @@ def run_recent_errors(log: DataFrame, keep: int = 5, width: int = 100) -> DataFr
     )
 
 
+def table_events(log: DataFrame) -> DataFrame:
+    """Lines that begin, finish or fail the load of one table, with ``db`` and ``table_name``."""
+    body = F.col("body")
+    named = [(body.rlike(p), p) for p in (_ATTEMPT, _LOADED, _TABLE_ERROR)]
+
+    def part(i: int) -> Column:
+        return F.coalesce(*[F.when(found, F.regexp_extract(body, p, i)) for found, p in named])
+
+    return loader_lines_with_runs(log).select(
+        "tenant", "line_no", "ts", "body", part(1).alias("db"), part(2).alias("table_name")).where(F.col("db").isNotNull())
+
+
 def table_load_history(log: DataFrame) -> DataFrame:
     """Per tenant, database and table: attempts, loads, rows, failures, last load time and mode."""
-    lines = loader_lines_with_runs(log)
+    events = table_events(log)
     body = F.col("body")
-    db = (
-        F.when(body.rlike(_ATTEMPT), F.regexp_extract(body, _ATTEMPT, 1))
-        .when(body.rlike(_LOADED), F.regexp_extract(body, _LOADED, 1))
-        .when(body.rlike(_TABLE_ERROR), F.regexp_extract(body, _TABLE_ERROR, 1))
-    )
-    table = (
-        F.when(body.rlike(_ATTEMPT), F.regexp_extract(body, _ATTEMPT, 2))
-        .when(body.rlike(_LOADED), F.regexp_extract(body, _LOADED, 2))
-        .when(body.rlike(_TABLE_ERROR), F.regexp_extract(body, _TABLE_ERROR, 2))
-    )
-    events = lines.select("tenant", "line_no", "ts", "body", db.alias("db"), table.alias("table_name")).where(
-        F.col("db").isNotNull()
-    )
     is_load = body.rlike(_LOADED)
     last = F.max(F.when(is_load, F.struct("line_no", "ts", F.regexp_extract(body, _LOADED, 4).alias("mode"))))
     agg = events.groupBy("tenant", "db", "table_name").agg(
@@ -207,3 +208,60 @@ def conversion_warning_counts(log: DataFrame) -> DataFrame:
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
+
+
+def sync_coverage_gaps(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Stretches of time whose saved documents no incremental load has read.
+
+    A load that began at time t with a look-back of N days has read what was
+    saved from t minus N days to t, if it succeeded.  One row per tenant,
+    database and table with such a load; a later load with a longer look-back
+    closes earlier gaps.
+    """
+    key = ["tenant", "db", "table_name"]
+    body = F.col("body")
+    begin = F.struct(
+        "line_no", (body.rlike(_WINDOW) & (F.regexp_extract(body, _ATTEMPT, 3) == "incremental")).alias("reads"), "ts",
+        F.regexp_extract(body, _WINDOW, 1).try_cast("int").alias("days"))
+    events = table_events(log).where(body.rlike(_WINDOW) | ~body.rlike(_ATTEMPT))
+    paired = largest_before(events, key, ["line_no"], begin, F.floor(F.col("line_no") / block_size), "begun")
+    reads = paired.where(body.rlike(_LOADED) & F.col("begun.reads") & F.col("begun.ts").isNotNull()).select(
+        *key, "line_no", F.col("begun.ts").alias("at"),
+        (F.col("begun.ts") - F.make_dt_interval(F.col("begun.days"))).alias("since"))
+    # What is covered before a look-back begins ends with the latest load among those that look back further.
+    covered = largest_before(reads, key, ["since", "line_no"], F.col("at"), F.date_trunc("month", "since"), "covered")
+    paused = largest_before(covered, key, ["at", "line_no"], F.col("at"), F.date_trunc("month", "at"), "previous")
+    gap = F.col("since") > F.col("covered")
+    return paused.groupBy(*key).agg(
+        F.count("*").alias("reads"),
+        F.max("at").alias("last_read"),
+        F.count_if(gap).alias("gaps"),
+        F.coalesce(F.sum(F.when(gap, F.timestamp_diff("SECOND", "covered", "since"))), F.lit(0)).alias("uncovered_s"),
+        F.max(F.when(gap, F.col("covered"))).alias("gap_from"),
+        F.coalesce(F.max(F.timestamp_diff("SECOND", "previous", "at")), F.lit(0)).alias("longest_pause_s"),
+    )
+
+
+# ------------------------------------------------- summaries by block --
+
+def block_summaries(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Run statistics of each block of line numbers by itself.
+
+    Lines before a tenant's first START in a block belong to a run of an
+    earlier block; their ``run_line_no`` is NULL until ``merge_blocks``.
+    """
+    tagged = parse_lines(log).where(F.col("tenant").isNotNull()).withColumn("block", F.floor(F.col("line_no") / block_size))
+    within = Window.partitionBy("tenant", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.when(F.col("body").rlike(START_PATTERN), F.col("line_no"))
+    return run_partials(tagged.withColumn("run_line_no", F.max(start).over(within)), "block")
+
+
+def merge_blocks(summaries: DataFrame) -> DataFrame:
+    """The run summary from the statistics of all blocks, each block once."""
+    last = summaries.groupBy("tenant", "block").agg(F.max("run_line_no").alias("last"))
+    earlier = Window.partitionBy("tenant").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("tenant", "block", F.max("last").over(earlier).alias("carried"))
+    runs = summaries.join(carried, ["tenant", "block"]).withColumn("run_line_no", F.coalesce("run_line_no", "carried"))
+    return finalize_runs(runs.where(F.col("run_line_no").isNotNull()).groupBy("tenant", "run_line_no").agg(
+        *[F.max(c).alias(c) for c in ("run_start", "backfill", "end")],
+        *[F.sum(c).alias(c) for c in ("tables", "loaded", "rows_loaded", "errors")]))

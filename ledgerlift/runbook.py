@@ -559,6 +559,11 @@ def table_load_history(spark, source_dir) -> DataFrame:
     return _runlog.table_load_history(_tables(spark, source_dir).table("sync_log"))
 
 
+def sync_coverage_gaps(spark, source_dir) -> DataFrame:
+    """Stretches of time whose saved documents no incremental load has read, so that a backfill is due."""
+    return _runlog.sync_coverage_gaps(_tables(spark, source_dir).table("sync_log"))
+
+
 def conversion_warning_counts(spark, source_dir) -> DataFrame:
     """Value-conversion warnings per column and offending value."""
     return _runlog.conversion_warning_counts(_tables(spark, source_dir).table("sync_log"))
@@ -575,6 +580,15 @@ def stream_upsert_till_sale_lines(spark, source_dir, db=CURRENT_DB) -> DataFrame
     return store.read("till_sale_lines")
 
 
+def stream_upsert_invoice_lines(spark, source_dir, db=CURRENT_DB) -> DataFrame:
+    """Invoice target kept current from a stream of saved headers; the target after the stream."""
+    store = _store(spark, "stream_upsert_invoice_lines")
+    stream = table_stream(spark, source_dir, "fa_heads")
+    _upsert_stream.stream_upsert(spark, stream, _tables(spark, source_dir), store, f"{store.root}/_checkpoint",
+                                 "invoice_lines", db)
+    return store.read("invoice_lines").drop(_upsert_stream.SAVED)
+
+
 def stream_run_status(spark, source_dir) -> DataFrame:
     """Run summaries maintained from the loader log read as a stream of lines."""
     apply_session_conf(spark)
@@ -612,6 +626,20 @@ def stock_value_by_warehouse(spark, source_dir) -> DataFrame:
     return _reports.stock_value_by_warehouse(_tables(spark, source_dir))
 
 
+def expiring_stock_forecast(spark, source_dir, db=CURRENT_DB, today=DEFAULT_AS_OF.date()) -> DataFrame:
+    """Stock that will expire unsold at the recent pace of the tills, per item and expiry date."""
+    return _reports.expiring_stock_forecast(_tables(spark, source_dir), db, today)
+
+
+def till_margin_by_category(spark, source_dir, db=CURRENT_DB, as_of=DEFAULT_AS_OF, days_back=BACKFILL_DAYS_BACK,
+                            database="reporting") -> DataFrame:
+    """Till sales and their cost by month and category, from targets that it publishes in the catalog."""
+    store = TableStore(spark, run_folder(spark, "till_margin_by_category"), database)
+    for table in ("till_sale_lines", "stock_attributes"):
+        sync_table(store, _tables(spark, source_dir), table, db, X.as_timestamp_literal(as_of), days_back)
+    return _reports.till_margin_by_category(spark, database)
+
+
 EXAMPLE_TENANTS = (
     SyncConfig("north", "ledger_2026"),
     # The second table doesn't exist: the tenant stops there and the next one still runs.

@@ -12,22 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 
 from ledgerlift.sources.tables import ERP_TABLES, SourceTables, namespace_scan
 
 
-def register_source_views(tables: SourceTables, database: str, prefix: str = "") -> list[str]:
-    """Temporary views of every ERP table scoped to ``database``; returns the view names."""
-    names = []
-    for name in ERP_TABLES:
-        view = f"{prefix}{name}"
-        namespace_scan(tables, name, database).createOrReplaceTempView(view)
-        names.append(view)
-    return names
-
-
 def target_name(path: str) -> str:
     """The target a user extract file loads: its file name without extension."""
     return os.path.splitext(os.path.basename(path))[0]
@@ -36,14 +27,22 @@ def target_name(path: str) -> str:
 def run_sql_extract(
     tables: SourceTables, sql_text: str, database: str, as_of: dt.datetime, days_back: int
 ) -> DataFrame:
-    """Run user SQL over the source views of one database with the look-back parameters bound."""
-    register_source_views(tables, database)
-    args = {}
-    if ":days_back" in sql_text:
-        args["days_back"] = int(days_back)
-    if ":as_of" in sql_text:
-        args["as_of"] = as_of
-    return tables.spark.sql(sql_text, args=args or None)
+    """Run user SQL over the tables of one database with the look-back parameters bound.
+
+    The tables are named for this statement only: views of the caller with the
+    same names stay as they are, and extracts can run side by side.
+    """
+    spark = tables.spark
+    views = {name: f"_source_{uuid.uuid4().hex}" for name in ERP_TABLES}
+    args = {name: value for name, value in (("days_back", int(days_back)), ("as_of", as_of)) if f":{name}" in sql_text}
+    named = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
+    try:
+        for name, view in views.items():
+            namespace_scan(tables, name, database).createTempView(view)
+        return spark.sql(f"WITH {named} SELECT * FROM (\n{sql_text.strip().rstrip(';')}\n)", args=args or None)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def run_sql_extract_file(

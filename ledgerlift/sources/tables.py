@@ -1,14 +1,16 @@
 """Source tables of the ERP and the namespace scan that scopes them to one database.
 
-Every ERP table exists once per yearly accounting database; the raw tables
-carry that database's name in a ``db`` column.  ``SourceTables`` maps a
+Every ERP table exists once per yearly accounting database.  Either the raw
+tables carry that database's name in a ``db`` column, or every database is a
+catalog namespace of its own (``from_namespaces``).  ``SourceTables`` maps a
 logical table name to a DataFrame, and ``namespace_scan`` restricts it to
 one database so Catalyst pushes ``db = '<name>'`` into the Parquet scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import functools
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,20 @@ class SourceTables:
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "SourceTables":
         return cls(spark, lambda name: spark.table(f"{namespace}.{name}"))
 
+    @classmethod
+    def from_namespaces(cls, spark: SparkSession, namespaces: Mapping[str, str]) -> "SourceTables":
+        """One catalog namespace per database; ``namespaces`` maps the databases' names to them.
+
+        Each namespace's rows get their database's name as a constant, so a job
+        that asks for one database doesn't read the others.  Columns that a
+        database lacks are NULL.
+        """
+        def load(name: str) -> DataFrame:
+            frames = [spark.table(f"{space}.{name}").withColumn("db", F.lit(db)) for db, space in namespaces.items()]
+            return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+        return cls(spark, load)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "SourceTables":
         return cls(spark, lambda name: frames[name])
