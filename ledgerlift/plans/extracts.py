@@ -5,10 +5,10 @@ database), so one plan serves one database, several, or all of them; the
 public functions take one database and drop ``db``.
 
 Plan shape for the document families: the header window and the database
-restriction are pushed into the header scan.  With a window, the lines are
+restriction are pushed into the header scan.  With a short window, the lines are
 joined to the few headers left before anything else, so Spark can broadcast
-the headers and the lines of other documents are never shuffled.  Without one,
-partner, country, payment, till and warehouse are looked up at header grain
+the headers and the lines of other documents are never shuffled.  Otherwise, as
+in a backfill, partner, country, payment, till and warehouse are looked up at header grain
 first (headers are several times fewer than lines).  Activity and cost centre,
 with their fallback to the header, depend on the line and come last.
 """
@@ -34,6 +34,9 @@ from ledgerlift.operators.joins import code_list, join_header_lines, join_recent
 from ledgerlift.settings import CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF
 from ledgerlift.sources.tables import SourceTables, database_predicate
 
+# A window of more days takes in a good part of all documents.
+LONG_WINDOW = 366
+
 Databases = str | Iterable[str] | None
 
 
@@ -137,7 +140,7 @@ def document_lines(
         line_cond = _and(line_cond, F.col("Kod").isNotNull())
     lines = lines.where(line_cond) if line_cond is not None else lines
     how = "inner" if family.coded_only else "left"
-    if days_back is None and since is None:
+    if since is None and (days_back is None or days_back > LONG_WINDOW):
         joined = join_header_lines(_header_lookups(tables, family, heads), lines, how)
     else:
         joined = _header_lookups(tables, family, join_recent_lines(heads, lines, how))

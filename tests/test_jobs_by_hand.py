@@ -119,10 +119,9 @@ def test_expiring_stock_equals_a_day_by_day_simulation(spark, source):
     for r in t["ph_rows"]:
         if r.RefAg in recent and r.Kod is not None and r.Mnozstvi is not None:
             sold[r.Kod.strip(" ").upper()] += r.Mnozstvi
-    for lot in {tuple(x) for x in t["card_lots"]}:
-        lot = type(t["card_lots"][0])(*lot) if False else dict(zip(t["card_lots"][0].__fields__, lot))
-        if (lot["StavVC"] or 0) > 0 and lot["DatExp"] is not None and lot["RefAg"] in code:
-            stock[code[lot["RefAg"]]][lot["DatExp"].date()] += lot["StavVC"]
+    for lot in set(t["card_lots"]):
+        if (lot.StavVC or 0) > 0 and lot.DatExp is not None and lot.RefAg in code:
+            stock[code[lot.RefAg]][lot.DatExp.date()] += lot.StavVC
     want = {}
     for item, lots in stock.items():
         pace, left, day = max(0.0, sold[item] / 100), dict(lots), today

@@ -52,6 +52,45 @@ def test_failing_publish_stops_the_tenant_and_is_reported(spark, sf0001, folder,
     assert "✓ ledger_2026 / stock_levels" in text and "✓ ledger_2026 / stock_prices" not in text
 
 
+def test_a_pair_that_starts_after_a_later_one_failed_is_still_loaded(spark, sf0001, folder, monkeypatch):
+    class Reversed:
+        """Runs the last pair first, as workers may do."""
+        def __init__(self, max_workers):
+            pass
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            return False
+
+        def map(self, run, items):
+            return [run(i) for i in reversed(items)][::-1]
+
+    monkeypatch.setattr("ledgerlift.jobs.sync.ThreadPoolExecutor", Reversed)
+    jobs = tuple(map(TableJob, ("stock_levels", "missing_extract", "stock_lots")))
+    for backfill, pairs in ((False, 3), (True, 12)):
+        store = TableStore(spark, f"{folder}/{backfill}")
+        report = sync_dataset(spark, store, SourceTables.from_parquet(spark, sf0001), SyncConfig(jobs=jobs), backfill, as_of=AS_OF)
+        rows = report.orderBy("seq").collect()
+        assert [r.status for r in rows] == ["ok", "failed", *["skipped"] * (pairs - 2)]
+        assert store.read("stock_levels").count() == rows[0].rows and not store.exists("stock_lots")
+
+
+def test_a_failing_publish_in_a_backfill_skips_all_later_pairs(spark, sf0001, folder):
+    class Store(TableStore):
+        def publish(self, name, df, *args, **kw):
+            if name == "stock_prices" and self.exists(name):
+                raise OSError("disk is full")
+            return super().publish(name, df, *args, **kw)
+
+    store = Store(spark, folder)
+    report = sync_dataset(spark, store, SourceTables.from_parquet(spark, sf0001), SyncConfig(jobs=STOCK), True, as_of=AS_OF)
+    rows = report.orderBy("seq").collect()
+    assert [r.status for r in rows] == ["ok"] * 4 + ["failed"] + ["skipped"] * 7
+    assert store.read("stock_levels").count() == rows[0].rows + rows[3].rows
+
+
 def test_publish_after_the_clock_went_back_is_current(spark, folder, monkeypatch):
     store = TableStore(spark, folder)
     store.publish("t", spark.range(3))
