@@ -24,15 +24,16 @@ is an empty text: a single separator.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlift.llm.byte_bpe import CHUNKS, SPLIT, Remembered, parse_ranks
+from ledgerlift.llm.byte_bpe import SPLIT, parse_ranks
 from ledgerlift.llm.common import stored
 
 SHARD_TOKENS = 2_000_000
@@ -40,6 +41,8 @@ QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 # Length of a document's vector, children of a tree node, and documents sampled for each shard and in all.
 DIMENSIONS, BRANCHES, PER_SHARD, SAMPLE = 1024, 16, 400, 50_000
+# Bytes of text encoded at once.
+SLICE = 8_000_000
 # What a document adds to the size of its shard besides its tokens.
 PER_DOCUMENT = 50
 PIECES = {
@@ -48,14 +51,92 @@ PIECES = {
 }
 
 
-def token_bytes(ranks: bytes) -> Callable[[str], bytes]:
-    """A function from text to its token ids as little-endian 32-bit numbers.
+class Encoder:
+    """Token ids of whole columns of texts.
 
-    Chunks between spaces are encoded by tiktoken once and then remembered.
+    Texts are cut at single spaces between visible characters, where no token
+    crosses.  Each different word of a column is encoded once, by tiktoken, and
+    its ids are then copied to all its places.
     """
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=parse_ranks(ranks), special_tokens={})
-    known = Remembered(lambda chunk: np.array(encoding.encode_ordinary(chunk), "<u4").tobytes())
-    return lambda text: b"".join(map(known.__getitem__, CHUNKS.findall(text)))
+
+    def __init__(self, ranks: bytes, separator: int, kind: str):
+        ranks = parse_ranks(ranks)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self.bytes[list(ranks.values())] = list(map(len, ranks))
+        self.separator, self.kind = separator, kind
+
+    @staticmethod
+    def _cuts(data: np.ndarray) -> np.ndarray:
+        """Places of spaces between characters that surely aren't white space.
+
+        White space beyond ASCII begins with the bytes C2 and E1 to E3 in UTF-8.
+        """
+        at = np.flatnonzero(data[3:-1] == 32) + 3
+        last, second, third, then = data[at - 1], data[at - 2], data[at - 3], data[at + 1]
+        short = second >= 0xC3
+        long = (second >= 0x80) & (second < 0xC0) & ((third == 0xE0) | (third >= 0xE4))
+        before = np.where(last < 0x80, (last > 32) & (last < 127), short | long)
+        after = np.where(then < 0x80, (then > 32) & (then < 127), (then == 0xE0) | (then >= 0xE4) | ((then >= 0xC3) & (then < 0xE0)))
+        return at[before & after]
+
+    def _ids(self, words: pa.Array, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and their number for each word.
+
+        ``inner`` words begin with a space and end visibly, so that a text made
+        of them has the same tokens.
+        """
+        joined = words.filter(pa.array(inner))
+        ends = np.cumsum(pc.binary_length(joined).to_numpy(), dtype=np.int64)
+        text = str(joined.buffers()[2] or b"", "utf-8") if len(joined) else ""
+        ids = np.array(self.encoding.encode_ordinary(text), self.kind)
+        upto = np.searchsorted(np.cumsum(self.bytes[ids], dtype=np.int64), ends) + 1
+        others = [self.encoding.encode_ordinary(w) for w in words.filter(pa.array(~inner)).to_pylist()]
+        count = np.zeros(len(words), np.int64)
+        count[inner], count[~inner] = np.diff(upto, prepend=0), list(map(len, others))
+        start = np.zeros(len(words), np.int64)
+        start[inner] = upto - count[inner]
+        start[~inner] = len(ids) + np.cumsum(count[~inner]) - count[~inner]
+        return np.concatenate([ids, *(np.array(o, self.kind) for o in others)]), np.stack([start, count])
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text and the separator, as bytes."""
+        texts = pa.concat_arrays([texts.fill_null("")])
+        borders = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[borders[0]:borders[-1]]
+        borders = borders - borders[0]
+        full = borders[1:] > borders[:-1]
+        starts = np.sort(np.concatenate([self._cuts(data), borders[:-1][full]]), kind="stable").astype(np.int32)
+        starts = starts[np.diff(starts, prepend=-1) > 0]
+        words = pa.StringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, np.int32(len(data)))), pa.py_buffer(data)).dictionary_encode()
+        word = words.indices.to_numpy()
+        first = np.searchsorted(starts, borders)  # of each text
+        edge = np.zeros(len(starts), bool)
+        edge[first[:-1][full]] = edge[first[1:][full] - 1] = True
+        inner = np.zeros(len(words.dictionary), bool)
+        inner[word[~edge]] = True
+        ids, (start, count) = self._ids(words.dictionary, inner)
+        # The separator is one more word at the end of each text.
+        ids = np.append(ids, np.array([self.separator], self.kind))
+        start, count = np.append(start, len(ids) - 1).astype(np.int32), np.append(count, 1)
+        word = np.insert(word, first[1:], len(start) - 1)
+        count = count[word]
+        ends = np.cumsum(count)
+        at = np.repeat((start[word] - (ends - count)).astype(np.int32), count)
+        at += np.arange(len(at), dtype=np.int32)
+        upto = np.append(0, ends[first[1:] + np.arange(len(texts))]) * ids.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(upto.astype(np.int32)), pa.py_buffer(ids[at])])
+
+
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Stretches of a column with about ``SLICE`` bytes of text each, or a single longer text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE, "right")))
+        yield slice(start, stop)
+        start = stop
 
 
 class Terms:
@@ -177,28 +258,28 @@ class Packer:
 
     def __init__(self, window: int, number: int):
         self.window, self.number, self.held = window, number, 0
-        self.open: list[tuple[int, int, int, bytes]] = []  # pieces of the open window: doc_id, start, doc_tokens, ids
+        self.open: list[tuple[int, int, int, np.ndarray]] = []  # pieces of the open window: doc_id, start, doc_tokens, ids
 
     def _close(self) -> Iterator[tuple]:
         offset = 0
         for doc_id, start, total, ids in self.open:
-            yield doc_id, start, len(ids) // 4, zlib.crc32(ids), total, self.number, offset
-            offset += len(ids) // 4
+            yield doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), total, self.number, offset
+            offset += len(ids)
         self.open, self.held, self.number = [], 0, self.number + 1
 
-    def add(self, doc_id: int, ids: bytes) -> Iterator[tuple]:
+    def add(self, doc_id: int, ids: np.ndarray) -> Iterator[tuple]:
         """Put a document into the open window and as many new ones as it needs."""
-        at, total = 0, len(ids) // 4
+        at, total = 0, len(ids)
         while at < total:
             n = min(self.window - self.held, total - at)
-            self.open.append((doc_id, at, total, ids[4 * at:4 * (at + n)]))
+            self.open.append((doc_id, at, total, ids[at:at + n]))
             self.held, at = self.held + n, at + n
             if self.held == self.window:
                 yield from self._close()
 
-    def shard(self, docs: list[tuple[int, bytes]], terms: Terms) -> Iterator[tuple]:
+    def shard(self, docs: list[tuple[int, np.ndarray]], terms: Terms) -> Iterator[tuple]:
         """Pack all documents of a shard."""
-        index = Index([np.frombuffer(ids, "<u4") for _, ids in docs], terms)
+        index = Index([ids for _, ids in docs], terms)
         unused = np.ones(len(docs), bool)
         seed = 0
         while unused.any():
@@ -225,32 +306,32 @@ class Packer:
             size = room = 1 << (left.bit_length() - 1)
             while room:
                 doc_id, start, total, ids = rest.pop(0)
-                n = min(room, len(ids) // 4)
-                self.open.append((doc_id, start, total, ids[:4 * n]))
-                if 4 * n < len(ids):
-                    rest.insert(0, (doc_id, start + n, total, ids[4 * n:]))
+                n = min(room, len(ids))
+                self.open.append((doc_id, start, total, ids[:n]))
+                if n < len(ids):
+                    rest.insert(0, (doc_id, start + n, total, ids[n:]))
                 room -= n
             yield from self._close()
             left -= size
 
 
-def encoded(docs: DataFrame, ranks: bytes, separator: int, id_col: str, text: str) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of every document and the separator."""
+def encoded(docs: DataFrame, ranks: bytes, separator: int, kind: str, id_col: str, text: str) -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of every document and the separator as numbers of ``kind``."""
     held = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
-    end = np.array([separator], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = held.value  # kept by the worker from task to task
         if "encode" not in state:
-            state["encode"] = token_bytes(state["ranks"])
+            state["encode"] = Encoder(state["ranks"], separator, kind)
         for batch in batches:
-            ids = pa.array([state["encode"](t or "") + end for t in batch.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            for part in slices(batch.column(1)):
+                mine = batch.slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays([mine.column(0), state["encode"](mine.column(1))], ["doc_id", "ids"])
 
     return docs.selectExpr(f"cast(`{id_col}` as long) doc_id", f"`{text}` text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def count_terms(tokens: DataFrame) -> tuple[Terms, int, int]:
+def count_terms(tokens: DataFrame, kind: str) -> tuple[Terms, int, int]:
     """Document frequencies over all documents, their number and their tokens.
 
     At most one row for each token id comes to the driver.
@@ -259,11 +340,13 @@ def count_terms(tokens: DataFrame) -> tuple[Terms, int, int]:
         having, docs, size = np.zeros(0, np.int64), 0, 0
         for batch in batches:
             for ids in batch.column(0).to_pylist():
-                term = np.unique(np.frombuffer(ids, "<u4"))
+                ids = np.frombuffer(ids, kind)
+                term = np.sort(ids)
+                term = term[np.append(True, term[1:] != term[:-1])]
                 if term[-1] >= len(having):
                     having = np.concatenate([having, np.zeros(int(term[-1]) + 1, np.int64)])
                 having[term] += 1
-                docs, size = docs + 1, size + len(ids) // 4
+                docs, size = docs + 1, size + len(ids)
         seen = np.flatnonzero(having)
         # Numbers below zero stand for the documents and their tokens.
         yield pa.RecordBatch.from_arrays(
@@ -278,7 +361,7 @@ def count_terms(tokens: DataFrame) -> tuple[Terms, int, int]:
     return Terms(having, docs, size), docs, size
 
 
-def grow_tree(tokens: DataFrame, terms: Terms, docs: int, size: int) -> Tree:
+def grow_tree(tokens: DataFrame, kind: str, terms: Terms, docs: int, size: int) -> Tree:
     """The tree for all documents, from a sample that is chosen by a hash of their content."""
     size += PER_DOCUMENT * docs
     if size <= SHARD_TOKENS:
@@ -288,19 +371,21 @@ def grow_tree(tokens: DataFrame, terms: Terms, docs: int, size: int) -> Tree:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                ids = [np.frombuffer(x, "<u4") for x in batch.column(0).to_pylist()]
+                ids = [np.frombuffer(x, kind) for x in batch.column(0).to_pylist()]
                 vectors = [v.tobytes() for v in terms.vectors(ids).astype("<f2")]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(vectors, pa.binary()), pa.array([len(x) for x in ids], pa.int64())], ["vector", "size"])
 
     unit = F.pmod(F.xxhash64(F.lit("packing"), "doc_id", "ids"), F.lit(1 << 30)) / (1 << 30)
     sample = sorted(map(tuple, tokens.where(unit < share).select("ids").mapInArrow(run, "vector binary, size long").collect()))
-    vectors = np.frombuffer(b"".join(v for v, _ in sample), "<f2").astype(np.float32).reshape(-1, DIMENSIONS)
+    vectors = np.zeros((len(sample), DIMENSIONS), np.float32)
+    for row, (vector, _) in zip(vectors, sample):
+        row[:] = np.frombuffer(vector, "<f2")
     sizes = np.array([n + PER_DOCUMENT for _, n in sample], float)
     return Tree(vectors, sizes * (size / max(1.0, sizes.sum())), SHARD_TOKENS)
 
 
-def with_shard(tokens: DataFrame, terms: Terms, tree: Tree) -> DataFrame:
+def with_shard(tokens: DataFrame, kind: str, terms: Terms, tree: Tree) -> DataFrame:
     """Add the ``shard`` in which a document meets those like it."""
     held = tokens.sparkSession.sparkContext.broadcast((terms, tree))
 
@@ -313,7 +398,7 @@ def with_shard(tokens: DataFrame, terms: Terms, tree: Tree) -> DataFrame:
                 # Rows without an id are told apart by their place.
                 spread = np.array([
                     zlib.crc32(str(start + i if d is None else d).encode()) for i, d in enumerate(batch.column(0).to_pylist())])
-                shard = tree.shards_of(terms.vectors([np.frombuffer(x, "<u4") for x in ids]), spread)
+                shard = tree.shards_of(terms.vectors([np.frombuffer(x, kind) for x in ids]), spread)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard, pa.int64())], ["doc_id", "ids", "shard"])
 
     return tokens.mapInArrow(run, "doc_id long, ids binary, shard long")
@@ -328,16 +413,18 @@ def pack(
     the separator.  ``sequence_id`` is unique over the table; pieces of a
     sequence follow each other without gaps.
     """
-    tokens = stored(encoded(docs, ranks, separator, id_col, text), "tokens")
-    terms, n, size = count_terms(tokens)
+    # Most vocabularies fit 16 bits, which halves what is stored and shuffled.
+    kind = "<u2" if max(separator, *parse_ranks(ranks).values()) < 1 << 16 else "<u4"
+    tokens = stored(encoded(docs, ranks, separator, kind, id_col, text), "tokens")
+    terms, n, size = count_terms(tokens, kind)
     held = docs.sparkSession.sparkContext.broadcast(terms)
 
     def run(shard: pa.Table) -> pa.Table:
         rows = sorted(
             zip(shard["doc_id"].to_pylist(), shard["ids"].to_pylist()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
         packer = Packer(window, shard["shard"][0].as_py() << 33)
-        found = [*packer.shard(rows, held.value), *packer.finish()]
+        found = [*packer.shard([(i, np.frombuffer(ids, kind)) for i, ids in rows], held.value), *packer.finish()]
         return pa.table({name: pa.array(c, t) for (name, t), c in zip(PIECES.items(), zip(*found))})
 
-    return with_shard(tokens, terms, grow_tree(tokens, terms, n, size)).groupBy("shard").applyInArrow(
+    return with_shard(tokens, kind, terms, grow_tree(tokens, kind, terms, n, size)).groupBy("shard").applyInArrow(
         run, ", ".join(f"{name} long" for name in PIECES))
