@@ -193,17 +193,18 @@ class Tree:
     def __init__(self, vectors: np.ndarray, sizes: np.ndarray, limit: int):
         self.nodes: list[tuple] = []  # centres and children, or None and the first shard and number of shards
         self.limit, self.shards, self.filled = limit, 0, 0.0
-        self._grow(vectors, sizes)
+        self._grow(vectors, sizes, np.arange(len(vectors)))
 
-    def _grow(self, vectors: np.ndarray, sizes: np.ndarray) -> int:
-        at, total = len(self.nodes), float(sizes.sum())
+    def _grow(self, vectors: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> int:
+        at, total = len(self.nodes), float(sizes[rows].sum())
         self.nodes.append(())
-        if total > self.limit and len(vectors) > 1:
-            centres = _centres(vectors)
-            nearest = (vectors @ centres.T).argmax(1)
+        if total > self.limit and len(rows) > 1:
+            mine = vectors[rows].astype(np.float32)
+            centres = _centres(mine)
+            nearest = (mine @ centres.T).argmax(1)
+            del mine  # only one node's vectors are held at full length
             if (nearest != nearest[0]).any():
-                self.nodes[at] = centres, [
-                    self._grow(vectors[nearest == i], sizes[nearest == i]) for i in range(len(centres))]
+                self.nodes[at] = centres, [self._grow(vectors, sizes, rows[nearest == i]) for i in range(len(centres))]
                 return at
         # Small neighbouring clusters share a shard.
         parts = max(1, round(total / self.limit))
@@ -377,11 +378,10 @@ def grow_tree(tokens: DataFrame, kind: str, terms: Terms, docs: int, size: int)
                     [pa.array(vectors, pa.binary()), pa.array([len(x) for x in ids], pa.int64())], ["vector", "size"])
 
     unit = F.pmod(F.xxhash64(F.lit("packing"), "doc_id", "ids"), F.lit(1 << 30)) / (1 << 30)
-    sample = sorted(map(tuple, tokens.where(unit < share).select("ids").mapInArrow(run, "vector binary, size long").collect()))
-    vectors = np.zeros((len(sample), DIMENSIONS), np.float32)
-    for row, (vector, _) in zip(vectors, sample):
-        row[:] = np.frombuffer(vector, "<f2")
-    sizes = np.array([n + PER_DOCUMENT for _, n in sample], float)
+    sample = tokens.where(unit < share).select("ids").mapInArrow(run, "vector binary, size long").toArrow().combine_chunks()
+    sample = sample.take(pc.sort_indices(sample, [("vector", "ascending"), ("size", "ascending")])).combine_chunks()
+    vectors = np.frombuffer(sample["vector"].combine_chunks().buffers()[2] or b"", "<f2").reshape(-1, DIMENSIONS)
+    sizes = sample["size"].to_numpy() + float(PER_DOCUMENT)
     return Tree(vectors, sizes * (size / max(1.0, sizes.sum())), SHARD_TOKENS)
 
 
