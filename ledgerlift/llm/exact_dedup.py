@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.common import stored
 
 PER_SHARD = 500_000
+# Pairs whose ids are small enough to send to every task: two numbers each.
+FEW_PAIRS = 2_000_000
 
 
 def _mix(x: np.ndarray, seed: int) -> np.ndarray:
@@ -156,10 +158,14 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
 def same_bytes(pairs: DataFrame, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The pairs (digest, known, newest) whose two documents have equal bytes.
 
-    Both texts are fetched in one join; only the texts of pairs move on.
+    Both texts are fetched in one join.  Up to ``FEW_PAIRS``, the ids of the pairs
+    are sent to all tasks first, so that only the texts of pairs are shuffled.
     """
     wanted = pairs.select("digest", F.explode(F.array("known", "newest")).alias("_id"))
     texts = docs.select(F.col(id_col).alias("_other"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    if pairs.count() <= FEW_PAIRS:
+        keys = wanted.select(F.xxhash64("_id").alias("_key")).distinct()
+        texts = texts.join(F.broadcast(keys), F.xxhash64("_other") == F.col("_key"), "left_semi")
     texts = wanted.join(texts, F.col("_id").eqNullSafe(F.col("_other")))
     # An id may have further rows with other texts.
     texts = texts.where(digest_of("_text") == F.col("digest"))
@@ -189,8 +195,9 @@ def mark_copies(docs: DataFrame, is_new: F.Column, id_col: str = "doc_id", text:
     # Groups of both sides, made one where the bytes agree.
     sides = snapshot.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
     sides = sides.join(met, "digest", "left").withColumn("side", F.when(F.col("met"), None).otherwise(F.col("is_new")))
-    groups = sides.groupBy("digest", "side").agg(
-        F.max("newest").alias("keep_id"), F.sum("copies").alias("group_size"))
+    # Stored, so that the join below stands alone and Spark can split the rows of a large group.
+    groups = stored(sides.groupBy("digest", "side").agg(
+        F.max("newest").alias("keep_id"), F.sum("copies").alias("group_size")), "groups")
     found = rows.join(groups, (rows["digest"] == groups["digest"]) & F.coalesce(
         groups["side"] == rows["is_new"], F.lit(True))).drop(groups["digest"]).drop("side", "is_new")
     return found.withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
