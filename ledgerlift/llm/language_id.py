@@ -14,10 +14,10 @@ Repeated rows get equal answers.  A null text, or one without letters, is
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from ledgerlift.llm.common import with_fields
 
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+LETTER, NOT_LETTERS = regex.compile(r"\p{L}"), regex.compile(r"[^\p{L}\p{M}]+")
 LEVEL = 9
 
 
 def letters(text: str | None) -> str:
-    """Lower-case words of letters, one space between them."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """Lower-case words of letters and their marks, one space between them; empty without any letter."""
+    return NOT_LETTERS.sub(" ", text.lower()).strip() if text and LETTER.search(text) else ""
 
 
 def _equal_parts(texts: list[bytes], room: int) -> list[bytes]:
