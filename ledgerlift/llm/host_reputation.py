@@ -16,6 +16,7 @@ without ``://``, has an empty host and path, is fit by no rule and allowed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -24,6 +25,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlift.llm.common import stored
+
 AUTHORITY = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The list of publicsuffix.org, with its licence in the file.
@@ -125,31 +128,37 @@ def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] | None = None)
     ``outcomes`` has ``host`` and ``good`` (0 or 1; null rows don't count).
     Returns one row per host, domain and suffix (``level``, ``name``) with the
     parameters ``a`` and ``b`` of its beta posterior; ``level`` ``all`` has the
-    share over all pages.
+    share over all pages.  ``new`` is the strength of the belief about a host
+    below that has no label yet: hosts differ, so it is weaker than ``a + b``.
     """
     hosts = (
         outcomes.where("host is not null and good is not null")
         .groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
     )
-    hosts = hosts.withColumns(domains(F.col("host"), suffixes))
+    hosts = stored(hosts.withColumns(domains(F.col("host"), suffixes)), "hosts")
     total = hosts.agg(F.sum("good").alias("g"), F.sum("n").alias("n")).first()
     mean = ((total["g"] or 0) + 1) / ((total["n"] or 0) + 2)
     levels = [outcomes.sparkSession.createDataFrame(
         [("all", "", mean * 2, (1 - mean) * 2)], "level string, name string, a double, b double")]
-    above, keys = None, ["suffix", "domain", "host"]
+    above, keys, strengths = None, ["suffix", "domain", "host"], []
     for i, key in enumerate(keys):
         parents = keys[max(0, i - 1):i]
         groups = hosts.groupBy(key, *parents).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
         groups = groups.join(above, parents[0]) if parents else groups.withColumn("m", F.lit(mean))
         s = _strength(groups)
+        strengths.append(s)
         groups = groups.withColumns({
             "a": F.col("m") * s + F.col("good"), "b": (1 - F.col("m")) * s + F.col("n") - F.col("good"),
         })
         levels.append(groups.select(F.lit(key).alias("level"), F.col(key).alias("name"), "a", "b"))
         above = groups.select(key, (F.col("a") / (F.col("a") + F.col("b"))).alias("m"))
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
+    out = None
+    for i, level in enumerate(levels):
+        # Each level below adds its own share of what is left of the variance, 1 / (strength + 1).
+        sure = math.prod(s / (s + 1) for s in strengths[i:])
+        sure = F.lit(sure) * (F.col("a") + F.col("b")) / (F.col("a") + F.col("b") + 1)
+        level = level.withColumn("new", sure / (1 - sure))
+        out = level if out is None else out.unionByName(level)
     return out
 
 
@@ -161,28 +170,31 @@ def judge_urls(
 
     ``good_bound`` is the posterior mean of the narrowest level known (host,
     else domain, else suffix, else all pages) plus ``sigmas`` standard
-    deviations.
+    deviations.  For a host without labels these include how much hosts differ,
+    so that it is never judged more harshly than if it had a bad page.
     """
-    a, b = F.col("a"), F.col("b")
-    bound = a / (a + b) + sigmas * F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1)))
+    mean = F.col("a") / (F.col("a") + F.col("b"))
+    bound = mean + sigmas * F.sqrt(mean * (1 - mean) / (F.col("new") + 1))
     known = host_reputation(outcomes, suffixes).select("level", "name", F.least(bound, F.lit(1.0)).alias("bound"))
     level = lambda name: known.where(F.col("level") == name).select(
         F.col("name").alias(f"_{name}"), F.col("bound").alias(f"_{name}_bound"))
     overall = known.where("level = 'all'").first()["bound"]
 
-    out = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    out = out.withColumns({f"_{k}": v for k, v in domains(F.col("host"), suffixes).items()})
-    out = out.withColumn("_host", F.col("host"))
+    out = pages.drop("good_bound").withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
+    # Each host is looked up once, however many pages it has.
+    hosts = out.select(F.col("host").alias("_host")).distinct()
+    hosts = hosts.withColumns({f"_{k}": v for k, v in domains(F.col("_host"), suffixes).items()})
     for name in ("host", "domain", "suffix"):
-        out = out.join(level(name), f"_{name}", "left")
+        hosts = hosts.join(level(name), f"_{name}", "left")
+    hosts = hosts.select(F.col("_host").alias("host"), F.coalesce(
+        "_host_bound", "_domain_bound", "_suffix_bound", F.lit(overall)).alias("good_bound"))
+    out = out.join(hosts, "host").select(*out.columns, "good_bound")
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     verdicts = F.lit(None).cast("string")
     for r in rules:
         verdicts = F.when(F.col("rule") == r.where, F.lit(r.verdict)).otherwise(verdicts)
     return (
         out.withColumn("rule", rule)
-        .withColumn("good_bound", F.coalesce("_host_bound", "_domain_bound", "_suffix_bound", F.lit(overall)))
         .withColumn("verdict", F.coalesce(
             verdicts, F.when((F.col("host") != "") & (F.col("good_bound") < min_good), "block").otherwise("allow")))
-        .drop("_host", "_domain", "_suffix", "_host_bound", "_domain_bound", "_suffix_bound")
     )
