@@ -1,7 +1,8 @@
 """Line-first cleaning: drop bad lines, then reject documents that lost too much.
 
 Every line is judged on its own by three kinds of rule.  *Punctuation*: prose
-has sentence marks and is not littered with symbols.  *Navigation*: menu
+has sentence marks and is not littered with symbols; a long line that ends without
+a mark goes on in the next one, as in text wrapped at a fixed width, and shares its marks.  *Navigation*: menu
 lines are short items separated by bars or arrows; quotation marks of that
 shape are none.  *Boilerplate*: phrases of cookie banners, sign-in prompts and
 legal footers, in a short line or as much of a line.  Lines that fail go; a document
@@ -19,7 +20,12 @@ from pyspark.sql import functions as F
 
 from ledgerlift.llm.common import let, words
 
-SENTENCE_MARK = r"[.!?…。！？:;][\p{Pe}\p{Pf}\"'*_]*(?:\s|$)"
+# Sentence marks of scripts that put no space after them or have marks of their own.
+OTHER_MARKS = "。！？｡।॥؟۔։።፧၊။។།"
+SENTENCE_MARK = rf"[{OTHER_MARKS}]|[.!?…:;][\p{{Pe}}\p{{Pf}}\"'*_]*(?:\s|$)"
+# The break after a line of 40 or more characters that doesn't end a sentence.
+WRAP = rf"(?<=[^\n]{{40}})(?<![.!?…{OTHER_MARKS}][\p{{Pe}}\p{{Pf}}\"'*_]{{0,3}}\s{{0,2}})\n(?=[^\n]*\S)"
+WRAPPED, STAND_IN = "\x01", "\x02"
 SYMBOLS = r"[#*$%&|<>]"
 LITTER = r"[#*$%&|<>]|[!?]{2}"
 SEPARATED = r"[|»›→•][^|»›→•]*[|»›→•]|[|»›→•]\s*$"
@@ -50,15 +56,24 @@ def _is_boilerplate(line: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether one non-blank line reads like prose."""
+    """Whether one non-blank line of text with sentence marks reads like prose."""
     return (
-        line.rlike(SENTENCE_MARK)
-        & ~_is_navigation(line)
+        ~_is_navigation(line)
         & (F.regexp_count(line, F.lit(LITTER)) * CHARS_PER_MARK <= F.length(line))
         & ~_is_boilerplate(line)
     )
 
 
+def prose_lines(text: Column) -> Column:
+    """The non-blank lines that pass, in order."""
+    def of_paragraph(p: Column) -> Column:
+        lines = F.filter(F.split(p, WRAPPED), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+        return F.when(p.rlike(SENTENCE_MARK), F.filter(lines, line_passes)).otherwise(F.array().cast("array<string>"))
+
+    paragraphs = F.split(F.regexp_replace(F.translate(text, WRAPPED, STAND_IN), WRAP, WRAPPED), "\n")
+    return F.flatten(F.transform(paragraphs, of_paragraph))
+
+
 def repeated_words(tokens: Column) -> Column:
     """Words inside three-word windows that occur twice or more in the text."""
     def covered(sorted_windows: Column) -> Column:
@@ -105,7 +120,7 @@ def clean_lines(docs: DataFrame, text: str = "text", max_loss: float = 0.5) -> D
         "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
-        "_clean": F.filter("_lines", line_passes),
+        "_clean": prose_lines(body),
         "_chars": F.length(F.array_join("_lines", "")),
     })
     judged = counted.withColumns({

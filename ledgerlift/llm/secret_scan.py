@@ -3,19 +3,21 @@ r"""Secret scan: fixed patterns plus two character Markov models.
 The patterns find assignments (``password = ...``), access keys and long
 hexadecimal strings.  For secrets without such a shape, two first-order Markov
 models of characters are trained from labelled strings: one on random
-strings, one on ordinary identifiers.  A candidate token is reported when its
-log-likelihood ratio, per character, says random.
+strings, one on ordinary words and names, also those with dates, counters and
+UUIDs.  A string of 12 or more characters that isn't a plain word is reported when
+its log-likelihood ratio, per character, says random.
 
 All work is DataFrame expressions.  Match positions come from marking the
-matches in the text and adding up the lengths of the pieces, so a text is
-passed once per pattern whatever it holds.  Positions count code points, the
-end is exclusive.  A null text is an empty text and has no spans.
+matches in the text and adding up the lengths of the pieces.  Time grows with the
+length of a text and the number of its spans, not with their square.  Positions
+count code points, the end is exclusive.  A null text is an empty text and has no
+spans.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +34,16 @@ PATTERNS = {
     "hex": (HEX, r"[0-9a-f]{16}", 0, 16),
 }
 RANDOM = "random"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# A string of 12 or more characters, unless it is one word in lower case or capitalised.
+TOKEN = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{12})(?![A-Za-z]?[a-z]{0,30}(?![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]+"
+)
 # Characters of the models; a character outside them counts as the last one.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MARK, STAND_IN = "\x01", "\x02"
 BLOCK = 256
+# Characters of a piece of text that is cut without looking at the text before it.
+CHUNK = 4096
 
 
 def _marked_pieces(text: Column, pattern: str) -> Column:
@@ -44,32 +51,42 @@ def _marked_pieces(text: Column, pattern: str) -> Column:
     return F.split(F.regexp_replace(F.translate(text, MARK, STAND_IN), f"({pattern})", f"{MARK}$1{MARK}"), MARK)
 
 
-def _total(lengths: Column) -> Column:
-    return F.aggregate(lengths, F.lit(0), lambda a, n: a + n)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda a, n: a + n)
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """All matches, leftmost first and not overlapping, as (start, end, value).
+def _largest(values: Column) -> Column:
+    return F.coalesce(F.array_max(values), F.lit(0))
+
 
-    Starts are sums over the pieces before a match.  They are taken in two
-    steps, whole blocks and the rest, so that a text with very many matches
-    doesn't cost their square.
+def _with_running(values: Column, fold: Callable[[Column], Column], body: Callable) -> Column:
+    """``body(before)``, where ``before(i)`` folds the values before place ``i``.
+
+    Whole blocks are folded once, so that a place costs no more than a block.
     """
+    def blocks(v: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")),
+                           lambda b: fold(F.slice(v, b * BLOCK + 1, F.lit(BLOCK))))
+
+    def starts(folded: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(folded) - 1), lambda b: fold(F.slice(folded, F.lit(1), b)))
+
+    def within(v: Column, start: Column, i: Column) -> Column:
+        block = F.floor(i / BLOCK).cast("int")
+        return fold(F.array(F.get(start, block), fold(F.slice(v, block * BLOCK + 1, i % BLOCK))))
+
+    return let(values, lambda v: let(let(blocks(v), starts), lambda start: body(lambda i: within(v, start, i))))
+
+
+def matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """All matches, leftmost first and not overlapping, as (start, end, value)."""
     def spans(p: Column) -> Column:
-        return let(F.transform(p, lambda x: F.length(x)), lambda n: let(
-            F.transform(F.sequence(F.lit(0), F.floor(F.size(n) / BLOCK).cast("int")),
-                        lambda b: _total(F.slice(n, F.lit(1), b * BLOCK))),
-            lambda blocks: F.transform(
-                F.sequence(F.lit(1), F.size(p) - 2, F.lit(2)),
-                lambda i: let(
-                    F.get(blocks, F.floor(i / BLOCK).cast("int"))
-                    + _total(F.slice(n, F.floor(i / BLOCK).cast("int") * BLOCK + 1, i % BLOCK)),
-                    lambda start: F.struct(
-                        start.alias("start"), (start + F.get(n, i)).alias("end"),
-                        (F.regexp_extract(F.get(p, i), pattern, group) if group else F.get(p, i)).alias("value"),
-                    ),
-                ),
-            ),
+        return _with_running(F.transform(p, lambda x: F.length(x)), _total, lambda before: F.transform(
+            F.sequence(F.lit(1), F.size(p) - 2, F.lit(2)),
+            lambda i: let(before(i), lambda start: F.struct(
+                start.alias("start"), (start + F.length(F.get(p, i))).alias("end"),
+                (F.regexp_extract(F.get(p, i), pattern, group) if group else F.get(p, i)).alias("value"),
+            )),
         ))
 
     return let(_marked_pieces(text, pattern), lambda p: F.when(F.size(p) >= 3, spans(p)).otherwise(
@@ -89,20 +106,44 @@ def base_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({f"_{kind}": _found(body, kind) for kind in PATTERNS})
 
 
-def labelled_strings(docs: DataFrame, text: str = "text", id_col: str = "doc_id", rows: int = 20000) -> DataFrame:
-    """Training strings from a bounded sample of about ``rows`` documents.
-
-    The values that the fixed patterns find are labelled random; the words of
-    letters, and identifiers made of them, are labelled ordinary.
+def ordinary_name(word: Column, seed: Column) -> Column:
+    """A name with digits as people and programs give them, made of a word and a number."""
+    n = F.pmod(seed, F.lit(10**9))
+    at = F.timestamp_seconds(n)
+    kinds = [
+        F.concat(F.date_format(at, "yyyy-MM-dd_"), word, F.lit("_"), F.lpad(n.cast("string"), 8, "0")),
+        F.concat(F.upper(F.left(word, F.lit(3))), F.date_format(at, "_yyyyMMdd_HHmmss_"), (n % 10000).cast("string")),
+        F.regexp_replace(F.md5(seed.cast("string")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        F.concat(word, (n % 10000).cast("string")),
+        F.concat(F.date_format(at, "/yyyy/MM/dd/"), word, F.lit("-"), (n % 100).cast("string")),
+        F.concat(F.upper(word), F.lit("-"), (n % 10000).cast("string")),
+        F.concat(F.lower(word), F.initcap(word), F.initcap(word), (n % 10).cast("string")),
+        F.concat(F.upper(F.left(word, F.lit(4))), F.initcap(word), F.lit("/"), word),
+    ]
+    chosen = F.when(n % len(kinds) == 0, kinds[0])
+    for i, kind in enumerate(kinds[1:], 1):
+        chosen = chosen.when(n % len(kinds) == i, kind)
+    return chosen
+
+
+def labelled_strings(
+    docs: DataFrame, text: str = "text", id_col: str = "doc_id", rows: int = 20000, randoms: int = 5000,
+) -> DataFrame:
+    """Training strings: ``randoms`` random ones, and ordinary ones from about ``rows`` documents.
+
+    Ordinary are the words of letters, identifiers made of them, and for one in
+    eight a name with digits.
     """
     n = docs.count()
     unit = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30)) / (1 << 30)
-    sample = base_spans(docs.where(unit < min(1.0, rows / max(1, n))).select(text), text)
-    secrets = F.transform(F.concat("_assign", "_access", "_hex"), lambda m: m["value"])
     plain = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"[A-Za-z]+(?:[_-][A-Za-z]+)*"), F.lit(0))
-    return sample.select(F.explode(secrets).alias("value")).withColumn("random", F.lit(True)).unionByName(
-        sample.select(F.explode(plain).alias("value")).withColumn("random", F.lit(False))
-    )
+    words = docs.where(unit < min(1.0, rows / max(1, n))).select(F.col(id_col).alias("id"), F.explode(plain).alias("word"))
+    seed = F.xxhash64("id", "word")
+    named = F.when(F.pmod(F.hash("id", "word"), F.lit(8)) == 0, F.array("word", ordinary_name(F.col("word"), seed)))
+    ordinary = words.select(F.explode(F.coalesce(named, F.array("word"))).alias("value"), F.lit(False).alias("random"))
+    digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
+    return docs.sparkSession.range(randoms).select(
+        F.translate(F.base64(digest), "=", "").alias("value"), F.lit(True).alias("random")).unionByName(ordinary)
 
 
 def _code(char: Column) -> Column:
@@ -144,6 +185,19 @@ def ratio(value: Column, model: Sequence[float]) -> Column:
     ) / (F.length(value) - 1)
 
 
+def _without_overlaps(spans: Column) -> Column:
+    """Sorted spans less the random ones that share characters with a fixed one."""
+    def stays(before: Callable[[Column], Column]) -> Callable[[Column, Column], Column]:
+        def test(s: Column, i: Column) -> Column:
+            after = F.get(spans, i + 1)
+            reached = F.coalesce((after["kind"] != RANDOM) & (after["start"] < s["end"]), F.lit(False))
+            return (s["kind"] != RANDOM) | ((before(i) <= s["start"]) & ~reached)
+        return test
+
+    ends = F.transform(spans, lambda s: F.when(s["kind"] == RANDOM, 0).otherwise(s["end"]))
+    return _with_running(ends, _largest, lambda before: F.filter(spans, stays(before)))
+
+
 def scan_secrets(docs: DataFrame, model: Sequence[float], text: str = "text", least_ratio: float = 1.0) -> DataFrame:
     """Add ``n_<kind>`` for each fixed pattern, ``base_spans`` and ``spans``.
 
@@ -160,14 +214,13 @@ def scan_secrets(docs: DataFrame, model: Sequence[float], text: str = "text", le
     out = base_spans(docs, text)
     out = out.withColumn("base_spans", F.array_sort(F.concat(
         no_spans, *(ranked(F.col(f"_{kind}"), kind, i) for i, kind in enumerate(PATTERNS)))))
-    likely = F.filter(matches(body, TOKEN), lambda m: (ratio(m["value"], model) >= least_ratio) & ~F.exists(
-        F.col("base_spans"), lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    out = out.withColumn("_random", F.when(
-        body.rlike(TOKEN), ranked(likely, RANDOM, len(PATTERNS))).otherwise(no_spans))
+    likely = F.filter(matches(body, TOKEN), lambda m: ratio(m["value"], model) >= least_ratio)
+    found = F.array_sort(F.concat("base_spans", ranked(likely, RANDOM, len(PATTERNS))))
+    out = out.withColumn("_spans", F.when(body.rlike(TOKEN), let(found, _without_overlaps)).otherwise(F.col("base_spans")))
     return out.withColumns({
         **{f"n_{kind}": F.size(f"_{kind}").cast("long") for kind in PATTERNS},
-        "spans": F.array_sort(F.concat("base_spans", "_random")),
-    }).drop("_random", *(f"_{kind}" for kind in PATTERNS))
+        "spans": F.col("_spans"),
+    }).drop("_spans", *(f"_{kind}" for kind in PATTERNS))
 
 
 def spans_text(spans: Column) -> Column:
@@ -180,15 +233,21 @@ def redact(docs: DataFrame, text: str = "text", spans: str = "spans", instead: s
     """Replace every span by ``instead``; overlapping spans count as one."""
     body = F.coalesce(F.col(text), F.lit(""))
 
-    def cut(a: Column, s: Column) -> Column:
-        gap = F.substring(body, a["end"] + 1, F.greatest(s["start"] - a["end"], F.lit(0)))
-        return F.struct(
-            F.greatest(a["end"], s["end"]).alias("end"),
-            F.when(s["start"] < a["end"], a["parts"]).otherwise(F.concat(a["parts"], F.array(gap, F.lit(instead))))
-            .alias("parts"),
-        )
-
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    done = F.aggregate(F.col(spans), start, cut, lambda a: F.concat(
-        F.array_join(a["parts"], ""), F.substring(body, a["end"] + 1, F.length(body))))
-    return docs.withColumn(text, F.when(F.size(spans) > 0, done).otherwise(F.col(text)))
+    def between(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(x / CHUNK).cast("int") for x in (start, end))
+        near = F.substring(F.get(chunks, first), start % CHUNK + 1, end - start)
+        middle = F.array_join(F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+        rest = F.substring(F.coalesce(F.get(chunks, last), F.lit("")), F.lit(1), end % CHUNK)
+        return F.when(start == end, "").when(first == last, near).otherwise(F.concat(near, middle, rest))
+
+    def cut(chunks: Column) -> Column:
+        def parts(before: Callable[[Column], Column]) -> Column:
+            kept = F.transform(F.col(spans), lambda s, i: let(before(i), lambda end: F.when(s["start"] < end, "").otherwise(
+                F.concat(between(chunks, end, s["start"]), F.lit(instead)))))
+            return F.concat(F.array_join(kept, ""), let(
+                before(F.size(spans)), lambda end: between(chunks, end, F.length(body))))
+
+        return _with_running(F.transform(F.col(spans), lambda s: s["end"]), _largest, parts)
+
+    chunks = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    return docs.withColumn(text, F.when(F.size(spans) > 0, let(chunks, cut)).otherwise(F.col(text)))
