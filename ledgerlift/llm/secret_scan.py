@@ -42,6 +42,11 @@ TOKEN = (
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MARK, STAND_IN = "\x01", "\x02"
 BLOCK = 256
+# Parts of names with digits, with most letters at their ends.
+NAME_WORDS = (
+    "archiv backup build club config copy data diff disk draft file graph index item menu model music photo quiz report "
+    "server status version view wiki"
+).split()
 # Characters of a piece of text that is cut without looking at the text before it.
 CHUNK = 4096
 
@@ -127,23 +132,25 @@ def ordinary_name(word: Column, seed: Column) -> Column:
 
 
 def labelled_strings(
-    docs: DataFrame, text: str = "text", id_col: str = "doc_id", rows: int = 20000, randoms: int = 5000,
+    docs: DataFrame, text: str = "text", id_col: str = "doc_id", rows: int = 20000, made: int = 10000,
 ) -> DataFrame:
-    """Training strings: ``randoms`` random ones, and ordinary ones from about ``rows`` documents.
+    """Training strings: words of about ``rows`` documents, and ``made`` random strings and as many names with digits.
 
-    Ordinary are the words of letters, identifiers made of them, and for one in
-    eight a name with digits.
+    The words, and identifiers made of them, are ordinary like the names.
     """
     n = docs.count()
     unit = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1 << 30)) / (1 << 30)
     plain = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"[A-Za-z]+(?:[_-][A-Za-z]+)*"), F.lit(0))
-    words = docs.where(unit < min(1.0, rows / max(1, n))).select(F.col(id_col).alias("id"), F.explode(plain).alias("word"))
-    seed = F.xxhash64("id", "word")
-    named = F.when(F.pmod(F.hash("id", "word"), F.lit(8)) == 0, F.array("word", ordinary_name(F.col("word"), seed)))
-    ordinary = words.select(F.explode(F.coalesce(named, F.array("word"))).alias("value"), F.lit(False).alias("random"))
+    ids = docs.sparkSession.range(made)
     digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
-    return docs.sparkSession.range(randoms).select(
-        F.translate(F.base64(digest), "=", "").alias("value"), F.lit(True).alias("random")).unionByName(ordinary)
+    word = F.get(F.array(*map(F.lit, NAME_WORDS)), (F.col("id") % len(NAME_WORDS)).cast("int"))
+    parts = (
+        (docs.where(unit < min(1.0, rows / max(1, n))).select(F.explode(plain).alias("value")), False),
+        (ids.select(ordinary_name(word, F.xxhash64("id")).alias("value")), False),
+        (ids.select(F.translate(F.base64(digest), "=", "").alias("value")), True),
+    )
+    words, names, randoms = (values.withColumn("random", F.lit(label)) for values, label in parts)
+    return words.unionByName(names).unionByName(randoms)
 
 
 def _code(char: Column) -> Column:
@@ -154,19 +161,20 @@ def _code(char: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios random : ordinary of every pair of characters.
 
-    ``samples`` has ``value`` and ``random``.  Pair counts are combined before
-    the shuffle; at most one row for each pair comes to the driver.  Counts
-    start at one half, so a model without samples is even.
+    ``samples`` has ``value`` and ``random``.  Each different string is taken apart
+    once; at most one row for each pair comes to the driver.  Counts start at one
+    half, so a model without samples is even.
     """
     size = len(ALPHABET)
-    pairs = samples.where(F.length("value") > 1).select("random", F.explode(F.transform(
+    different = samples.where(F.length("value") > 1).groupBy("random", "value").agg(F.count("*").alias("n"))
+    pairs = different.select("random", "n", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("value") - 1),
         lambda i: _code(F.substring(F.col("value"), i, F.lit(1))) * size
         + _code(F.substring(F.col("value"), i + 1, F.lit(1))),
     )).alias("pair"))
     counts = {True: [0.5] * size * size, False: [0.5] * size * size}
-    for row in pairs.groupBy("random", "pair").count().collect():
-        counts[row["random"]][row["pair"]] += row["count"]
+    for row in pairs.groupBy("random", "pair").agg(F.sum("n").alias("n")).collect():
+        counts[row["random"]][row["pair"]] += row["n"]
 
     def chance(of: list[float]) -> list[float]:
         return [n / sum(of[i - i % size:i - i % size + size]) for i, n in enumerate(of)]
