@@ -1,4 +1,4 @@
-"""Running maxima over ordered groups of any size."""
+"""Running maxima and totals over ordered rows, however many."""
 
 from __future__ import annotations
 
@@ -24,3 +24,26 @@ def largest_before(df: DataFrame, group: Sequence[str], order: Sequence[str], va
     carried = tops.select(*group, "_block", F.max("_top").over(earlier).alias("_carried"))
     joined = rows.withColumn("_near", F.max("_value").over(within)).join(carried, [*group, "_block"])
     return joined.withColumn(out, F.greatest("_near", "_carried")).select(*df.columns, out)
+
+
+def ranked(df: DataFrame, order: Sequence[Column], total: str, folder: str, position: str = "position") -> DataFrame:
+    """Add each row's place in the whole table and ``<total>_before``, the sum of ``total`` over the rows before it.
+
+    ``order`` must not leave ties and ``total`` is an exact number, never NULL.  The
+    table is sorted into ranges that are written to ``folder``, since places count
+    from the start of a range and so the ranges must not move when a task is run
+    again.  Only one row for each range meets in one task.
+    """
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    rows = df.sparkSession.read.parquet(folder)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("_range").agg(F.count("*").alias("_rows"), F.sum(total).alias("_sum"))
+    starts = sums.select(
+        "_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_rows", "_sum")])
+    within = Window.partitionBy("_range").orderBy(*order)
+    so_far = F.sum(total).over(within.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumns({"_place": F.row_number().over(within), "_so_far": F.coalesce(so_far, F.lit(0))}).join(
+        starts, "_range"
+    ).select(
+        *df.columns, (F.col("_rows_before") + F.col("_place")).alias(position),
+        (F.col("_sum_before") + F.col("_so_far")).alias(f"{total}_before"))

@@ -31,10 +31,14 @@ from ledgerlift.jobs.sync import sync_dataset as _sync_dataset
 from ledgerlift.jobs.sync import sync_tenants as _sync_tenants
 from ledgerlift.operators.merge import upsert_stats as _upsert_stats
 from ledgerlift.plans.extracts import ATTRIBUTE_ROLES, DOCUMENT_FAMILIES, EXTRACTS, extract
+from ledgerlift.plans import items as _items
+from ledgerlift.plans import partners as _partners
 from ledgerlift.plans import reports as _reports
 from ledgerlift.plans import runlog as _runlog
 from ledgerlift.plans.reports import load_row_counts as _load_row_counts
-from ledgerlift.settings import BACKFILL_DAYS_BACK, CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF, apply_session_conf, run_folder
+from ledgerlift.settings import (
+    BACKFILL_DAYS_BACK, CURRENT_DB, DAYS_BACK, DEFAULT_AS_OF, all_databases, apply_session_conf, run_folder,
+)
 from ledgerlift.sinks.publish import sink_append as _sink_append
 from ledgerlift.sinks.publish import sink_bootstrap as _sink_bootstrap
 from ledgerlift.sinks.publish import sink_replace as _sink_replace
@@ -43,6 +47,7 @@ from ledgerlift.sinks.store import TableStore
 from ledgerlift.sources.sql_extract import run_sql_extract_file
 from ledgerlift.sources.tables import SourceTables
 from ledgerlift.streaming import run_status as _run_status
+from ledgerlift.streaming import takings as _takings
 from ledgerlift.streaming import upsert_stream as _upsert_stream
 from ledgerlift.streaming.files import table_stream
 from ledgerlift.sources.tables import namespace_scan as _namespace_scan
@@ -589,6 +594,13 @@ def stream_upsert_invoice_lines(spark, source_dir, db=CURRENT_DB) -> DataFrame:
     return store.read("invoice_lines").drop(_upsert_stream.SAVED)
 
 
+def stream_daily_takings(spark, source_dir) -> DataFrame:
+    """Takings per day, till and payment method, kept current from a stream of saved receipts."""
+    store = _store(spark, "stream_daily_takings")
+    return _takings.stream_takings(table_stream(spark, source_dir, "ph_heads"), _tables(spark, source_dir), store,
+                                   f"{store.root}/_checkpoint")
+
+
 def stream_run_status(spark, source_dir) -> DataFrame:
     """Run summaries maintained from the loader log read as a stream of lines."""
     apply_session_conf(spark)
@@ -631,6 +643,31 @@ def expiring_stock_forecast(spark, source_dir, db=CURRENT_DB, today=DEFAULT_AS_O
     return _reports.expiring_stock_forecast(_tables(spark, source_dir), db, today)
 
 
+def stock_by_month_end(spark, source_dir, db=CURRENT_DB, year=DEFAULT_AS_OF.year) -> DataFrame:
+    """Each item's movements and closing stock, month by month, worked back from the stock at the year's end."""
+    return _items.stock_by_month_end(_tables(spark, source_dir), db, year)
+
+
+def item_abc_classes(spark, source_dir, db=CURRENT_DB, year=DEFAULT_AS_OF.year) -> DataFrame:
+    """Stock items ranked by the year's sales, in classes A, B and C."""
+    return _items.item_abc_classes(_tables(spark, source_dir), db, year, run_folder(spark, "item_abc_classes"))
+
+
+def reorder_proposal(spark, source_dir, db=CURRENT_DB) -> DataFrame:
+    """Stock cards below their minimum, with the supplier and price of the latest receipt."""
+    return _items.reorder_proposal(_tables(spark, source_dir), db)
+
+
+def bought_together(spark, source_dir, min_receipts=10) -> DataFrame:
+    """Pairs of items that till receipts often share."""
+    return _items.bought_together(_tables(spark, source_dir), run_folder(spark, "bought_together"), min_receipts)
+
+
+def partner_tax_history(spark, source_dir, dbs=tuple(all_databases())) -> DataFrame:
+    """During which yearly databases each partner kept its country and VAT registration."""
+    return _partners.partner_tax_history(_tables(spark, source_dir), dbs)
+
+
 def till_margin_by_category(spark, source_dir, db=CURRENT_DB, as_of=DEFAULT_AS_OF, days_back=BACKFILL_DAYS_BACK,
                             database="reporting") -> DataFrame:
     """Till sales and their cost by month and category, from targets that it publishes in the catalog."""
