@@ -24,7 +24,7 @@ from ledgerlift.llm.common import let, words
 OTHER_MARKS = "。！？｡।॥؟۔։።፧၊။។།"
 SENTENCE_MARK = rf"[{OTHER_MARKS}]|[.!?…:;][\p{{Pe}}\p{{Pf}}\"'*_]*(?:\s|$)"
 # The break after a line of 40 or more characters that doesn't end a sentence.
-WRAP = rf"(?<=[^\n]{{40}})(?<![.!?…{OTHER_MARKS}][\p{{Pe}}\p{{Pf}}\"'*_]{{0,3}}\s{{0,2}})\n(?=[^\n]*\S)"
+WRAP = rf"\n(?<=[^\n]{{40}}\n)(?<![.!?…{OTHER_MARKS}][\p{{Pe}}\p{{Pf}}\"'*_]{{0,3}}\s{{0,2}}\n)(?=[^\n]*\S)"
 WRAPPED, STAND_IN = "\x01", "\x02"
 SYMBOLS = r"[#*$%&|<>]"
 LITTER = r"[#*$%&|<>]|[!?]{2}"
