@@ -15,6 +15,9 @@ and is rejected.  Rows are judged alone: repeated rows give repeated results.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +25,14 @@ from ledgerlift.llm.common import let, words
 
 # Sentence marks of scripts that put no space after them or have marks of their own.
 OTHER_MARKS = "。！？｡।॥؟۔։።፧၊။។།"
-SENTENCE_MARK = rf"[{OTHER_MARKS}]|[.!?…:;][\p{{Pe}}\p{{Pf}}\"'*_]*(?:\s|$)"
+SENTENCE_MARK = r"[.!?…:;][\p{Pe}\p{Pf}\"'*_]*(?:\s|$)"
 # The break after a line of 40 or more characters that doesn't end a sentence.
 WRAP = rf"\n(?<=[^\n]{{40}}\n)(?<![.!?…{OTHER_MARKS}][\p{{Pe}}\p{{Pf}}\"'*_]{{0,3}}\s{{0,2}}\n)(?=[^\n]*\S)"
 WRAPPED, STAND_IN = "\x01", "\x02"
 SYMBOLS = r"[#*$%&|<>]"
 LITTER = r"[#*$%&|<>]|[!?]{2}"
 SEPARATED = r"[|»›→•][^|»›→•]*[|»›→•]|[|»›→•]\s*$"
+SEPARATORS = "|»›→•"
 QUOTED = r"»[^»«]*«|«[^»«]*»|›[^›‹]*‹|‹[^›‹]*›"
 # A short item before » that doesn't end like a sentence, as the end of a quotation does.
 ITEM = r"[^|»›→•]{0,40}(?<![.!?…,\s\xA0])[\s\xA0]*[»›]"
@@ -46,8 +50,14 @@ CHARS_PER_MARK = 20
 SHORT_LINE = 100
 
 
+def _has_sentence_mark(paragraph: Column) -> Column:
+    return paragraph.rlike(SENTENCE_MARK) | paragraph.rlike(f"[{OTHER_MARKS}]")
+
+
 def _is_navigation(line: Column) -> Column:
-    return line.rlike(SEPARATED) & F.regexp_replace(line, QUOTED, "").rlike(NAVIGATION)
+    # Most lines hold no separator, which a plain search tells sooner than a pattern.
+    separated = reduce(or_, [line.contains(c) for c in SEPARATORS])
+    return separated & line.rlike(SEPARATED) & F.regexp_replace(line, QUOTED, "").rlike(NAVIGATION)
 
 
 def _is_boilerplate(line: Column) -> Column:
@@ -68,21 +78,26 @@ def prose_lines(text: Column) -> Column:
     """The non-blank lines that pass, in order."""
     def of_paragraph(p: Column) -> Column:
         lines = F.filter(F.split(p, WRAPPED), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-        return F.when(p.rlike(SENTENCE_MARK), F.filter(lines, line_passes)).otherwise(F.array().cast("array<string>"))
+        return F.when(_has_sentence_mark(p), F.filter(lines, line_passes)).otherwise(F.array().cast("array<string>"))
 
-    paragraphs = F.split(F.regexp_replace(F.translate(text, WRAPPED, STAND_IN), WRAP, WRAPPED), "\n")
+    paragraphs = F.split(F.regexp_replace(F.replace(text, F.lit(WRAPPED), F.lit(STAND_IN)), WRAP, WRAPPED), "\n")
     return F.flatten(F.transform(paragraphs, of_paragraph))
 
 
 def repeated_words(tokens: Column) -> Column:
-    """Words inside three-word windows that occur twice or more in the text."""
-    def covered(sorted_windows: Column) -> Column:
-        def again(w: Column, i: Column) -> Column:
-            before = F.get(sorted_windows, i - 1)["words"] == w["words"]
-            after = F.get(sorted_windows, i + 1)["words"] == w["words"]
-            return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
-
-        starts = F.array_sort(F.transform(F.filter(sorted_windows, again), lambda w: w["at"]))
+    """Words inside three-word windows that occur twice or more in the text.
+
+    Windows are told apart by a 64-bit hash first, so that most texts are done
+    without sorting; where hashes repeat, the words are compared.
+    """
+    def covered(t: Column, by_hash: Column) -> Column:
+        def same(w: Column, i: Column) -> Column:
+            other = F.get(by_hash, i)
+            equal = (other["hash"] == w["hash"]) & (F.slice(t, other["at"], 3) == F.slice(t, w["at"], 3))
+            return F.coalesce(equal, F.lit(False))
+
+        starts = F.sort_array(F.transform(
+            F.filter(by_hash, lambda w, i: same(w, i - 1) | same(w, i + 1)), lambda w: w["at"]))
         return F.aggregate(
             starts,
             F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")),
@@ -92,12 +107,14 @@ def repeated_words(tokens: Column) -> Column:
         )["total"]
 
     def count(t: Column) -> Column:
-        windows = F.transform(F.sequence(F.lit(1), F.size(t) - 2), lambda i: F.concat_ws(" ", F.slice(t, i, 3)))
+        hashes = F.transform(
+            F.sequence(F.lit(0), F.size(t) - 3), lambda i: F.xxhash64(F.get(t, i), F.get(t, i + 1), F.get(t, i + 2)))
         return let(
-            windows,
-            lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(
-                let(F.array_sort(F.transform(w, lambda x, i: F.struct(x.alias("words"), i.alias("at")))), covered)
-            ),
+            hashes,
+            lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(let(
+                F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), (i + 1).alias("at")))),
+                lambda by_hash: covered(t, by_hash),
+            )),
         )
 
     return F.when(F.size(tokens) < 3, 0).otherwise(let(tokens, count))
