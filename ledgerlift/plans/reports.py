@@ -8,8 +8,9 @@ invoice key) never lands whole in one task:
   counts per ``db`` instead of running one job per (database, extract).
 * ``dangling_reference_report`` first counts rows per referenced value,
   then joins the distinct values, not the rows, against the referenced keys.
-* ``key_collision_report`` compares the smallest and largest row
-  fingerprint of each key instead of collecting the rows of a key.
+* ``key_collision_report`` finds shared line IDs from two columns, builds rows
+  for these alone, and compares the smallest and largest row fingerprint of
+  each key instead of collecting the rows of a key.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlift.operators.conform import conform_schema
-from ledgerlift.plans.extracts import DOCUMENT_FAMILIES, EXTRACTS, INVOICE_COLUMNS
+from ledgerlift.plans.extracts import DOCUMENT_FAMILIES, EXTRACTS, INVOICE_COLUMNS, DocumentFamily
 from ledgerlift.sources.tables import SourceTables
 
 
@@ -164,6 +165,27 @@ def dangling_reference_report(tables: SourceTables, references=REFERENCES) -> Da
 
 # ------------------------------------------------------- key collisions --
 
+def _with_shared_lines(tables: SourceTables, family: DocumentFamily, dbs: Sequence[str]) -> SourceTables:
+    """The tables without lines whose ID only one database has.
+
+    Documents left without lines by this go too, unlike those that never had
+    any: these share the bare key, as do lines without an ID.
+    """
+    lines = tables.scoped(family.rows, dbs)
+    shared = lines.groupBy(F.col("ID").alias("s_ID")).agg(F.min("db").alias("a"), F.max("db").alias("b")).where(
+        F.col("s_ID").isNotNull() & (F.col("a") < F.col("b"))).select("s_ID")
+    kept = lines.join(shared, F.col("ID") == F.col("s_ID"), "left_semi").unionByName(lines.where(F.col("ID").isNull()))
+    narrowed = tables.with_override(family.rows, kept)
+    if family.coded_only:
+        return narrowed
+    marked = lines.select("db", "RefAg", "ID").join(shared, F.col("ID") == F.col("s_ID"), "left")
+    emptied = marked.groupBy(F.col("db").alias("e_db"), F.col("RefAg").alias("e_ID")).agg(
+        F.bool_or(F.col("ID").isNull() | F.col("s_ID").isNotNull()).alias("left")).where(~F.col("left"))
+    heads = tables.scoped(family.heads, dbs)
+    heads = heads.join(emptied, (F.col("db") == F.col("e_db")) & (F.col("ID") == F.col("e_ID")), "left_anti")
+    return narrowed.with_override(family.heads, heads)
+
+
 def key_collision_report(
     tables: SourceTables, dbs: Sequence[str], as_of: dt.datetime, days_back: int
 ) -> DataFrame:
@@ -171,7 +193,8 @@ def key_collision_report(
     order = F.array(*[F.lit(d) for d in dbs])
     parts = []
     for family in DOCUMENT_FAMILIES:
-        rows = conform_schema(EXTRACTS[family.name].build(tables, list(dbs), as_of, days_back), keep=("db",))
+        narrowed = _with_shared_lines(tables, family, dbs)
+        rows = conform_schema(EXTRACTS[family.name].build(narrowed, list(dbs), as_of, days_back), keep=("db",))
         values = [F.col(c) for c in rows.columns if c not in ("db", "ID")]
         # Two independent 64-bit row fingerprints; the NULL flags keep
         # (NULL, 'a') apart from ('a', NULL).  Fixed-width values keep the
