@@ -103,7 +103,8 @@ def link_near(prints: DataFrame, distance: int = 4, blocks: int = 7) -> DataFram
     keyed = prints.select("fingerprint", "id").mapInArrow(keys, "choice short, key long, fingerprint long, id long")
     # Only keys with company go on; large groups get parts, and a task for every two parts.
     sizes = keyed.groupBy("choice", "key").count().where("count > 1")
-    shared = keyed.join(sizes, ["choice", "key"])
+    # The keys are many times larger than the fingerprints that their size is guessed from, so they aren't broadcast.
+    shared = keyed.hint("merge").join(sizes, ["choice", "key"])
     parts = F.ceil(F.col("count") / PER_GROUP).cast("int")
     part = F.pmod(F.xxhash64("id"), parts).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
