@@ -23,6 +23,7 @@ is an empty text: a single separator.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 
@@ -363,10 +364,14 @@ def count_terms(tokens: DataFrame, kind: str) -> tuple[Terms, int, int]:
 
 
 def grow_tree(tokens: DataFrame, kind: str, terms: Terms, docs: int, size: int) -> Tree:
-    """The tree for all documents, from a sample that is chosen by a hash of their content."""
+    """The tree for all documents, from a sample that is chosen by a hash of their content.
+
+    A task grows it, so that only the finished tree comes to the driver.
+    """
     size += PER_DOCUMENT * docs
+    tree = Tree(np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), SHARD_TOKENS)
     if size <= SHARD_TOKENS:
-        return Tree(np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), SHARD_TOKENS)
+        return tree
     share = min(1.0, min(SAMPLE, PER_SHARD * (1 + size // SHARD_TOKENS)) / docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -377,12 +382,20 @@ def grow_tree(tokens: DataFrame, kind: str, terms: Terms, docs: int, size: int)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(vectors, pa.binary()), pa.array([len(x) for x in ids], pa.int64())], ["vector", "size"])
 
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, sizes = [np.zeros((0, DIMENSIONS), "<f2")], [np.zeros(0)]
+        for batch in batches:
+            vectors.append(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<f2").reshape(-1, DIMENSIONS))
+            sizes.append(batch.column(1).to_numpy() + float(PER_DOCUMENT))
+        sizes, vectors = np.concatenate(sizes), np.concatenate(vectors)
+        grown = Tree(vectors, sizes * (size / max(1.0, sizes.sum())), SHARD_TOKENS)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(grown))], pa.binary())], ["tree"])
+
     unit = F.pmod(F.xxhash64(F.lit("packing"), "doc_id", "ids"), F.lit(1 << 30)) / (1 << 30)
-    sample = tokens.where(unit < share).select("ids").mapInArrow(run, "vector binary, size long").toArrow().combine_chunks()
-    sample = sample.take(pc.sort_indices(sample, [("vector", "ascending"), ("size", "ascending")])).combine_chunks()
-    vectors = np.frombuffer(sample["vector"].combine_chunks().buffers()[2] or b"", "<f2").reshape(-1, DIMENSIONS)
-    sizes = sample["size"].to_numpy() + float(PER_DOCUMENT)
-    return Tree(vectors, sizes * (size / max(1.0, sizes.sum())), SHARD_TOKENS)
+    sample = tokens.where(unit < share).select("ids").mapInArrow(run, "vector binary, size long")
+    for row in sample.repartition(1).sortWithinPartitions("vector", "size").mapInArrow(grow, "tree binary").collect():
+        vars(tree).update(pickle.loads(row["tree"]))
+    return tree
 
 
 def with_shard(tokens: DataFrame, kind: str, terms: Terms, tree: Tree) -> DataFrame:
