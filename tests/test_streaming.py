@@ -14,6 +14,7 @@ from ledgerlift.settings import CURRENT_DB
 from ledgerlift.sinks.store import TableStore
 from ledgerlift.sources.tables import SourceTables
 from ledgerlift.streaming import run_status, upsert_stream
+from ledgerlift.streaming.files import table_stream
 
 from comparison import rows_of_spark
 
@@ -66,3 +67,12 @@ def test_stream_run_status_matches_batch(spark, sf001):
                   .option("pathGlobFilter", "sync_log-*.parquet").parquet(folder))
         out = run_status.stream_run_status(spark, stream, state, checkpoint)
     assert rows_of_spark(out) == rows_of_spark(run_log_summary(log))
+
+
+def test_waiting_files_are_one_batch(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerlift-waiting-")
+    spark.range(40).repartition(4).write.parquet(f"{folder}/saved.parquet")
+    batches = []
+    table_stream(spark, folder, "saved").writeStream.foreachBatch(lambda batch, epoch: batches.append(batch.count())).option(
+        "checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert batches == [40]
