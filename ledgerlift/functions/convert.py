@@ -77,18 +77,18 @@ def _scientific_double_text(c: Column) -> Column:
     same value is taken, since the JVM's own text is sometimes a digit longer.
     The mantissa loses trailing zeros and the exponent gets a sign and at
     least two digits.
+
+    Each step names the text before it once.  Otherwise the code that Spark
+    generates doubles with every step, and the JVM doesn't compile a method that
+    large, which slows down all rows.
     """
     text = c.cast("string")
     for digits in (17, 16, 15):
-        shorter = F.upper(F.format_string(f"%.{digits - 1}e", c))
+        shorter = F.format_string(f"%.{digits - 1}e", c)
         text = F.when(shorter.try_cast("double") == c, shorter).otherwise(text)
-    mantissa = F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9.]+)E", 1), r"\.?0+$", "")
-    mantissa = F.when(F.regexp_extract(text, r"^(-?[0-9.]+)E", 1).contains("."), mantissa).otherwise(
-        F.regexp_extract(text, r"^(-?[0-9.]+)E", 1))
-    exponent = F.regexp_extract(text, r"E([-+]?)0*([0-9]+)$", 2)
-    sign = F.when(F.regexp_extract(text, r"E([-+]?)[0-9]+$", 1) == "-", F.lit("-")).otherwise(F.lit("+"))
-    padded = F.when(F.length(exponent) < 2, F.lpad(exponent, 2, "0")).otherwise(exponent)
-    return F.concat(mantissa, F.lit("e"), sign, padded)
+    text = F.regexp_replace(F.lower(text), r"\.?0+e", "e")
+    text = F.regexp_replace(text, "e(?=[0-9])", "e+")
+    return F.regexp_replace(text, "(?<=e[+-])(?=[0-9]$)", "0")
 
 
 def render_double(c: Column) -> Column:
@@ -97,7 +97,8 @@ def render_double(c: Column) -> Column:
         F.when(F.isnan(c), F.lit(None).cast("string"))
         .when(c == F.lit(float("inf")), F.lit("inf"))
         .when(c == F.lit(float("-inf")), F.lit("-inf"))
-        .when(c == 0, c.cast("string"))
+        # The JVM writes zero and these numbers plainly itself.
+        .when((c == 0) | ((magnitude >= 1e-3) & (magnitude < 1e7)), c.cast("string"))
         .when((magnitude >= 1e-4) & (magnitude < 1e16), _plain_double_text(c))
         .otherwise(_scientific_double_text(c))
     )

@@ -12,6 +12,10 @@ staged rows (broadcast when the staged side is small, the usual case for a
 look-back run; sort-merge otherwise), and the inserts are the staged rows
 whose key matched no target key.  No full outer join is needed, so the
 target is never shuffled when the staged side fits a broadcast.
+
+When the staged rows are ``many``, both sides are shuffled anyway.  Then one full
+outer join gives updates and inserts together, and neither side is read, reduced
+or shuffled a second time.
 """
 
 from __future__ import annotations
@@ -81,13 +85,29 @@ def upsert_parts(
 
 
 def upsert(
-    target: DataFrame, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = (), deduplicated: bool = False
+    target: DataFrame, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = (), deduplicated: bool = False,
+    many: bool = False,
 ) -> DataFrame:
-    """The target after upserting ``staged`` by ``key``."""
+    """The target after upserting ``staged`` by ``key``; ``many`` chooses the plan for a large ``staged``."""
+    types = dict(target.dtypes)
+    if many and all(types.get(c) == t for c, t in staged.dtypes):
+        return _upsert_many(target, staged if deduplicated else dedupe_by_key(staged, key, order), key)
     existing, inserted = upsert_parts(target, staged, key, order, deduplicated)
     return existing.drop("_matched").unionByName(inserted)
 
 
+def _upsert_many(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    s = staged.select(F.lit(True).alias("_s_hit"), *[F.col(c).alias(f"_s_{c}") for c in staged.columns])
+    joined = target.join(s, target[key] == F.col(f"_s_{key}"), "full")
+
+    def pick(c: str) -> Column:
+        if c == key:
+            return F.coalesce(c, f"_s_{c}").alias(c)
+        return F.when(F.col("_s_hit"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in staged.columns else F.col(c)
+
+    return joined.select(*[pick(c) for c in target.columns])
+
+
 def upsert_stats(target: DataFrame, staged: DataFrame, key: str, order: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """One row: staged rows before dedup, rows inserted, target rows updated and unchanged."""
     existing, inserted = upsert_parts(target, staged, key, order)

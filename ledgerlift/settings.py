@@ -33,6 +33,8 @@ SESSION_CONF = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # HotSpot doesn't compile larger methods.  Wide extracts make such ones, and ran many times slower in them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

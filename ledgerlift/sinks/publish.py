@@ -72,7 +72,9 @@ def sink_upsert(
         return store.publish(name, rows, key)
     check_no_new_columns(staged, store.read(name, ()))
     old, others = _affected(store, name, rows, key)
-    return store.publish(name, upsert(old, rows, key, deduplicated=True), key, others)
+    # Next to a target ten times as large, staged rows may fit a broadcast.
+    many = 10 * store.files_size(staged) > store.files_size(old)
+    return store.publish(name, upsert(old, rows, key, deduplicated=True, many=many), key, others)
 
 
 def _affected(store: TableStore, name: str, keys: DataFrame, key: str) -> tuple[DataFrame, list[Part]]:

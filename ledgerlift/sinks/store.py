@@ -125,6 +125,10 @@ class TableStore:
         hit = {r[0] for r in held.join(keys.select(key), key, "left_semi").select("_folder").distinct().collect()}
         return [p for p in parts if p.size < small or p.folder in hit]
 
+    def files_size(self, df: DataFrame) -> int:
+        """Bytes of the files that ``df`` is made from."""
+        return sum(fs.size(self.spark, f) for f in df.inputFiles())
+
     # ----------------------------------------------------------- publish --
     def _wanted(self, total: int) -> int:
         """Bytes that a part of a target of this size should have."""
@@ -135,7 +139,7 @@ class TableStore:
         ranges = 1
         if key is not None:
             # The rows are about as large as the files they are made from.
-            total = sum(fs.size(self.spark, f) for f in df.inputFiles())
+            total = self.files_size(df)
             ranges = -(-total // self._wanted(total))
         if ranges < 2:
             df.write.mode("errorifexists").parquet(f"{path}/{RANGE}=0")

@@ -1,10 +1,13 @@
 """Targets are cut by key; changes write only what they touch, and readers never see half of one."""
 
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlift.functions.convert import render_double
+from ledgerlift.operators.merge import upsert
 from ledgerlift.sinks import publish
 from ledgerlift.sinks.publish import sink_append, sink_delete, sink_merge, sink_upsert
 from ledgerlift.sinks.store import TableStore
@@ -98,3 +101,22 @@ def test_bootstrap_creates_an_empty_target_once(spark):
     sink_append(store, "reporting.sales", staged)
     assert not publish.sink_bootstrap(store, "reporting.sales", spark.createDataFrame([(1,)], "n int"))
     assert [tuple(r) for r in store.read("reporting.sales").collect()] == [("a", "1")]
+
+
+def test_upsert_of_many_rows_joins_once_with_the_same_result(spark):
+    target = spark.createDataFrame(
+        [("a", "1", "t"), ("b", "2", "t"), ("b", "3", "t"), (None, "4", "t"), ("e", "5", "t")], "k string, v string, only string")
+    staged = frame(spark, ("b", None), ("c", "7"), ("c", "6"), (None, "8"), ("e", "9"))
+    many = upsert(target, staged, "k", many=True)
+    rows = sorted(map(tuple, many.collect()), key=repr)
+    assert rows == sorted([("a", "1", "t"), ("b", None, "t"), ("b", None, "t"), (None, "4", "t"), ("e", "9", "t"),
+                           ("c", "6", None), (None, "8", None)], key=repr)
+    assert rows == sorted(map(tuple, upsert(target, staged, "k").collect()), key=repr)
+    assert many._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_number_text_compiles_to_small_methods(spark, capsys):
+    # HotSpot only interprets methods of 8,000 bytes or more.
+    spark.range(3).select(render_double((F.col("id") / 3).cast("double"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
